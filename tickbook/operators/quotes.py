@@ -38,44 +38,70 @@ def current_prices(quotes: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------------------------------------
 # Quote service payloads
 
-_META = T.StructType([
-    T.StructField("shortName", T.StringType()),
-    T.StructField("regularMarketPrice", T.StringType()),
-])
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
-def _is_json_number(text) -> F.Column:
-    return text.rlike(r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
+def _vget(v: str, path: str, type_: str | None = None) -> F.Column:
+    if type_:
+        return F.expr(f"try_variant_get({v}, '{path}', '{type_}')")
+    return F.expr(f"try_variant_get({v}, '{path}')")
 
 
 def classify_quote_payloads(payloads: DataFrame) -> DataFrame:
-    """Parse every payload once and keep both the parsed quote fields and the first rejection reason.
+    """Parse every payload once; keep the quote fields and the first reason it gives no quote (NULL if it does).
 
     A payload gives a quote when its requested symbol is non-empty after trimming and the body is a JSON object
-    with a non-empty ``chart.result`` array whose first element holds a ``meta`` object. ``name`` falls back to
-    the symbol and a missing, null or non-numeric price to 0 (flagged ``price_missing``). The body is parsed
-    with ``get_json_object`` and JSON-type tests, all JVM-side; long intraday arrays are never materialised.
+    whose ``chart.result`` is a non-empty array with a ``meta`` object first. ``name`` falls back to the symbol
+    and a missing, null or non-numeric price to 0, flagged ``price_missing``. Bodies are parsed once into a
+    VARIANT; only the small ``meta`` node is type-inspected, so long intraday arrays cost a parse and nothing more.
     """
     body = F.col("body")
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    is_object = trimmed.startswith("{") & F.expr("try_parse_json(body)").isNotNull() & \
-        (F.expr("schema_of_variant(try_parse_json(body))").startswith("OBJECT"))
-    chart_result = F.expr("try_variant_get(try_parse_json(body), '$.chart.result')")
-    result_type = F.expr("schema_of_variant(try_variant_get(try_parse_json(body), '$.chart.result'))")
-    first = F.expr("try_variant_get(try_parse_json(body), '$.chart.result[0]')")
-    meta = F.expr("try_variant_get(try_parse_json(body), '$.chart.result[0].meta')")
-    meta_type = F.expr("schema_of_variant(try_variant_get(try_parse_json(body), '$.chart.result[0].meta'))")
-    name_v = F.expr("try_variant_get(try_parse_json(body), '$.chart.result[0].meta.shortName')")
-    name_type = F.expr("schema_of_variant(try_variant_get(try_parse_json(body), '$.chart.result[0].meta.shortName'))")
-    price_v = F.expr("try_variant_get(try_parse_json(body), '$.chart.result[0].meta.regularMarketPrice')")
-    price_type = F.expr(
-        "schema_of_variant(try_variant_get(try_parse_json(body), '$.chart.result[0].meta.regularMarketPrice'))")
-    symbol = normalize_symbol("symbol")
-    reason = (F.when(symbol.isNull(), "no_symbol")
+    parsed = payloads.select(
+        "*", normalize_symbol("symbol").alias("_symbol"),
+        F.when(body.rlike(r"^[ \t\n\r]*\{"), F.expr("try_parse_json(body)")).alias("_v"))
+    meta = _vget("_v", "$.chart.result[0].meta")
+    parts = parsed.select(
+        "*",
+        _vget("_v", "$.chart.result[0]").isNotNull().alias("_has_first"),
+        F.expr("schema_of_variant(try_variant_get(_v, '$.chart.result[0].meta'))").alias("_meta_t"),
+        meta.isNotNull().alias("_has_meta"),
+        _vget("_v", "$.chart.result[0].meta.shortName").alias("_name_v"),
+        _vget("_v", "$.chart.result[0].meta.regularMarketPrice").alias("_price_v"))
+    name_is_text = F.expr("schema_of_variant(_name_v)") == "STRING"
+    price_t = F.expr("schema_of_variant(_price_v)")
+    price_is_number = F.lit(False)
+    for t in _NUMBER_TYPES:
+        price_is_number = price_is_number | price_t.startswith(t)
+    price = F.when(price_is_number, F.expr("try_variant_get(_price_v, '$', 'decimal(18,4)')"))
+    reason = (F.when(F.col("_symbol").isNull(), "no_symbol")
               .when(body.isNull() | (body == ""), "no_body")
-              .when(~F.coalesce(is_object, F.lit(False)), "bad_json")
-              .when(chart_result.isNull() | ~result_type.startswith("ARRAY") | first.isNull(), "no_result")
-              .when(meta.isNull() | ~meta_type.startswith("OBJECT"), "no_meta"))
-    return payloads.select("*", symbol.alias("_symbol"), reason.alias("reason"),
-                           name_v.alias("_name_v"), name_type.alias("_name_t"),
-                           price_v.alias("_price_v"), price_type.alias("_price_t"))
+              .when(F.col("_v").isNull(), "bad_json")
+              .when(~F.col("_has_first"), "no_result")
+              .when(~F.col("_has_meta") | ~F.coalesce(F.col("_meta_t").startswith("OBJECT"), F.lit(False)),
+                    "no_meta"))
+    return parts.select(
+        "payload_id", "symbol", "ts", "body", reason.alias("reason"),
+        F.col("_symbol").alias("quote_symbol"),
+        F.when(name_is_text, F.expr("try_variant_get(_name_v, '$', 'string')"))
+        .otherwise(F.col("_symbol")).alias("name"),
+        F.coalesce(price, F.lit(0).cast(MONEY)).cast(MONEY).alias("price"),
+        price.isNull().alias("price_missing"))
+
+
+def parse_quote_payloads(payloads: DataFrame) -> DataFrame:
+    """Quotes from raw quote-service payloads: ``payload_id, symbol, ts, name, price, price_missing``."""
+    return split_quote_payloads(payloads)[0]
+
+
+def quote_payload_rejects(payloads: DataFrame) -> DataFrame:
+    """Payloads that give no quote, with all stored columns and the first reason that applies."""
+    return split_quote_payloads(payloads)[1]
+
+
+def split_quote_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed quotes, quarantined payloads) from one classification of the payloads."""
+    c = classify_quote_payloads(payloads)
+    good = c.filter(F.col("reason").isNull()).select(
+        "payload_id", F.col("quote_symbol").alias("symbol"), "ts", "name", "price", "price_missing")
+    bad = c.filter(F.col("reason").isNotNull()).select("payload_id", "symbol", "ts", "body", "reason")
+    return good, bad
