@@ -10,3 +10,11 @@ Everything is a ``DataFrame -> DataFrame`` function that runs over all accounts
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so grouped pandas steps run on executors where the
+# package is not installed (for example when only the driver has it on its path).
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -52,7 +52,7 @@ _EMA_SCHEMA = ("symbol string, date date, close double, volume bigint, "
                "ema_12 double, ema_26 double, macd double, macd_signal double")
 
 
-def _ema_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _ema_group(pdf):
     pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
     close = pdf["close"].astype("float64")
     fast = close.ewm(span=EMA_FAST, adjust=False).mean()
