@@ -18,6 +18,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickbook.sources.schemas import PREDICTORS
 
@@ -48,8 +49,7 @@ def _div(a, b) -> F.Column:
 # ---------------------------------------------------------------------------------------------------------------
 # Recursive averages (grouped pandas pass)
 
-_EMA_SCHEMA = ("symbol string, date date, close double, volume bigint, "
-               "ema_12 double, ema_26 double, macd double, macd_signal double")
+_EMA_COLUMNS = ["ema_12", "ema_26", "macd", "macd_signal"]
 
 
 def _ema_group(pdf):
@@ -59,22 +59,20 @@ def _ema_group(pdf):
     slow = close.ewm(span=EMA_SLOW, adjust=False).mean()
     macd = (fast - slow).shift(1)
     signal = macd.ewm(span=EMA_SIGNAL, adjust=False).mean()
-    return pd.DataFrame({
-        "symbol": pdf["symbol"], "date": pdf["date"], "close": close,
-        "volume": pdf["volume"].astype("Int64"),
-        "ema_12": fast.shift(1), "ema_26": slow.shift(1), "macd": macd, "macd_signal": signal.shift(1),
-    })
+    return pdf.assign(ema_12=fast.shift(1), ema_26=slow.shift(1), macd=macd, macd_signal=signal.shift(1))
 
 
 def with_ema(bars: DataFrame) -> DataFrame:
-    """Add ``ema_12``, ``ema_26`` (ending yesterday), ``macd`` and ``macd_signal`` per symbol.
+    """Add ``ema_12``, ``ema_26`` (ending yesterday), ``macd`` and ``macd_signal`` per symbol; other columns pass
+    through unchanged.
 
     ``E[0] = C[0]``, ``E[k] = a*C[k] + (1-a)*E[k-1]`` with ``a = 2/(span+1)``; ``macd[t] = E12[t-1] - E26[t-1]``
     and the signal is the span-9 average of ``macd`` from ``t = 1``, taken at ``t-1``. One group is one symbol's
-    clean history, at most one row per calendar day.
+    clean history, at most one row per calendar day. Applied to data already clustered by symbol (for example
+    the output of the indicator windows) it adds no shuffle.
     """
-    return (bars.select("symbol", "date", "close", "volume")
-            .groupBy("symbol").applyInPandas(_ema_group, _EMA_SCHEMA))
+    schema = T.StructType(list(bars.schema.fields) + [T.StructField(c, T.DoubleType()) for c in _EMA_COLUMNS])
+    return bars.groupBy("symbol").applyInPandas(_ema_group, schema)
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -85,7 +83,7 @@ def indicators(bars: DataFrame, with_recursive: bool = True) -> DataFrame:
 
     Rows are never dropped here; see ``complete_rows``.
     """
-    base = with_ema(bars) if with_recursive else bars.select("symbol", "date", "close", "volume")
+    base = bars.select("symbol", "date", "close", "volume")
     c, v = F.col("close"), F.col("volume")
     _W = _w()
     level1 = base.select(
@@ -141,10 +139,6 @@ def indicators(bars: DataFrame, with_recursive: bool = True) -> DataFrame:
         out[f"volatility_{n}"] = F.when(t >= n + 2, F.col(f"_vol{n}"))
     g, l_ = F.col("_gain") / RSI_WINDOW, F.col("_loss") / RSI_WINDOW
     out["rsi_14"] = F.when(t < RSI_WINDOW, F.lit(None).cast("double")).when(l_ > 0, 100 - 100 / (1 + g / l_)).when(g > 0, F.lit(100.0))
-    if with_recursive:
-        out["macd"] = F.col("macd")
-        out["macd_signal"] = F.col("macd_signal")
-        out["macd_histogram"] = F.col("macd") - F.col("macd_signal")
     mid, sd = F.col("_bbmid"), F.col("_bbsd")
     full = t >= BB_WINDOW
     out["bb_middle"] = F.when(full, mid)
@@ -152,9 +146,14 @@ def indicators(bars: DataFrame, with_recursive: bool = True) -> DataFrame:
     out["bb_lower"] = F.when(full, mid - BB_K * sd)
     out["bb_width"] = F.when(full, _div((mid + BB_K * sd) - (mid - BB_K * sd), mid))
     target = F.when(F.col("tomorrow").isNotNull(), (F.col("tomorrow") > c).cast("int"))
-    keep = ["symbol", "date", "close", "volume", "t", "tomorrow"] + (["ema_12", "ema_26"] if with_recursive else [])
-    predictors = [p for p in PREDICTORS if p in out]
-    return level3.select(*keep, target.alias("target"), *[out[p].cast("double").alias(p) for p in predictors])
+    keep = ["symbol", "date", "close", "volume", "t", "tomorrow"]
+    windowed = level3.select(*keep, target.alias("target"), *[out[p].cast("double").alias(p) for p in out])
+    if not with_recursive:
+        return windowed
+    # The recursive averages come last: the windows keep the symbol clustering, so the grouped pass needs no
+    # shuffle of its own.
+    ema = with_ema(windowed).withColumn("macd_histogram", F.col("macd") - F.col("macd_signal"))
+    return ema.select(*keep, "target", "ema_12", "ema_26", *PREDICTORS)
 
 
 def next_day_label(bars: DataFrame) -> DataFrame:

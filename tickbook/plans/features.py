@@ -67,12 +67,13 @@ def rsi(spark: SparkSession, root: str) -> DataFrame:
 
 def close_ema(spark: SparkSession, root: str) -> DataFrame:
     """Twelve- and twenty-six-bar exponential averages of the close, ending yesterday."""
-    return ind.with_ema(load_bars(spark, root)).select("symbol", "date", "ema_12", "ema_26")
+    return ind.with_ema(load_bars(spark, root).select("symbol", "date", "close")).select(
+        "symbol", "date", "ema_12", "ema_26")
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
     """MACD line, signal and histogram ending yesterday."""
-    return (ind.with_ema(load_bars(spark, root))
+    return (ind.with_ema(load_bars(spark, root).select("symbol", "date", "close"))
             .select("symbol", "date", "macd", "macd_signal", (F.col("macd") - F.col("macd_signal"))
                     .alias("macd_histogram")))
 
