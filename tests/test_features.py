@@ -83,3 +83,18 @@ def test_constant_close_gives_no_complete_rows(spark):
     base = pd.DataFrame({"symbol": "C", "date": dates.date, "close": 5.0, "volume": 10})
     df = spark.createDataFrame(base, "symbol string, date date, close double, volume bigint")
     assert ind.build_features(df, since=None).count() == 0
+
+
+SQL_CASES = [
+    ("class_weights", features.class_weights, features.CLASS_WEIGHTS_SQL, ["symbol"]),
+    ("walk_forward_folds_small", lambda s, r: features.walk_forward_folds(s, r, 1000, 250, 0),
+     features.walk_forward_folds_sql(1000, 250, 0), ["symbol", "fold"]),
+    ("walk_forward_folds", features.walk_forward_folds, features.WALK_FORWARD_FOLDS_SQL, ["symbol", "fold"]),
+    ("history_status", features.history_status, features.HISTORY_STATUS_SQL, ["symbol"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_training_table_queries(spark, name, job, sql, key):
+    root = data_dir("sf0.001")
+    assert_same(job(spark, root), duck(root), sql, key)

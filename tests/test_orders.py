@@ -100,3 +100,32 @@ def test_settlement_example(spark):
         ("insufficient_shares", 5600), ("insufficient_shares", 5600), ("accepted", 0)]
     allowed = _example(spark, True)
     assert allowed[8] == ("accepted", 5700) and allowed[9][0] == "insufficient_shares" and allowed[10] == ("accepted", 100)
+
+
+def test_settled_balances_match_replay(spark):
+    root = data_dir("odd")
+    con = duck(root)
+    replay = brute_force_settlement(con)
+    got = {r.user_id: r for r in orders.settled_balances(spark, root).collect()}
+    accounts = dict(con.execute("SELECT user_id, opening_cash FROM accounts").fetchall())
+    assert set(got) == set(accounts)
+    so = con.execute(f"WITH {orders._PRICED} SELECT order_id, user_id, ts, symbol FROM so ORDER BY ts, order_id").fetchall()
+    last_cash, accepted, rejected, shares = {}, {}, {}, {}
+    for order_id, user, ts, symbol in so:
+        if user not in accounts:
+            continue
+        status, sh, cash = replay[order_id]
+        last_cash[user] = cash
+        if status == "accepted":
+            accepted[user] = accepted.get(user, 0) + 1
+            shares[(user, symbol)] = shares.get((user, symbol), 0) + sh
+        else:
+            rejected[user] = rejected.get(user, 0) + 1
+    for u, s, h in con.execute("SELECT user_id, symbol, SUM(shares) FROM trades GROUP BY 1, 2").fetchall():
+        shares[(u, s)] = shares.get((u, s), 0) + int(h)
+    spent = dict(con.execute("SELECT user_id, SUM(total) FROM trades GROUP BY 1").fetchall())
+    for user, row in got.items():
+        cash = last_cash.get(user, accounts[user] - (spent.get(user) or Decimal(0)))
+        assert Decimal(row.cash) == Decimal(cash), user
+        assert row.accepted_orders == accepted.get(user, 0) and row.rejected_orders == rejected.get(user, 0)
+        assert row.open_positions == sum(1 for (u, _), v in shares.items() if u == user and v != 0)

@@ -10,6 +10,7 @@ from tickbook.operators import evaluation as ev
 from tickbook.operators import indicators as ind
 from tickbook.operators.quotes import normalize_symbol
 from tickbook.plans.market import _CLASSIFIED_BARS, load_bars
+from tickbook.plans.sql_common import norm
 from tickbook.session import new_work_dir
 from tickbook.sources import read_quotes
 from tickbook.sources.schemas import PREDICTORS
@@ -197,3 +198,60 @@ MOMENTUM_SQL = _family_sql(["momentum_5", "momentum_30"])
 VOLATILITY_SQL = _family_sql(["volatility_5", "volatility_30"])
 RSI_SQL = _family_sql(["rsi_14"])
 BOLLINGER_BANDS_SQL = _family_sql(["bb_middle", "bb_upper", "bb_lower", "bb_width"])
+
+
+# Labelled complete rows of the training table. The recursive MACD terms are defined from row 2 on, which the
+# 1,000-row warm-up always passes, so completeness is decided by the window predictors and the label.
+_FEATURE_ROWS = f"""{_CLASSIFIED_BARS},
+clipped AS (SELECT * FROM clean WHERE date >= DATE '1990-01-01'),
+{_indicator_sql('clipped')},
+ft AS (SELECT * FROM feat WHERE target IS NOT NULL AND close_ratio_1000 IS NOT NULL AND trend_1000 IS NOT NULL
+       AND return1 IS NOT NULL AND volume_ratio_5 IS NOT NULL AND volume_force IS NOT NULL AND momentum_30 IS NOT NULL
+       AND volatility_30 IS NOT NULL AND rsi_14 IS NOT NULL AND bb_width IS NOT NULL AND close_ratio_2 IS NOT NULL
+       AND close_ratio_5 IS NOT NULL AND close_ratio_60 IS NOT NULL AND close_ratio_250 IS NOT NULL
+       AND trend_2 IS NOT NULL AND trend_5 IS NOT NULL AND trend_60 IS NOT NULL AND trend_250 IS NOT NULL
+       AND momentum_5 IS NOT NULL AND volatility_5 IS NOT NULL AND bb_middle IS NOT NULL)"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {_FEATURE_ROWS}
+SELECT symbol, COUNT(*) AS n, COUNT(*) FILTER (WHERE target = 1) AS n_up, COUNT(*) FILTER (WHERE target = 0) AS n_down,
+       COUNT(*) / NULLIF(2.0 * COUNT(*) FILTER (WHERE target = 1), 0) AS weight_up,
+       COUNT(*) / NULLIF(2.0 * COUNT(*) FILTER (WHERE target = 0), 0) AS weight_down
+FROM ft GROUP BY symbol"""
+
+
+def walk_forward_folds_sql(start: int = 2500, step: int = 250, min_rows: int = 3000) -> str:
+    return f"""WITH {_FEATURE_ROWS},
+r AS (SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS rn,
+             COUNT(*) OVER (PARTITION BY symbol) AS n FROM ft),
+folds AS (SELECT DISTINCT symbol, n, CAST(FLOOR((rn - {start}) / {step}) AS INTEGER) AS fold FROM r
+          WHERE rn >= {start} AND n > {min_rows})
+SELECT f.symbol, f.fold, CAST({start} + f.fold * {step} AS BIGINT) AS train_rows,
+       (SELECT COUNT(*) FROM r WHERE r.symbol = f.symbol AND r.rn >= {start} + f.fold * {step}
+          AND r.rn < {start} + (f.fold + 1) * {step}) AS test_rows,
+       (SELECT MIN(date) FROM r WHERE r.symbol = f.symbol) AS train_first_date,
+       (SELECT MAX(date) FROM r WHERE r.symbol = f.symbol AND r.rn < {start} + f.fold * {step}) AS train_last_date,
+       (SELECT MIN(date) FROM r WHERE r.symbol = f.symbol AND r.rn >= {start} + f.fold * {step}) AS test_first_date,
+       (SELECT MAX(date) FROM r WHERE r.symbol = f.symbol AND r.rn < {start} + (f.fold + 1) * {step}) AS test_last_date
+FROM folds f"""
+
+
+WALK_FORWARD_FOLDS_SQL = walk_forward_folds_sql()
+
+HISTORY_STATUS_SQL = f"""WITH {_FEATURE_ROWS},
+cnt AS (SELECT symbol, COUNT(*) AS bar_count FROM clean GROUP BY symbol),
+syms AS (SELECT symbol FROM cnt UNION
+         SELECT {norm('symbol')} FROM quotes WHERE {norm('symbol')} IS NOT NULL),
+lab AS (SELECT symbol, COUNT(*) AS labelled_rows FROM ft GROUP BY symbol),
+recent AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM clean)
+           WHERE rk <= 1100),
+{_indicator_sql('recent').replace('b0 AS', 'rb0 AS').replace('FROM b0', 'FROM rb0').replace('b1 AS', 'rb1 AS')
+    .replace('FROM b1', 'FROM rb1').replace('feat AS', 'rfeat AS')},
+latest AS (SELECT DISTINCT symbol FROM rfeat WHERE tomorrow IS NULL AND close_ratio_1000 IS NOT NULL
+           AND trend_1000 IS NOT NULL AND volume_ratio_5 IS NOT NULL AND volume_force IS NOT NULL
+           AND volatility_30 IS NOT NULL AND rsi_14 IS NOT NULL AND bb_width IS NOT NULL AND momentum_30 IS NOT NULL
+           AND return1 IS NOT NULL)
+SELECT s.symbol, CAST(COALESCE(c.bar_count, 0) AS BIGINT) AS bar_count, COALESCE(c.bar_count, 0) > 0 AS has_bars,
+       LEAST(COALESCE(c.bar_count, 0), 1100) < 1000 AS short_history, l.symbol IS NOT NULL AS has_features,
+       CAST(COALESCE(lab.labelled_rows, 0) AS BIGINT) AS labelled_rows,
+       COALESCE(lab.labelled_rows, 0) > 3000 AS backtest_eligible
+FROM syms s LEFT JOIN cnt c USING (symbol) LEFT JOIN lab USING (symbol) LEFT JOIN latest l USING (symbol)"""
