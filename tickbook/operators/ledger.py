@@ -17,12 +17,28 @@ from tickbook.operators.quotes import current_prices
 from tickbook.sources.schemas import SUM_MONEY
 
 
+def trade_groups(trades: DataFrame) -> DataFrame:
+    """Net shares and net cost per (user_id, symbol) over the whole ledger, closed positions included.
+
+    Cash, open positions and valuations all derive from this one aggregate, so a job that needs several of them
+    shuffles the ledger once (Spark reuses the identical exchange).
+    """
+    return (trades.groupBy("user_id", "symbol")
+            .agg(F.sum("shares").alias("shares"), F.sum("total").cast(SUM_MONEY).alias("net_cost")))
+
+
 def positions(trades: DataFrame) -> DataFrame:
     """Net shares and net cost per (user_id, symbol); closed (zero) positions dropped, short ones kept."""
-    return (trades
-            .groupBy("user_id", "symbol")
-            .agg(F.sum("shares").alias("shares"), F.sum("total").cast(SUM_MONEY).alias("net_cost"))
-            .filter(F.col("shares") != 0))
+    return trade_groups(trades).filter(F.col("shares") != 0)
+
+
+def _cash_from_groups(accounts: DataFrame, groups: DataFrame) -> DataFrame:
+    totals = groups.groupBy("user_id").agg(F.sum("net_cost").cast(SUM_MONEY).alias("traded_total"))
+    return (accounts.select("user_id", "opening_cash")
+            .join(totals, "user_id", "left")
+            .select("user_id", "opening_cash",
+                    F.coalesce("traded_total", F.lit(0).cast(SUM_MONEY)).cast(SUM_MONEY).alias("traded_total"))
+            .withColumn("cash", (F.col("opening_cash") - F.col("traded_total")).cast(SUM_MONEY)))
 
 
 def unit_cost_exact(net_cost="net_cost", shares="shares") -> F.Column:
@@ -49,6 +65,18 @@ def cash_balances(accounts: DataFrame, trades: DataFrame) -> DataFrame:
             .withColumn("cash", (F.col("opening_cash") - F.col("traded_total")).cast(SUM_MONEY)))
 
 
+def _account_totals(valued: DataFrame) -> DataFrame:
+    return valued.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("open_positions"),
+        F.sum("market_value").cast(SUM_MONEY).alias("_mv"),
+        F.count_if(F.col("market_value").isNull()).alias("_unpriced"))
+
+
+def _positions_value() -> F.Column:
+    return (F.when(F.coalesce("_unpriced", F.lit(0)) > 0, F.lit(None))
+            .otherwise(F.coalesce("_mv", F.lit(0))).cast(SUM_MONEY))
+
+
 def value_positions(open_positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Mark positions to market: ``shares * price``; both NULL when the symbol has no priced quote."""
     return (open_positions
@@ -62,18 +90,23 @@ def position_values(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def account_values(accounts: DataFrame, trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Cash plus market value of the open positions; NULL when any position has no price."""
-    valued = value_positions(positions(trades), current_prices(quotes))
-    per_account = valued.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("open_positions"),
-        F.sum("market_value").cast(SUM_MONEY).alias("_mv"),
-        F.count_if(F.col("market_value").isNull()).alias("_unpriced"))
-    return (cash_balances(accounts, trades)
-            .join(per_account, "user_id", "left")
-            .select("user_id", "cash",
+    """Cash plus market value of the open positions; NULL when any position has no price.
+
+    The ledger is aggregated once per (account, symbol); cash, open positions and their value are conditional
+    sums over that small aggregate, so the trades are scanned and shuffled once.
+    """
+    valued = value_positions(trade_groups(trades), current_prices(quotes))
+    is_open = F.col("shares") != 0
+    per_user = valued.groupBy("user_id").agg(
+        F.sum("net_cost").cast(SUM_MONEY).alias("traded_total"),
+        F.count_if(is_open).alias("open_positions"),
+        F.sum(F.when(is_open, F.col("market_value"))).cast(SUM_MONEY).alias("_mv"),
+        F.count_if(is_open & F.col("market_value").isNull()).alias("_unpriced"))
+    cash = (F.col("opening_cash") - F.coalesce("traded_total", F.lit(0))).cast(SUM_MONEY)
+    return (accounts.select("user_id", "opening_cash").join(per_user, "user_id", "left")
+            .select("user_id", cash.alias("cash"),
                     F.coalesce("open_positions", F.lit(0)).cast("bigint").alias("open_positions"),
-                    F.when(F.coalesce("_unpriced", F.lit(0)) > 0, F.lit(None))
-                    .otherwise(F.coalesce("_mv", F.lit(0))).cast(SUM_MONEY).alias("positions_value"))
+                    _positions_value().alias("positions_value"))
             .withColumn("account_value", (F.col("cash") + F.col("positions_value")).cast(SUM_MONEY)))
 
 
@@ -82,15 +115,25 @@ def portfolio_statement(accounts: DataFrame, trades: DataFrame, quotes: DataFram
 
     One row per open position of an existing account, numbered within the account by net cost descending
     (then symbol), with unit cost, current price, market value, cash and account total, plus dollar text.
-    The ranking window is partitioned by account over at most one row per held symbol.
+    The ledger is aggregated once per (account, symbol) with a map-side partial aggregate; cash and the account
+    total are window sums over an account's aggregated rows (at most one per traded symbol), so the trades are
+    scanned and shuffled once.
     """
-    pos = positions(trades).join(accounts.select("user_id"), "user_id", "left_semi")
-    valued = value_positions(pos, current_prices(quotes))
+    valued = (value_positions(trade_groups(trades), current_prices(quotes))
+              .join(accounts.select("user_id", "opening_cash"), "user_id", "inner"))
+    account = Window.partitionBy("user_id")
+    is_open = F.col("shares") != 0
     ranked = Window.partitionBy("user_id").orderBy(F.col("net_cost").desc(), F.col("symbol"))
-    totals = account_values(accounts, trades, quotes).select("user_id", "cash", "account_value")
-    out = (valued
+    with_totals = valued.select(
+        "*",
+        F.sum("net_cost").over(account).alias("traded_total"),
+        F.sum(F.when(is_open, F.col("market_value"))).over(account).alias("_mv"),
+        F.count_if(is_open & F.col("market_value").isNull()).over(account).alias("_unpriced"),
+    ).filter(is_open)
+    out = (with_totals
            .withColumn("position_rank", F.row_number().over(ranked))
-           .join(totals, "user_id", "inner"))
+           .withColumn("cash", (F.col("opening_cash") - F.col("traded_total")).cast(SUM_MONEY))
+           .withColumn("account_value", (F.col("cash") + _positions_value()).cast(SUM_MONEY)))
     return out.select(
         "user_id", F.col("position_rank").cast("int"), "symbol", "shares", "net_cost",
         (F.col("net_cost").cast("double") / F.col("shares")).alias("unit_cost"),

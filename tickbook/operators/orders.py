@@ -8,8 +8,6 @@ as exactly one share.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,9 +136,9 @@ SETTLED_COLUMNS = ["order_id", "user_id", "ts", "side", "symbol", "quantity", "p
                    "cash_after"]
 
 _EVENT_SCHEMA = ("user_id bigint, kind int, ts timestamp, order_id bigint, side string, symbol string, "
-                 "quantity bigint, price decimal(18,4), price_units bigint, status string, amount string")
+                 "quantity bigint, price_units bigint, status string, amount string")
 _SETTLE_OUT = ("order_id bigint, user_id bigint, ts timestamp, side string, symbol string, quantity bigint, "
-               "price decimal(18,4), status string, shares bigint, cash_after decimal(38,4)")
+               "price_units bigint, status string, shares bigint, cash_units bigint")
 
 _SCALE = 10000
 
@@ -177,16 +175,26 @@ class AccountBook:
         return "insufficient_shares", None
 
 
-def _units_to_decimal(units: int) -> Decimal:
-    return Decimal(units).scaleb(-4)
+_INT64_MAX = 2 ** 63 - 1
+
+
+def _checked_units(units: int) -> int:
+    if not -_INT64_MAX <= units <= _INT64_MAX:
+        raise ValueError(f"cash of {units} ten-thousandths exceeds the 64-bit range of the settlement output")
+    return units
+
+
+def units_to_money(col: str, precision: int = 38) -> F.Column:
+    """Exact DECIMAL(p,4) from an integer count of ten-thousandths."""
+    return (F.col(col).cast("decimal(38,0)") / F.lit(_SCALE)).cast(f"decimal({precision},4)")
 
 
 def _settle_partitions(allow_untraded_short: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         book, current = None, None
         for pdf in batches:
-            out = {k: [] for k in ("order_id", "user_id", "ts", "side", "symbol", "quantity", "price", "status",
-                                   "shares", "cash_after")}
+            out = {k: [] for k in ("order_id", "user_id", "ts", "side", "symbol", "quantity", "price_units",
+                                   "status", "shares", "cash_units")}
             for row in pdf.itertuples(index=False):
                 if row.user_id != current:
                     current, book = row.user_id, AccountBook(0, allow_untraded_short)
@@ -205,14 +213,14 @@ def _settle_partitions(allow_untraded_short: bool):
                 out["side"].append(row.side)
                 out["symbol"].append(row.symbol)
                 out["quantity"].append(quantity)
-                out["price"].append(row.price)
+                out["price_units"].append(price_units)
                 out["status"].append(status)
                 out["shares"].append(shares)
-                out["cash_after"].append(_units_to_decimal(book.cash))
+                out["cash_units"].append(_checked_units(book.cash))
             if out["order_id"]:
                 frame = pd.DataFrame(out)
-                frame["quantity"] = frame["quantity"].astype("Int64")
-                frame["shares"] = frame["shares"].astype("Int64")
+                for c in ("quantity", "shares", "price_units"):
+                    frame[c] = frame[c].astype("Int64")
                 yield frame
     return run
 
@@ -228,7 +236,7 @@ def settlement_events(validated: DataFrame, accounts: DataFrame, trades: DataFra
     holds = (ledger_holdings(trades).join(wanted, ["user_id", "symbol"], "left_semi")
              .select("user_id", F.lit(1).alias("kind"), "symbol", F.col("held").cast("string").alias("amount")))
     orders = known.select("user_id", F.lit(2).alias("kind"), "ts", "order_id", "side", "symbol", "quantity",
-                          "price", money_units("price").alias("price_units"), "status")
+                          money_units("price").alias("price_units"), "status")
     return (orders.unionByName(start, allowMissingColumns=True)
             .unionByName(holds, allowMissingColumns=True)
             .select(*[c.split(" ")[0] for c in _EVENT_SCHEMA.split(", ")]))
@@ -250,7 +258,10 @@ def settle_orders(validated: DataFrame, accounts: DataFrame, trades: DataFrame,
     events = settlement_events(validated, accounts, trades)
     walked = (events.repartition("user_id")
               .sortWithinPartitions("user_id", "kind", "ts", "order_id")
-              .mapInPandas(_settle_partitions(allow_untraded_short), _SETTLE_OUT))
+              .mapInPandas(_settle_partitions(allow_untraded_short), _SETTLE_OUT)
+              .select("order_id", "user_id", "ts", "side", "symbol", "quantity",
+                      units_to_money("price_units", 18).alias("price"), "status", "shares",
+                      units_to_money("cash_units").alias("cash_after")))
     unknown = (validated.join(accounts.select("user_id"), "user_id", "left_anti")
                .select("order_id", "user_id", "ts", "side", "symbol", "quantity", "price",
                        F.lit("unknown_account").alias("status"), F.lit(None).cast("bigint").alias("shares"),

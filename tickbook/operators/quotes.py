@@ -31,8 +31,10 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def current_prices(quotes: DataFrame) -> DataFrame:
-    """``symbol, price`` of the current quote per symbol, the figure holdings are valued at."""
-    return latest_quotes(quotes).select("symbol", "price")
+    """``symbol, price`` of the current quote per symbol, the figure holdings are valued at (reads no names)."""
+    best = (priced_quotes(quotes.select("symbol", "ts", "quote_id", "price"))
+            .groupBy("symbol").agg(F.max(F.struct("ts", "quote_id", "price")).alias("q")))
+    return best.select("symbol", "q.price")
 
 
 # --------------------------------------------------------------------------------------------------------------
