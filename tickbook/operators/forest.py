@@ -98,9 +98,10 @@ def fit_forest(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, n_tree
     node_tree = np.arange(n_trees)
     gains_t, gains_f, gains_g = [], [], []
     depth = 0
+    level_first, m = 0, n_trees  # the current level's nodes have the contiguous ids level_first .. +m-1
     while node.size:
-        uniq, local = np.unique(node, return_inverse=True)
-        m = uniq.size
+        local = node - level_first
+        uniq = np.arange(level_first, level_first + m)
         w1 = np.bincount(local, weights=pw * (py == 1), minlength=m)
         w0 = np.bincount(local, weights=pw * (py == 0), minlength=m)
         distinct = np.bincount(local, minlength=m)
@@ -161,6 +162,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, n_tree
         go_left = codes_t[feature[split_nodes][sj], row_idx[moving]] <= split_bin[split_nodes][sj]
         node = np.where(go_left, l_ids[sj], r_ids[sj])
         row_idx, tree_idx, pw, py = row_idx[moving], tree_idx[moving], pw[moving], py[moving]
+        level_first, m = first, 2 * n_new
         depth += 1
     imp = np.zeros((n_trees, p))
     if gains_t:
