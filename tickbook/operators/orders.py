@@ -23,9 +23,12 @@ ONE_SHARE_SIDES = ("BUY_ONE", "SELL_ONE")
 
 
 def distinct_orders(order_requests: DataFrame) -> DataFrame:
-    """One row per ``order_id`` (re-deliveries are identical copies), symbol normalised."""
-    return (order_requests.dropDuplicates(["order_id"])
-            .withColumn("symbol", normalize_symbol("symbol")))
+    """One row per ``order_id``, symbol normalised.
+
+    Re-deliveries are identical copies, so a whole-row ``distinct`` suffices: a hash aggregate with a map-side
+    combine (a keyed ``dropDuplicates`` would need a sort-based aggregate over the text columns).
+    """
+    return order_requests.distinct().withColumn("symbol", normalize_symbol("symbol"))
 
 
 def price_orders(orders: DataFrame, quotes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
@@ -191,15 +194,27 @@ def units_to_money(col: str, precision: int = 38) -> F.Column:
 
 def _settle_partitions(allow_untraded_short: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        book, current = None, None
+        book, current = None, None  # book stays None for an account without a starting row (unknown account)
         for pdf in batches:
             out = {k: [] for k in ("order_id", "user_id", "ts", "side", "symbol", "quantity", "price_units",
                                    "status", "shares", "cash_units")}
             for row in pdf.itertuples(index=False):
                 if row.user_id != current:
-                    current, book = row.user_id, AccountBook(0, allow_untraded_short)
+                    current, book = row.user_id, None
                 if row.kind == 0:
-                    book.cash = int(row.amount)
+                    book = AccountBook(int(row.amount), allow_untraded_short)
+                    continue
+                if book is None:
+                    out["order_id"].append(row.order_id)
+                    out["user_id"].append(row.user_id)
+                    out["ts"].append(row.ts)
+                    out["side"].append(row.side)
+                    out["symbol"].append(row.symbol)
+                    out["quantity"].append(None if pd.isna(row.quantity) else int(row.quantity))
+                    out["price_units"].append(None if pd.isna(row.price_units) else int(row.price_units))
+                    out["status"].append("unknown_account")
+                    out["shares"].append(None)
+                    out["cash_units"].append(None)
                     continue
                 if row.kind == 1:
                     book.held[row.symbol] = int(row.amount)
@@ -226,17 +241,16 @@ def _settle_partitions(allow_untraded_short: bool):
 
 
 def settlement_events(validated: DataFrame, accounts: DataFrame, trades: DataFrame) -> DataFrame:
-    """The per-account event stream settlement walks: a starting-cash row, the ledger holdings of the symbols the
-    account orders, then its orders. Amounts travel as exact integer text (ten-thousandths or shares)."""
-    known = validated.join(accounts.select("user_id"), "user_id", "left_semi")
-    start = (cash_balances(accounts, trades).join(known.select("user_id").distinct(), "user_id", "left_semi")
-             .select("user_id", F.lit(0).alias("kind"),
-                     (F.col("cash") * F.lit(_SCALE)).cast("decimal(38,0)").cast("string").alias("amount")))
-    wanted = known.select("user_id", "symbol").filter(F.col("symbol").isNotNull()).distinct()
-    holds = (ledger_holdings(trades).join(wanted, ["user_id", "symbol"], "left_semi")
+    """The per-account event stream settlement walks: a starting-cash row per account (kind 0), its ledger
+    holdings (kind 1), then its orders (kind 2). Amounts travel as exact integer text (ten-thousandths or
+    shares). The orders are read once; orders of unknown accounts simply have no starting row."""
+    start = cash_balances(accounts, trades).select(
+        "user_id", F.lit(0).alias("kind"),
+        (F.col("cash") * F.lit(_SCALE)).cast("decimal(38,0)").cast("string").alias("amount"))
+    holds = (ledger_holdings(trades).join(accounts.select("user_id"), "user_id", "left_semi")
              .select("user_id", F.lit(1).alias("kind"), "symbol", F.col("held").cast("string").alias("amount")))
-    orders = known.select("user_id", F.lit(2).alias("kind"), "ts", "order_id", "side", "symbol", "quantity",
-                          money_units("price").alias("price_units"), "status")
+    orders = validated.select("user_id", F.lit(2).alias("kind"), "ts", "order_id", "side", "symbol", "quantity",
+                              money_units("price").alias("price_units"), "status")
     return (orders.unionByName(start, allowMissingColumns=True)
             .unionByName(holds, allowMissingColumns=True)
             .select(*[c.split(" ")[0] for c in _EVENT_SCHEMA.split(", ")]))
@@ -256,17 +270,12 @@ def settle_orders(validated: DataFrame, accounts: DataFrame, trades: DataFrame,
     the current account's cash and holdings; a very active account costs time in one task but never memory.
     """
     events = settlement_events(validated, accounts, trades)
-    walked = (events.repartition("user_id")
-              .sortWithinPartitions("user_id", "kind", "ts", "order_id")
-              .mapInPandas(_settle_partitions(allow_untraded_short), _SETTLE_OUT)
-              .select("order_id", "user_id", "ts", "side", "symbol", "quantity",
-                      units_to_money("price_units", 18).alias("price"), "status", "shares",
-                      units_to_money("cash_units").alias("cash_after")))
-    unknown = (validated.join(accounts.select("user_id"), "user_id", "left_anti")
-               .select("order_id", "user_id", "ts", "side", "symbol", "quantity", "price",
-                       F.lit("unknown_account").alias("status"), F.lit(None).cast("bigint").alias("shares"),
-                       F.lit(None).cast(SUM_MONEY).alias("cash_after")))
-    return (walked.unionByName(unknown)
+    return (events.repartition("user_id")
+            .sortWithinPartitions("user_id", "kind", "ts", "order_id")
+            .mapInPandas(_settle_partitions(allow_untraded_short), _SETTLE_OUT)
+            .select("order_id", "user_id", "ts", "side", "symbol", "quantity",
+                    units_to_money("price_units", 18).alias("price"), "status", "shares",
+                    units_to_money("cash_units").alias("cash_after"))
             .withColumn("total", (F.col("shares") * F.col("price")).cast(SUM_MONEY))
             .select(*SETTLED_COLUMNS))
 
