@@ -129,3 +129,19 @@ def test_settled_balances_match_replay(spark):
         assert Decimal(row.cash) == Decimal(cash), user
         assert row.accepted_orders == accepted.get(user, 0) and row.rejected_orders == rejected.get(user, 0)
         assert row.open_positions == sum(1 for (u, _), v in shares.items() if u == user and v != 0)
+
+
+def test_settlement_appends_accepted_orders_to_the_ledger(spark):
+    import tempfile
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="settle-", dir="/tmp")
+    outcome, ledger_path = orders.settle_order_log_job(spark, root, out)
+    settled = spark.read.parquet(outcome).filter("status = 'accepted'")
+    ledger = spark.read.parquet(ledger_path)
+    top = orders.read_trades(spark, root).agg(F.max("trade_id")).first()[0]
+    assert ledger.count() == settled.count() > 0
+    assert ledger.select("trade_id").distinct().count() == ledger.count()
+    assert ledger.agg(F.min("trade_id")).first()[0] > top
+    joined = ledger.join(settled.withColumn("trade_id", F.col("order_id") + F.lit(top)), "trade_id")
+    assert joined.filter((ledger.shares != settled.shares) | (ledger.total != settled.total)).count() == 0
+    assert ledger.filter(~F.col("trade_time").rlike(r"^\d\d:\d\d:\d\d$")).count() == 0

@@ -68,8 +68,13 @@ def read_closures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_trades(trades: DataFrame, path: str) -> None:
-    """Append ledger rows, partitioned by trade date so readers prune by date."""
-    trades.write.mode("append").partitionBy("trade_date").parquet(path)
+    """Append ledger rows, partitioned by trade date so readers prune by date.
+
+    Rows are range-partitioned on (trade_date, trade_id) first: each task writes a contiguous run of dates, so
+    a date gets one or a few files instead of one per task, and a heavy date still spreads over several tasks.
+    """
+    (trades.repartitionByRange("trade_date", "trade_id")
+     .write.mode("append").partitionBy("trade_date").parquet(path))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
