@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import duck
@@ -108,3 +109,14 @@ def test_latest_feature_rows_match_brute_force(spark):
     want = pd.concat(rows).dropna(subset=PREDICTORS).rename(columns={"date": "as_of"})
     got = features.latest_feature_rows(spark, root).toPandas()
     _compare(got, want, ["symbol", "as_of"])
+
+
+def test_stale_mode_scores_the_bar_before_the_newest(spark):
+    from tickbook.operators import indicators as ind
+    clean = market.load_bars(spark, data_dir("sf0.001"))
+    fresh = {r.symbol: r.as_of for r in ind.latest_feature_rows(clean).collect()}
+    stale = {r.symbol: r.as_of for r in ind.latest_feature_rows(clean, require_label=True).collect()}
+    newest = {r.symbol: r.d for r in clean.groupBy("symbol").agg(F.max("date").alias("d")).collect()}
+    assert fresh and set(fresh) == set(stale)
+    for s in fresh:
+        assert fresh[s] == newest[s] and stale[s] < fresh[s]

@@ -180,11 +180,20 @@ def build_features(clean: DataFrame, since: str | None = "1990-01-01", require_l
     return complete_rows(indicators(bars), require_label).select(*FEATURE_COLUMNS)
 
 
-def latest_feature_rows(clean: DataFrame, n: int = 1100) -> DataFrame:
-    """Per symbol, the newest bar with all 25 predictors computed from its newest ``n`` bars, ready to score."""
+def latest_feature_rows(clean: DataFrame, n: int = 1100, require_label: bool = False) -> DataFrame:
+    """Per symbol, the newest bar with all 25 predictors computed from its newest ``n`` bars, ready to score.
+
+    ``require_label=True`` reproduces the original application instead: it scored the newest bar that still had
+    a next bar, one day stale.
+    """
     newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     recent = (clean.select("symbol", "date", "close", "volume", F.row_number().over(newest_first).alias("_rk"))
               .filter(F.col("_rk") <= n).drop("_rk"))
-    newest = indicators(recent).filter(F.col("tomorrow").isNull())
-    return complete_rows(newest, require_label=False).select(
-        "symbol", F.col("date").alias("as_of"), "close", *PREDICTORS)
+    feats = indicators(recent)
+    if require_label:
+        labelled = complete_rows(feats, require_label=True)
+        newest = labelled.withColumn("_last", F.max("date").over(Window.partitionBy("symbol"))) \
+            .filter(F.col("date") == F.col("_last"))
+    else:
+        newest = complete_rows(feats.filter(F.col("tomorrow").isNull()), require_label=False)
+    return newest.select("symbol", F.col("date").alias("as_of"), "close", *PREDICTORS)

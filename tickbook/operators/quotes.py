@@ -24,10 +24,9 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     A ``max`` over a struct is a partial aggregate, so a hot symbol is reduced map-side before the shuffle and
     the output has one row per symbol. Arrival order is irrelevant; re-delivered copies are identical.
     """
-    best = (priced_quotes(quotes)
-            .groupBy("symbol")
-            .agg(F.max(F.struct("ts", "quote_id", "name", "price")).alias("q")))
-    return best.select("symbol", "q.quote_id", "q.ts", "q.name", "q.price")
+    from tickbook.operators.frames import latest_row
+    return latest_row(priced_quotes(quotes).select("symbol", "quote_id", "ts", "name", "price"),
+                      ["symbol"], ["ts", "quote_id"])
 
 
 def current_prices(quotes: DataFrame) -> DataFrame:
