@@ -103,6 +103,23 @@ def feature_table(spark: SparkSession, root: str, since: str = "1990-01-01") ->
     return ind.build_features(load_bars(spark, root), since)
 
 
+_WRITTEN_FEATURES: dict = {}
+
+
+def written_feature_table(spark: SparkSession, root: str, since: str = "1990-01-01") -> DataFrame:
+    """The training table written once per session and data folder under the work folder, then read back.
+
+    Model jobs fit many forests on it; reading a written table cuts the lineage, so a lost executor recomputes
+    from the table rather than from the raw bars.
+    """
+    key = (id(spark.sparkContext), root, since)
+    if key not in _WRITTEN_FEATURES:
+        path = new_work_dir(spark, "features") + "/features"
+        write_feature_table(feature_table(spark, root, since), path)
+        _WRITTEN_FEATURES[key] = path
+    return spark.read.parquet(_WRITTEN_FEATURES[key])
+
+
 def latest_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """Newest bar of each symbol with its 25 predictors from the last 1,100 bars."""
     return ind.latest_feature_rows(load_bars(spark, root))

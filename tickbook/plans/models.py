@@ -1,5 +1,11 @@
 """Model jobs: per-symbol training and scoring, hold-out and walk-forward validation, reports, predictions and
-the model universe. Each run uses a fresh registry folder under the session's work folder unless one is given."""
+the model universe.
+
+All jobs read the training table written once per session and data folder. Training jobs (``train_symbol_model``,
+``train_universe``) write to a fresh registry unless one is given, so their statuses depend only on the data;
+prediction jobs share one serving registry per session and data folder, in which the fallback model is trained
+once on first use.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +15,7 @@ from pyspark.sql import functions as F
 from tickbook.operators import evaluation as ev
 from tickbook.operators import indicators as ind
 from tickbook.operators import models as md
-from tickbook.plans.features import feature_table
+from tickbook.plans.features import written_feature_table as feature_table
 from tickbook.plans.market import load_bars, symbol_report
 from tickbook.session import new_work_dir
 from tickbook.sources.registry import ModelRegistry
@@ -22,6 +28,20 @@ def _registry(spark: SparkSession, registry_root: str | None) -> ModelRegistry:
     return ModelRegistry(spark, registry_root or new_work_dir(spark, "model-registry"))
 
 
+_FALLBACK_REGISTRIES: dict = {}
+
+
+def _serving_registry(spark: SparkSession, root: str, registry_root: str | None) -> ModelRegistry:
+    """The registry prediction jobs read: the given one, else one per session and data folder that holds the
+    fallback model once it has been trained, so several prediction jobs train it once."""
+    if registry_root:
+        return ModelRegistry(spark, registry_root)
+    key = (id(spark.sparkContext), root)
+    if key not in _FALLBACK_REGISTRIES:
+        _FALLBACK_REGISTRIES[key] = new_work_dir(spark, "serving-registry")
+    return ModelRegistry(spark, _FALLBACK_REGISTRIES[key])
+
+
 def train_models_into(registry: ModelRegistry, features: DataFrame, symbols=None, **forest) -> DataFrame:
     """Fit and save one forest per symbol of ``features`` (optionally only ``symbols``); returns their entries."""
     if symbols is not None:
@@ -124,7 +144,7 @@ def resolve_models_of(symbols: DataFrame, registry: ModelRegistry, fallback: str
 
 def predict_symbols(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
     """Next-day recommendation (or the reason there is none) for every symbol with bars and the default list."""
-    reg = _registry(spark, registry_root)
+    reg = _serving_registry(spark, root, registry_root)
     clean = load_bars(spark, root)
     universe = spark.createDataFrame([(s,) for s in md.DEFAULT_UNIVERSE], "symbol string")
     symbols = clean.select("symbol").distinct().unionByName(universe).distinct()
@@ -159,7 +179,7 @@ def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, regis
 def symbol_detail(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
     """Quote, 90-day summary and next-day recommendation of every quoted symbol in one batch."""
     report = symbol_report(spark, root)
-    reg = _registry(spark, registry_root)
+    reg = _serving_registry(spark, root, registry_root)
     pred = predict_for(spark, report.select("symbol"), load_bars(spark, root), reg, feature_table(spark, root),
                        **forest)
     return report.join(pred, "symbol", "left").select(
@@ -195,7 +215,7 @@ def train_universe(spark: SparkSession, root: str, symbols=None, registry_root:
 def models_to_train(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
     """Symbols of the default universe and of the bar history without a saved model, with whether they have
     labelled rows to train on. The registry starts with the fallback model, as prediction would leave it."""
-    reg = _registry(spark, registry_root)
+    reg = _serving_registry(spark, root, registry_root)
     feats = feature_table(spark, root)
     ensure_fallback(reg, feats, **forest)
     universe = (spark.createDataFrame([(s,) for s in md.DEFAULT_UNIVERSE], "symbol string")
@@ -210,7 +230,7 @@ def models_to_train(spark: SparkSession, root: str, registry_root: str | None =
 def resolve_models(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
     """Model choice of every symbol of the universe and the bar history: own, fallback, or train the fallback.
     The registry starts with the fallback model when it can be trained."""
-    reg = _registry(spark, registry_root)
+    reg = _serving_registry(spark, root, registry_root)
     ensure_fallback(reg, feature_table(spark, root), **forest)
     universe = (spark.createDataFrame([(s,) for s in md.DEFAULT_UNIVERSE], "symbol string")
                 .unionByName(load_bars(spark, root).select("symbol").distinct()).distinct())
