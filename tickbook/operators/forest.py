@@ -63,6 +63,9 @@ class Forest:
         return f
 
 
+_MAX_HIST_CELLS = 8_000_000
+
+
 def _edges(x: np.ndarray, max_bins: int) -> list[np.ndarray]:
     qs = np.linspace(0, 1, max_bins + 1)[1:-1]
     return [np.unique(np.quantile(x[:, j], qs, method="inverted_cdf")) for j in range(x.shape[1])]
@@ -115,22 +118,31 @@ def fit_forest(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, n_tree
         slot_of[cand] = np.arange(cand.size)
         feats = np.argsort(rng.random((cand.size, p)), axis=1)[:, :k]
         keep = can[local]
-        lc, rr, yy, ww = slot_of[local[keep]].astype(np.int32), row_idx[keep], py[keep], pw[keep]
-        hist = np.zeros(cand.size * k * nb * 2)
-        base = lc * np.int32(k * nb * 2) + yy.astype(np.int32)
-        for slot in range(k):
-            b = codes_t[feats[lc, slot], rr].astype(np.int32)
-            hist += np.bincount(base + np.int32(slot * nb * 2) + b * np.int32(2), weights=ww, minlength=hist.size)
-        hist = hist.reshape(cand.size, k, nb, 2)
-        cum = np.cumsum(hist, axis=2)
-        tot_c = cum[:, :, -1:, :]
-        lw, rw = cum.sum(axis=3), (tot_c - cum).sum(axis=3)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            score = (cum ** 2).sum(axis=3) / lw + ((tot_c - cum) ** 2).sum(axis=3) / rw
-        score = np.where((lw > 0) & (rw > 0), score, -np.inf)
-        flat = score.reshape(cand.size, -1)
-        best = flat.argmax(axis=1)
-        best_score = flat[np.arange(cand.size), best]
+        lc_all, rr_all, yy_all, ww_all = slot_of[local[keep]], row_idx[keep], py[keep], pw[keep]
+        best = np.empty(cand.size, dtype=np.int64)
+        best_score = np.empty(cand.size)
+        # Split search in blocks of candidate nodes, so histogram memory stays bounded (about 64 MB).
+        block = max(1, _MAX_HIST_CELLS // (k * nb * 2))
+        for lo in range(0, cand.size, block):
+            hi = min(lo + block, cand.size)
+            sel = (lc_all >= lo) & (lc_all < hi) if cand.size > block else slice(None)
+            lc = (lc_all[sel] - lo).astype(np.int32)
+            rr, yy, ww = rr_all[sel], yy_all[sel], ww_all[sel]
+            size = hi - lo
+            hist = np.zeros(size * k * nb * 2)
+            base = lc * np.int32(k * nb * 2) + yy.astype(np.int32)
+            for slot in range(k):
+                b = codes_t[feats[lo + lc, slot], rr].astype(np.int32)
+                hist += np.bincount(base + np.int32(slot * nb * 2) + b * np.int32(2), weights=ww,
+                                    minlength=hist.size)
+            cum = np.cumsum(hist.reshape(size, k, nb, 2), axis=2)
+            tot_c = cum[:, :, -1:, :]
+            lw, rw = cum.sum(axis=3), (tot_c - cum).sum(axis=3)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                score = (cum ** 2).sum(axis=3) / lw + ((tot_c - cum) ** 2).sum(axis=3) / rw
+            score = np.where((lw > 0) & (rw > 0), score, -np.inf).reshape(size, -1)
+            best[lo:hi] = score.argmax(axis=1)
+            best_score[lo:hi] = score[np.arange(size), best[lo:hi]]
         parent = (w0[cand] ** 2 + w1[cand] ** 2) / tot[cand]
         ok = np.isfinite(best_score) & (best_score > parent + 1e-12 * tot[cand])
         best_slot, best_bin = best // nb, best % nb
