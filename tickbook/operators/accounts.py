@@ -51,9 +51,9 @@ def register_accounts(accounts: DataFrame, signups: DataFrame) -> tuple[DataFram
                            .when(F.col("_taken").isNotNull(), "name_taken")
                            .when(F.col("request_id") != F.col("_first"), "duplicate_request")
                            .otherwise("created")))
-    top = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("_top"))
+    top = accounts.agg(F.coalesce(F.max("user_id"), F.lit(0))).first()[0]  # one scalar: the id high-water mark
     created = global_sequence(decided.filter(F.col("status") == "created"), "request_id", "_rank") \
-        .crossJoin(F.broadcast(top)).withColumn("user_id", F.col("_top") + F.col("_rank"))
+        .withColumn("user_id", F.lit(int(top)) + F.col("_rank"))
     report = (decided.filter(F.col("status") != "created")
               .select("request_id", "username", "status", F.lit(None).cast("bigint").alias("user_id"))
               .unionByName(created.select("request_id", "username", "status", "user_id")))

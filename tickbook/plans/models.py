@@ -131,8 +131,9 @@ def ensure_fallback(registry: ModelRegistry, features: DataFrame, fallback: str
 def resolve_models_of(symbols: DataFrame, registry: ModelRegistry, fallback: str = md.FALLBACK) -> DataFrame:
     """For each symbol: its own model, else the fallback's, else a request to train the fallback."""
     entries = registry.entries().select("symbol", "location")
-    fb = entries.filter(F.col("symbol") == fallback).select(F.col("location").alias("_fb_location"))
-    out = symbols.join(entries, "symbol", "left").join(F.broadcast(fb.limit(1)), F.lit(True), "left")
+    fb_row = entries.filter(F.col("symbol") == fallback).select("location").first()  # registry metadata
+    out = symbols.join(entries, "symbol", "left").withColumn(
+        "_fb_location", F.lit(fb_row.location if fb_row else None).cast("string"))
     return out.select(
         "symbol",
         F.when(F.col("location").isNotNull(), F.col("symbol"))
