@@ -11,7 +11,7 @@ from tickbook.operators import indicators as ind
 from tickbook.operators.quotes import normalize_symbol
 from tickbook.plans.market import _CLASSIFIED_BARS, load_bars
 from tickbook.plans.sql_common import norm
-from tickbook.session import new_work_dir
+from tickbook.session import new_work_dir, work_root
 from tickbook.sources import read_quotes
 from tickbook.sources.schemas import PREDICTORS
 
@@ -112,7 +112,7 @@ def written_feature_table(spark: SparkSession, root: str, since: str = "1990-01-
     Model jobs fit many forests on it; reading a written table cuts the lineage, so a lost executor recomputes
     from the table rather than from the raw bars.
     """
-    key = (id(spark.sparkContext), root, since)
+    key = (work_root(spark), root, since)
     if key not in _WRITTEN_FEATURES:
         path = new_work_dir(spark, "features") + "/features"
         write_feature_table(feature_table(spark, root, since), path)

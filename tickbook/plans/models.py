@@ -17,7 +17,7 @@ from tickbook.operators import indicators as ind
 from tickbook.operators import models as md
 from tickbook.plans.features import written_feature_table as feature_table
 from tickbook.plans.market import load_bars, symbol_report
-from tickbook.session import new_work_dir
+from tickbook.session import new_work_dir, work_root
 from tickbook.sources.registry import ModelRegistry
 from tickbook.sources.schemas import PREDICTORS
 
@@ -36,7 +36,7 @@ def _serving_registry(spark: SparkSession, root: str, registry_root: str | None)
     fallback model once it has been trained, so several prediction jobs train it once."""
     if registry_root:
         return ModelRegistry(spark, registry_root)
-    key = (id(spark.sparkContext), root)
+    key = (work_root(spark), root)
     if key not in _FALLBACK_REGISTRIES:
         _FALLBACK_REGISTRIES[key] = new_work_dir(spark, "serving-registry")
     return ModelRegistry(spark, _FALLBACK_REGISTRIES[key])
@@ -79,7 +79,7 @@ def backtest_outputs(spark: SparkSession, root: str, start: int = 2500, step: in
                      **forest) -> str:
     """Run the walk-forward backtest once per session and data folder; returns the written output folder
     (``kind`` = 'pred' rows and 'imp' fold importances)."""
-    key = (id(spark.sparkContext), root, start, step, min_rows, tuple(sorted(forest.items())))
+    key = (work_root(spark), root, start, step, min_rows, tuple(sorted(forest.items())))
     if key not in _BACKTESTS:
         path = new_work_dir(spark, "backtest") + "/folds"
         rows = md.walk_forward_rows(feature_table(spark, root), start, step, min_rows)
