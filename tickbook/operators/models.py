@@ -47,13 +47,14 @@ def _fit_models_fn(predictors: list[str], params: dict):
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition compute-heavy groups over at least twice the cluster's cores.
+    """Hash-partition compute-heavy groups over four times the cluster's cores.
 
     A grouped fit moves little data, so adaptive execution would coalesce its shuffle into a few tasks and run
     the fits one after another; an explicit partition count is kept as given, and the following ``groupBy`` on
-    the same keys reuses this partitioning without another shuffle.
+    the same keys reuses this partitioning without another shuffle. Several tasks per core let the scheduler
+    even out groups of unequal size (later folds train on more rows).
     """
-    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 2)
+    n = max(4 * df.sparkSession.sparkContext.defaultParallelism, 4)
     return df.repartition(n, *keys)
 
 
