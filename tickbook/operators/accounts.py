@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbook.session import work_root
 from tickbook.sources.schemas import MONEY
 
 OPENING_CASH = "10000.0000"
@@ -18,9 +19,7 @@ def global_sequence(df: DataFrame, order_col: str, name: str) -> DataFrame:
     running sum over one count per partition, a table whose size is the partition count. The numbered rows are
     checkpointed first so both uses see one and the same numbering.
     """
-    spark = df.sparkSession
-    from tickbook.session import work_root
-    work_root(spark)
+    work_root(df.sparkSession)
     ordered = (df.repartitionByRange(order_col).sortWithinPartitions(order_col)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))

@@ -15,7 +15,6 @@ frames, which Spark would re-aggregate row by row.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

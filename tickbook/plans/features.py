@@ -13,7 +13,6 @@ from tickbook.plans.market import _CLASSIFIED_BARS, load_bars
 from tickbook.plans.sql_common import norm
 from tickbook.session import new_work_dir, work_root
 from tickbook.sources import read_quotes
-from tickbook.sources.schemas import PREDICTORS
 
 
 def _family(spark: SparkSession, root: str, columns: list[str], recursive: bool = False) -> DataFrame:

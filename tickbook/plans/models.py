@@ -19,7 +19,6 @@ from tickbook.plans.features import written_feature_table as feature_table
 from tickbook.plans.market import load_bars, symbol_report
 from tickbook.session import new_work_dir, work_root
 from tickbook.sources.registry import ModelRegistry
-from tickbook.sources.schemas import PREDICTORS
 
 _BACKTESTS: dict = {}
 
