@@ -145,3 +145,13 @@ def test_settlement_appends_accepted_orders_to_the_ledger(spark):
     joined = ledger.join(settled.withColumn("trade_id", F.col("order_id") + F.lit(top)), "trade_id")
     assert joined.filter((ledger.shares != settled.shares) | (ledger.total != settled.total)).count() == 0
     assert ledger.filter(~F.col("trade_time").rlike(r"^\d\d:\d\d:\d\d$")).count() == 0
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 86400 * 30])
+def test_as_of_match_is_independent_of_the_bucket_width(spark, bucket_seconds):
+    root = data_dir("odd")
+    from tickbook.sources import read_order_requests, read_quotes
+    got = o.price_orders(o.distinct_orders(read_order_requests(spark, root)).select(
+        "order_id", "user_id", "ts", "side", "symbol"), read_quotes(spark, root), bucket_seconds)
+    assert_same(got.select("order_id", "user_id", "ts", "side", "symbol", "quote_id", "price"), duck(root),
+                orders.PRICE_ORDERS_SQL, ["order_id"])
