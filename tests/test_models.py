@@ -118,3 +118,12 @@ def test_prediction_errors_and_fallback(spark):
     assert out["SPY"].as_of == days[-1].date()
     resolved = {r.symbol: r.source for r in pm.resolve_models_of(symbols, reg).collect()}
     assert resolved == {"SPY": "own", "NEW": "fallback", "FLAT": "fallback", "GONE": "fallback"}
+
+
+def test_holdout_skips_symbols_without_both_sides(spark):
+    feats = _synthetic_features(spark, symbols=("AAA", "OLD"), n=300)
+    # OLD only has rows before the split, so it yields no predictions; AAA straddles the split.
+    feats = feats.filter((F.col("symbol") == "AAA") | (F.col("date") < F.lit("2000-06-01").cast("date")))
+    out = md.fit_and_score_groups(md.holdout_rows(feats, "2000-06-01"), n_trees=10).filter("kind = 'pred'")
+    assert {r.symbol for r in out.select("symbol").distinct().collect()} == {"AAA"}
+    assert out.count() == feats.filter("symbol = 'AAA' AND date >= DATE'2000-06-01'").count()

@@ -90,11 +90,18 @@ def score_with_models(rows: DataFrame, models: DataFrame, model_key: str = "symb
             .applyInPandas(_score_fn(predictors), SCORED_SCHEMA))
 
 
+_EMPTY_FOLD_OUT = pd.DataFrame({
+    "kind": pd.Series([], dtype=object), "symbol": pd.Series([], dtype=object), "fold": pd.Series([], dtype="int32"),
+    "date": pd.Series([], dtype=object), "target": pd.Series([], dtype="Int64"),
+    "probability": pd.Series([], dtype="float64"), "feature": pd.Series([], dtype=object),
+    "importance": pd.Series([], dtype="float64")})
+
+
 def _fold_fn(predictors: list[str], params: dict):
     def run(key, pdf):
         train, test = pdf[pdf["_role"] == "train"], pdf[pdf["_role"] == "test"]
-        if train.empty or test.empty or train["target"].nunique() < 1:
-            return pd.DataFrame(columns=[c.split(" ")[0] for c in FOLD_OUT_SCHEMA.split(", ")])
+        if train.empty or test.empty:
+            return _EMPTY_FOLD_OUT.copy()
         x, y, w = _xyw(train, predictors)
         forest = fit_forest(x, y, w, **params)
         proba = forest.predict_proba(test[predictors].to_numpy(dtype=np.float64))
