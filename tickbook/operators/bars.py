@@ -1,8 +1,9 @@
 """Daily bar operators: cleaning, rejects, clipping, trailing windows and the 90-day change.
 
 Every per-symbol step runs on data hash-partitioned by ``symbol`` once, in ``clean_bars``: the duplicate check,
-the per-symbol windows here and the indicator windows downstream all reuse that partitioning, so the whole bar
-pipeline has a single shuffle. A symbol's clean history has at most one row per calendar day, which bounds every
+the per-symbol windows here and the indicator windows downstream all reuse that partitioning. Before it, exact
+copies are collapsed by a whole-row aggregate with a map-side combine, so the bar pipeline has two shuffles and
+neither can gather one symbol's repeated rows in a single task. A symbol's clean history has at most one row per calendar day, which bounds every
 per-symbol partition and window frame (about 11,000 rows for 42 years) no matter how large the table grows.
 """
 
@@ -31,8 +32,11 @@ def classify_bars(bars: DataFrame, symbols=None) -> DataFrame:
     """
     if symbols is not None:
         bars = bars.filter(F.col("symbol").isin(list(symbols)))
-    distinct = (bars.repartition("symbol")
-                .groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    # Exact copies collapse map-side first (the aggregate is keyed by the whole row, so even a symbol with a
+    # flood of repeated rows spreads over tasks); only distinct rows are then clustered by symbol, once, for the
+    # duplicate-key check and every per-symbol window downstream.
+    distinct = (bars.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+                .repartition("symbol"))
     per_key = Window.partitionBy("symbol", "date")
     versions = F.count(F.lit(1)).over(per_key)
     return distinct.withColumn(

@@ -152,12 +152,12 @@ def sellable_positions(accounts: DataFrame, trades: DataFrame, quotes: DataFrame
                     F.row_number().over(ranked).cast("int").alias("list_rank")))
 
 
-def trade_history(trades: DataFrame, bucket: str = "trade_date") -> DataFrame:
+def trade_history(trades: DataFrame) -> DataFrame:
     """Every ledger entry as Bought or Sold with positive quantities and a unit price, numbered per account.
 
     A row is 'Sold' only when both total and shares are negative; a free sell (total 0) stays 'Bought' with
     negative shares, as the application shows it. ``seq`` orders an account's rows by (trade_ts, trade_id) and
-    is computed without placing a whole account in one task (see ``sequence_within``).
+    is computed in (account, hour) slices without placing a whole account in one task (see ``sequence_within``).
     """
     sold = (F.col("total") < 0) & (F.col("shares") < 0)
     rows = trades.select(
@@ -166,7 +166,7 @@ def trade_history(trades: DataFrame, bucket: str = "trade_date") -> DataFrame:
         F.when(sold, -F.col("shares")).otherwise(F.col("shares")).alias("shares"),
         F.when(sold, -F.col("total")).otherwise(F.col("total")).cast("decimal(18,4)").alias("total"),
         F.to_timestamp(F.concat_ws(" ", "trade_date", "trade_time"), "yyyy-MM-dd HH:mm:ss").alias("trade_ts"),
-        F.col(bucket).alias("_bucket"))
+        F.concat_ws(" ", "trade_date", F.substring("trade_time", 1, 2)).alias("_bucket"))
     rows = rows.withColumn("unit_price", F.col("total").cast("double") / F.col("shares"))
     seq = sequence_within(rows, "user_id", "_bucket", ["trade_ts", "trade_id"], "seq")
     return seq.select("trade_id", "user_id", "symbol", "action", "shares", "total", "unit_price", "trade_ts",
