@@ -182,8 +182,8 @@ def build_features(clean: DataFrame, since: str | None = "1990-01-01", require_l
 def latest_feature_rows(clean: DataFrame, n: int = 1100, require_label: bool = False) -> DataFrame:
     """Per symbol, the newest bar with all 25 predictors computed from its newest ``n`` bars, ready to score.
 
-    ``require_label=True`` reproduces the original application instead: it scored the newest bar that still had
-    a next bar, one day stale.
+    ``require_label=True`` selects the one-day-stale convention instead: the newest bar that still has a next
+    bar (and so a label) is scored.
     """
     newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     recent = (clean.select("symbol", "date", "close", "volume", F.row_number().over(newest_first).alias("_rk"))

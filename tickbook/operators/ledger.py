@@ -1,6 +1,6 @@
 """Ledger operators: positions, cost basis, cash, mark-to-market, statements, history and ledger checks.
 
-Positions and cash are never stored; like the application they are derived from the signed ledger (a buy has
+Positions and cash are never stored; they are derived from the signed ledger on every read (a buy has
 positive shares and total, a sell negative ones). Every aggregate here is a ``groupBy`` with a map-side partial
 aggregate, so a hot account or symbol is reduced before the shuffle. Joins to the current-quote table rely on
 adaptive execution: the quote side (one row per symbol) is measured after its shuffle and broadcast only when it
@@ -156,7 +156,7 @@ def trade_history(trades: DataFrame) -> DataFrame:
     """Every ledger entry as Bought or Sold with positive quantities and a unit price, numbered per account.
 
     A row is 'Sold' only when both total and shares are negative; a free sell (total 0) stays 'Bought' with
-    negative shares, as the application shows it. ``seq`` orders an account's rows by (trade_ts, trade_id) and
+    negative shares, as the trading screen shows it. ``seq`` orders an account's rows by (trade_ts, trade_id) and
     is computed in (account, hour) slices without placing a whole account in one task (see ``sequence_within``).
     """
     sold = (F.col("total") < 0) & (F.col("shares") < 0)
