@@ -127,3 +127,32 @@ def test_holdout_skips_symbols_without_both_sides(spark):
     out = md.fit_and_score_groups(md.holdout_rows(feats, "2000-06-01"), n_trees=10).filter("kind = 'pred'")
     assert {r.symbol for r in out.select("symbol").distinct().collect()} == {"AAA"}
     assert out.count() == feats.filter("symbol = 'AAA' AND date >= DATE'2000-06-01'").count()
+
+
+def test_train_universe_statuses_then_exists(spark):
+    from tests.conftest import data_dir
+    root = data_dir("sf0.001")
+    reg_root = tempfile.mkdtemp(prefix="registry-", dir="/tmp")
+    first = pm.train_universe(spark, root, registry_root=reg_root, n_trees=5).collect()
+    assert [r.symbol for r in first][0] == "SPY" and len(first) == len(md.DEFAULT_UNIVERSE)
+    status = {r.symbol: (r.status, r.train_rows, r.error) for r in first}
+    for s in ("SPY", "AAPL", "MSFT"):
+        assert status[s][0] == "trained" and status[s][1] > 3000 and status[s][2] is None
+    for s in ("GOOGL", "TSLA", "V"):
+        assert status[s][0] == "failed" and status[s][1] is None and status[s][2]
+    again = {r.symbol: r.status for r in pm.train_universe(spark, root, registry_root=reg_root, n_trees=5).collect()}
+    assert all(again[s] == "exists" for s in ("SPY", "AAPL", "MSFT"))
+
+
+def test_symbol_detail_has_one_row_per_quoted_symbol(spark):
+    from tests.conftest import data_dir
+    from tickbook.plans import market
+    root = data_dir("sf0.001")
+    reg_root = tempfile.mkdtemp(prefix="registry-", dir="/tmp")
+    detail = pm.symbol_detail(spark, root, registry_root=reg_root, n_trees=5)
+    report = market.symbol_report(spark, root)
+    assert sorted(r.symbol for r in detail.collect()) == sorted(r.symbol for r in report.collect())
+    for r in detail.collect():
+        assert (r.error is None) == (r.probability is not None)
+        if r.error is None:
+            assert r.as_of is not None and r.recommendation in {"STRONG BUY", "WEAK BUY", "HOLD", "SELL"}

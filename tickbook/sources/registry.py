@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tickbook.sources.schemas import PREDICTORS
 
+_BLOB_SCHEMA = "train_rows bigint, up_rows bigint, num_trees int, model binary, symbol string"
 ENTRY_SCHEMA = ("symbol string, location string, predictors array<string>, num_trees int, train_rows bigint, "
                 "up_rows bigint, saved_at timestamp")
 
@@ -29,7 +30,8 @@ class ModelRegistry:
         batch = uuid.uuid4().hex[:12]
         blob_dir = f"{self.root}/blobs/batch={batch}"
         models.write.partitionBy("symbol").parquet(blob_dir)
-        saved = self.spark.read.parquet(blob_dir)
+        # An explicit schema keeps an empty batch (nothing could be trained) readable.
+        saved = self.spark.read.schema(_BLOB_SCHEMA).parquet(blob_dir)
         entries = saved.select(
             "symbol", F.concat(F.lit(f"{blob_dir}/symbol="), F.col("symbol")).alias("location"),
             F.array(*[F.lit(p) for p in predictors]).alias("predictors"), F.col("num_trees").cast("int"),
