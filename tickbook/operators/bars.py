@@ -35,8 +35,11 @@ def classify_bars(bars: DataFrame, symbols=None) -> DataFrame:
     # Exact copies collapse map-side first (the aggregate is keyed by the whole row, so even a symbol with a
     # flood of repeated rows spreads over tasks); only distinct rows are then clustered by symbol, once, for the
     # duplicate-key check and every per-symbol window downstream.
+    # The per-symbol stage runs ~25 window expressions per row; an explicit partition count keeps adaptive
+    # execution from coalescing it into a few tasks when the distinct rows are few.
+    n = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = (bars.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-                .repartition("symbol"))
+                .repartition(n, "symbol"))
     per_key = Window.partitionBy("symbol", "date")
     versions = F.count(F.lit(1)).over(per_key)
     return distinct.withColumn(
