@@ -48,27 +48,45 @@ def anchored_strings(data: np.ndarray, offsets: np.ndarray, length: int):
     return grams[anchors], around, first, last
 
 
+class Steps:
+    """Backward steps through a transformed text: where the suffixes start that put a letter before those from p on.
+
+    Occurrences are counted with one bitmap per letter and a running total per 64 positions.
+    """
+
+    def __init__(self, last: np.ndarray, letters: int):
+        words = len(last) // 64 + 1
+        padded = np.full(words * 64, letters, last.dtype)
+        padded[:len(last)] = last
+        self._bits = np.stack([np.packbits(padded == k, bitorder="little").view(np.uint64) for k in range(letters)], axis=1)
+        self._before = np.zeros((words, letters), np.int32)
+        np.cumsum(np.bitwise_count(self._bits[:-1]), axis=0, out=self._before[1:])
+        self._before += np.concatenate([[0], np.cumsum(np.bincount(last, minlength=letters))[:-1]]).astype(np.int32)
+
+    def __call__(self, places: np.ndarray) -> np.ndarray:
+        word, ahead = places >> 6, (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
+        return (self._before[word] + np.bitwise_count(self._bits[word] & ahead[:, None])).ravel()
+
+
 def repeat_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix positions in order, and a group number that suffixes share if their first ``length`` symbols are equal."""
     count, order = len(symbols), suffix_order(symbols, length)
     letters, codes = np.unique(symbols, return_inverse=True)
-    last = codes[order - 1]
-    # seen[p, c]: where the suffixes start that begin with c and go on like those from p on.
-    seen = np.zeros((count + 1, len(letters)), np.int32)
-    seen[np.arange(1, count + 1), last] = 1
-    np.cumsum(seen, axis=0, out=seen)
-    seen += np.concatenate([[0], np.cumsum(np.bincount(codes))[:-1]]).astype(np.int32)
-    bounds, stamp = np.zeros(count + 1, bool), np.empty(count + 1, np.int64)
+    steps = Steps(codes[order - 1].astype(np.uint8), len(letters))
+    bounds, stamp = np.zeros(count + 1, bool), np.empty(count + 1, np.int32)
     fresh = np.array([0, count])
     bounds[fresh] = True
     for _ in range(length):
-        reached = seen[fresh].ravel()
-        reached = reached[~bounds[reached]]
-        if not len(reached):
+        found = []
+        for part in range(0, len(fresh), 4096):
+            reached = steps(fresh[part:part + 4096])
+            reached = reached[~bounds[reached]]
+            bounds[reached] = True
+            stamp[reached] = np.arange(len(reached))
+            found.append(reached[stamp[reached] == np.arange(len(reached))])
+        fresh = np.concatenate(found)
+        if not len(fresh):
             break
-        bounds[reached] = True
-        stamp[reached] = np.arange(len(reached))
-        fresh = reached[stamp[reached] == np.arange(len(reached))]
     return order, np.cumsum(bounds[:-1])
 
 
