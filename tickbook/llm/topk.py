@@ -32,13 +32,16 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def nearest(queries, query_ids, rows, ids, pivots, k):
     """Yield ``(query id, ids, scores)`` of each query's k best rows, its own left out, ties to smaller ids."""
-    lengths, table, own = (rows ** 2).sum(1), _distances(rows, pivots), _distances(queries, pivots)
+    lengths, table = (rows ** 2).sum(1), _distances(rows, pivots).astype(np.float32)
+    own = _distances(queries, pivots).astype(np.float32)
+    if max(lengths.max(initial=0), (queries ** 2).sum(1).max(initial=0)) < 1 << 24:
+        rows, queries = rows.astype(np.float32), queries.astype(np.float32)  # still exact, and half as much to read
     for number, (query, query_id) in enumerate(zip(queries, query_ids)):
         apart = np.abs(table[0] - own[0, number])
         for distances, distance in zip(table[1:], own[1:, number]):
             np.maximum(apart, np.abs(distances - distance), out=apart)
-        # Half a unit covers rounding: scores are whole numbers.
-        bound = ((query ** 2).sum() + lengths - apart ** 2) / 2 * (1 + 1e-12) + 0.5
+        both = lengths + float(query @ query)
+        bound = (both - apart ** 2) / 2 + 1e-5 * both + 0.5  # the last terms cover rounding
         bound[ids == query_id] = -np.inf
         left, step = len(rows) - int((ids == query_id).sum()), 8 * k
         seen, scores, ceiling = np.zeros(0, np.int64), np.zeros(0), np.inf
@@ -53,7 +56,9 @@ def nearest(queries, query_ids, rows, ids, pivots, k):
                 chosen = np.flatnonzero((bound >= ceiling) & (bound > -np.inf))
                 left = left - len(chosen)
             seen = np.concatenate([seen, chosen])
-            scores = np.concatenate([scores, rows[chosen] @ query])
+            # Reading all rows in a line is quicker than picking out a large part of them.
+            fresh = (rows @ query)[chosen] if 4 * len(chosen) > len(rows) else rows[chosen] @ query
+            scores = np.concatenate([scores, fresh])
         best = np.lexsort((ids[seen], -scores))[:k]
         yield query_id, ids[seen[best]], scores[best]
 
