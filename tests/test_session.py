@@ -1,4 +1,3 @@
-import os
 
 from tickbook.session import new_work_dir, work_root
 
@@ -8,7 +7,8 @@ def test_work_dirs_are_fresh_and_under_the_checkpoint_folder(spark):
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
-    assert os.path.isdir(a.replace("file:", "", 1))
+    spark.range(3).write.parquet(a)
+    assert spark.read.parquet(a).count() == 3
 
 
 def test_jobs_run_in_utc(spark):

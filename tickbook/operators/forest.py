@@ -72,7 +72,7 @@ def _edges(x: np.ndarray, max_bins: int) -> list[np.ndarray]:
 
 
 def fit_forest(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, n_trees: int = 500,
-               min_samples_split: int = 50, max_depth: int = 64, max_bins: int = 32, seed: int = 1) -> Forest:
+               min_samples_split: int = 50, max_bins: int = 32, seed: int = 1) -> Forest:
     """Fit ``n_trees`` Gini trees on bootstrap samples of ``(x, y)`` with row weights ``w``."""
     x = np.asarray(x, dtype=np.float64)
     y = np.asarray(y, dtype=np.int64)
@@ -100,7 +100,6 @@ def fit_forest(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, n_tree
     value = np.zeros(n_trees)
     node_tree = np.arange(n_trees)
     gains_t, gains_f, gains_g = [], [], []
-    depth = 0
     level_first, m = 0, n_trees  # the current level's nodes have the contiguous ids level_first .. +m-1
     while node.size:
         local = node - level_first
@@ -110,7 +109,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, n_tree
         distinct = np.bincount(local, minlength=m)
         tot = w0 + w1
         value[uniq] = np.divide(w1, tot, out=np.zeros(m), where=tot > 0)
-        can = (distinct >= min_samples_split) & (w0 > 0) & (w1 > 0) & (depth < max_depth)
+        can = (distinct >= min_samples_split) & (w0 > 0) & (w1 > 0)
         if not can.any():
             break
         cand = np.flatnonzero(can)
@@ -175,7 +174,6 @@ def fit_forest(x: np.ndarray, y: np.ndarray, w: np.ndarray | None = None, n_tree
         node = np.where(go_left, l_ids[sj], r_ids[sj])
         row_idx, tree_idx, pw, py = row_idx[moving], tree_idx[moving], pw[moving], py[moving]
         level_first, m = first, 2 * n_new
-        depth += 1
     imp = np.zeros((n_trees, p))
     if gains_t:
         np.add.at(imp, (np.concatenate(gains_t), np.concatenate(gains_f)), np.concatenate(gains_g))

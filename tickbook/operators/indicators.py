@@ -93,7 +93,8 @@ def indicators(bars: DataFrame, with_recursive: bool = True) -> DataFrame:
         F.lead(c, 1).over(_w()).alias("tomorrow"),
         *[F.lag(c, n + 1).over(_w()).alias(f"_cm{n}") for n in MOMENTUM_PERIODS],
         *[F.avg(c).over(_frame(-h, -1)).alias(f"_cavg{h}") for h in HORIZONS if h not in LONG_HORIZONS],
-        F.sum(c.cast("decimal(38,18)")).over(_running()).alias("_csum"),
+        # Exact sums hold closes below 1e15; from a larger one on, a symbol has no long means.
+        F.when(F.max(c).over(_running()) < 1e15, F.try_sum(c.try_cast("decimal(38,18)")).over(_running())).alias("_csum"),
         F.lag(v, 1).over(_w()).alias("_v1"),
         F.avg(v).over(_frame(-5, -1)).alias("_vavg5"),
         F.count(v).over(_frame(-5, -1)).alias("_vcnt5"),
@@ -170,6 +171,24 @@ def complete_rows(features: DataFrame, require_label: bool = True) -> DataFrame:
     return features.filter(cond)
 
 
+def complete_days(bars: DataFrame, require_label: bool = True) -> DataFrame:
+    """``symbol, date, tomorrow, target`` of the rows :func:`complete_rows` keeps, without the recursive averages.
+
+    Those are never NULL once the other predictors are there, so counting rows needs no Python step.
+    """
+    windowed = indicators(bars, with_recursive=False)
+    cond = F.lit(True)
+    for p in [p for p in PREDICTORS if p in windowed.columns] + (["target"] if require_label else []):
+        cond = cond & F.col(p).isNotNull()
+    return windowed.filter(cond).select("symbol", "date", "tomorrow", "target")
+
+
+def newest_bars(clean: DataFrame, n: int) -> DataFrame:
+    newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    return (clean.select("symbol", "date", "close", "volume", F.row_number().over(newest_first).alias("_rk"))
+            .filter(F.col("_rk") <= n).drop("_rk"))
+
+
 FEATURE_COLUMNS = ["symbol", "date", "close", "volume", "tomorrow", "target"] + PREDICTORS
 
 
@@ -185,10 +204,7 @@ def latest_feature_rows(clean: DataFrame, n: int = 1100, require_label: bool = F
     ``require_label=True`` selects the one-day-stale convention instead: the newest bar that still has a next
     bar (and so a label) is scored.
     """
-    newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    recent = (clean.select("symbol", "date", "close", "volume", F.row_number().over(newest_first).alias("_rk"))
-              .filter(F.col("_rk") <= n).drop("_rk"))
-    feats = indicators(recent)
+    feats = indicators(newest_bars(clean, n))
     if require_label:
         labelled = complete_rows(feats, require_label=True)
         newest = labelled.withColumn("_last", F.max("date").over(Window.partitionBy("symbol"))) \

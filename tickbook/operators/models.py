@@ -23,13 +23,15 @@ DEFAULT_UNIVERSE = ["SPY", "AAPL", "MSFT", "GOOGL", "AMZN", "TSLA", "NVDA", "MET
 
 FOREST_DEFAULTS = {"n_trees": 500, "min_samples_split": 50, "max_bins": 32, "seed": 1}
 
-MODEL_SCHEMA = "symbol string, train_rows bigint, up_rows bigint, num_trees int, model binary"
-SCORED_SCHEMA = "symbol string, date date, fold int, target int, probability double"
+MODEL_SCHEMA = "symbol string, train_rows bigint, up_rows bigint, num_trees int, model binary, error string"
+SCORED_SCHEMA = "symbol string, date date, fold int, target int, probability double, error string"
 FOLD_OUT_SCHEMA = ("kind string, symbol string, fold int, date date, target int, probability double, "
                    "feature string, importance double")
 
 
 def _xyw(pdf: pd.DataFrame, predictors: list[str]):
+    """Predictors, target and balanced weights in date order: the shuffle's row order must not change a model."""
+    pdf = pdf.sort_values("date")
     x = pdf[predictors].to_numpy(dtype=np.float64)
     y = pdf["target"].to_numpy(dtype=np.int64)
     n, n_up = len(y), int(y.sum())
@@ -39,10 +41,13 @@ def _xyw(pdf: pd.DataFrame, predictors: list[str]):
 
 def _fit_models_fn(predictors: list[str], params: dict):
     def fit(key, pdf):
-        x, y, w = _xyw(pdf, predictors)
-        forest = fit_forest(x, y, w, **params)
-        return pd.DataFrame({"symbol": [key[0]], "train_rows": [len(y)], "up_rows": [int(y.sum())],
-                             "num_trees": [params["n_trees"]], "model": [forest.to_bytes()]})
+        model, error = None, None
+        try:
+            model = fit_forest(*_xyw(pdf, predictors), **params).to_bytes()
+        except Exception as failure:  # one symbol must not stop the others; the row says what went wrong
+            error = f"{type(failure).__name__}: {failure}"
+        return pd.DataFrame({"symbol": [key[0]], "train_rows": [len(pdf)], "up_rows": [int((pdf["target"] == 1).sum())],
+                             "num_trees": [params["n_trees"]], "model": [model], "error": [error]})
     return fit
 
 
@@ -59,21 +64,32 @@ def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def fit_models(features: DataFrame, predictors: list[str] = PREDICTORS, **forest) -> DataFrame:
-    """One forest per symbol on all its labelled rows, weighted by balanced class weights."""
+    """One forest per symbol on all its labelled rows, weighted by balanced class weights, or the fit's ``error``."""
     params = {**FOREST_DEFAULTS, **forest}
-    return (spread_groups(features.select("symbol", "target", *predictors), "symbol")
+    return (spread_groups(features.select("symbol", "date", "target", *predictors), "symbol")
             .groupBy("symbol").applyInPandas(_fit_models_fn(predictors, params), MODEL_SCHEMA))
 
 
+_EMPTY_SCORED = pd.DataFrame({
+    "symbol": pd.Series([], dtype=object), "date": pd.Series([], dtype=object), "fold": pd.Series([], dtype="Int64"),
+    "target": pd.Series([], dtype="Int64"), "probability": pd.Series([], dtype="float64"),
+    "error": pd.Series([], dtype=object)})
+
+
 def _score_fn(predictors: list[str]):
     def score(key, rows, models):
         if rows.empty or models.empty:
-            return pd.DataFrame({c: [] for c in ("symbol", "date", "fold", "target", "probability")})
-        forest = Forest.from_bytes(models["model"].iloc[0])
-        proba = forest.predict_proba(rows[predictors].to_numpy(dtype=np.float64))
+            return _EMPTY_SCORED.copy()
+        proba, error = np.nan, None
+        try:
+            forest = Forest.from_bytes(models["model"].iloc[0])
+            proba = forest.predict_proba(rows[predictors].to_numpy(dtype=np.float64))
+        except Exception as failure:  # a damaged model only fails its own rows
+            error = f"{type(failure).__name__}: {failure}"
         return pd.DataFrame({"symbol": rows["symbol"], "date": rows["date"],
                              "fold": rows["fold"] if "fold" in rows else None,
-                             "target": rows["target"] if "target" in rows else None, "probability": proba})
+                             "target": rows["target"] if "target" in rows else None, "probability": proba,
+                             "error": error})
     return score
 
 
@@ -81,7 +97,8 @@ def score_with_models(rows: DataFrame, models: DataFrame, model_key: str = "symb
                       predictors: list[str] = PREDICTORS) -> DataFrame:
     """Class-1 probability of each row from the model whose ``symbol`` equals the row's ``model_key``.
 
-    Rows and models are cogrouped on the model key: one deserialisation per model and task.
+    Rows and models are cogrouped on the model key: one deserialisation per model and task. Rows whose model can't
+    score them get a NULL probability and the ``error``; rows without a model are left out.
     """
     cols = ["symbol", "date", *[c for c in ("fold", "target") if c in rows.columns], *predictors]
     keyed = rows.select(F.col(model_key).alias("_model_key"), *cols)

@@ -139,9 +139,9 @@ SETTLED_COLUMNS = ["order_id", "user_id", "ts", "side", "symbol", "quantity", "p
                    "cash_after"]
 
 _EVENT_SCHEMA = ("user_id bigint, kind int, ts timestamp, order_id bigint, side string, symbol string, "
-                 "quantity bigint, price_units bigint, status string, amount string")
-_SETTLE_OUT = ("order_id bigint, user_id bigint, ts timestamp, side string, symbol string, quantity bigint, "
-               "price_units bigint, status string, shares bigint, cash_units bigint")
+                 "quantity string, price_units string, status string, amount string")
+_SETTLE_OUT = ("order_id bigint, user_id bigint, ts timestamp, side string, symbol string, quantity string, "
+               "price_units string, status string, shares string, cash string")
 
 _SCALE = 10000
 
@@ -178,13 +178,10 @@ class AccountBook:
         return "insufficient_shares", None
 
 
-_INT64_MAX = 2 ** 63 - 1
-
-
-def _checked_units(units: int) -> int:
-    if not -_INT64_MAX <= units <= _INT64_MAX:
-        raise ValueError(f"cash of {units} ten-thousandths exceeds the 64-bit range of the settlement output")
-    return units
+def money_text(units: int) -> str:
+    """A count of ten-thousandths, of any size, as decimal text."""
+    whole, part = divmod(abs(units), _SCALE)
+    return f"{'-' if units < 0 else ''}{whole}.{part:04d}"
 
 
 def units_to_money(col: str, precision: int = 38) -> F.Column:
@@ -197,7 +194,7 @@ def _settle_partitions(allow_untraded_short: bool):
         book, current = None, None  # book stays None for an account without a starting row (unknown account)
         for pdf in batches:
             out = {k: [] for k in ("order_id", "user_id", "ts", "side", "symbol", "quantity", "price_units",
-                                   "status", "shares", "cash_units")}
+                                   "status", "shares", "cash")}
             for row in pdf.itertuples(index=False):
                 if row.user_id != current:
                     current, book = row.user_id, None
@@ -210,11 +207,11 @@ def _settle_partitions(allow_untraded_short: bool):
                     out["ts"].append(row.ts)
                     out["side"].append(row.side)
                     out["symbol"].append(row.symbol)
-                    out["quantity"].append(None if pd.isna(row.quantity) else int(row.quantity))
-                    out["price_units"].append(None if pd.isna(row.price_units) else int(row.price_units))
+                    out["quantity"].append(row.quantity)
+                    out["price_units"].append(row.price_units)
                     out["status"].append("unknown_account")
                     out["shares"].append(None)
-                    out["cash_units"].append(None)
+                    out["cash"].append(None)
                     continue
                 if row.kind == 1:
                     book.held[row.symbol] = int(row.amount)
@@ -227,30 +224,28 @@ def _settle_partitions(allow_untraded_short: bool):
                 out["ts"].append(row.ts)
                 out["side"].append(row.side)
                 out["symbol"].append(row.symbol)
-                out["quantity"].append(quantity)
-                out["price_units"].append(price_units)
+                out["quantity"].append(row.quantity)
+                out["price_units"].append(row.price_units)
                 out["status"].append(status)
-                out["shares"].append(shares)
-                out["cash_units"].append(_checked_units(book.cash))
+                out["shares"].append(None if shares is None else str(shares))
+                out["cash"].append(money_text(book.cash))
             if out["order_id"]:
-                frame = pd.DataFrame(out)
-                for c in ("quantity", "shares", "price_units"):
-                    frame[c] = frame[c].astype("Int64")
-                yield frame
+                yield pd.DataFrame(out)
     return run
 
 
 def settlement_events(validated: DataFrame, accounts: DataFrame, trades: DataFrame) -> DataFrame:
     """The per-account event stream settlement walks: a starting-cash row per account (kind 0), its ledger
-    holdings (kind 1), then its orders (kind 2). Amounts travel as exact integer text (ten-thousandths or
-    shares). The orders are read once; orders of unknown accounts simply have no starting row."""
+    holdings (kind 1), then its orders (kind 2). All numbers travel as exact integer text (ten-thousandths or
+    shares), as pandas would turn nullable integers into floats. The orders are read once; orders of unknown accounts simply have no starting row."""
     start = cash_balances(accounts, trades).select(
         "user_id", F.lit(0).alias("kind"),
         (F.col("cash") * F.lit(_SCALE)).cast("decimal(38,0)").cast("string").alias("amount"))
     holds = (ledger_holdings(trades).join(accounts.select("user_id"), "user_id", "left_semi")
              .select("user_id", F.lit(1).alias("kind"), "symbol", F.col("held").cast("string").alias("amount")))
-    orders = validated.select("user_id", F.lit(2).alias("kind"), "ts", "order_id", "side", "symbol", "quantity",
-                              money_units("price").alias("price_units"), "status")
+    orders = validated.select("user_id", F.lit(2).alias("kind"), "ts", "order_id", "side", "symbol",
+                              F.col("quantity").cast("string").alias("quantity"),
+                              money_units("price").cast("string").alias("price_units"), "status")
     return (orders.unionByName(start, allowMissingColumns=True)
             .unionByName(holds, allowMissingColumns=True)
             .select(*[c.split(" ")[0] for c in _EVENT_SCHEMA.split(", ")]))
@@ -273,9 +268,9 @@ def settle_orders(validated: DataFrame, accounts: DataFrame, trades: DataFrame,
     return (events.repartition("user_id")
             .sortWithinPartitions("user_id", "kind", "ts", "order_id")
             .mapInPandas(_settle_partitions(allow_untraded_short), _SETTLE_OUT)
-            .select("order_id", "user_id", "ts", "side", "symbol", "quantity",
-                    units_to_money("price_units", 18).alias("price"), "status", "shares",
-                    units_to_money("cash_units").alias("cash_after"))
+            .select("order_id", "user_id", "ts", "side", "symbol", F.col("quantity").cast("bigint").alias("quantity"),
+                    units_to_money("price_units", 18).alias("price"), "status",
+                    F.col("shares").cast("bigint").alias("shares"), F.col("cash").cast(SUM_MONEY).alias("cash_after"))
             .withColumn("total", (F.col("shares") * F.col("price")).cast(SUM_MONEY))
             .select(*SETTLED_COLUMNS))
 

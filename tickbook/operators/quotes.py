@@ -55,10 +55,11 @@ def classify_quote_payloads(payloads: DataFrame) -> DataFrame:
     and a missing, null or non-numeric price to 0, flagged ``price_missing``. Bodies are parsed once into a
     VARIANT; only the small ``meta`` node is type-inspected, so long intraday arrays cost a parse and nothing more.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last value counts
     body = F.col("body")
     parsed = payloads.select(
         "*", normalize_symbol("symbol").alias("_symbol"),
-        F.when(body.rlike(r"^[ \t\n\r]*\{"), F.expr("try_parse_json(body)")).alias("_v"))
+        F.when(body.rlike(r"^[ \t\n\r]*\{") & body.rlike(r"\}[ \t\n\r]*\z"), F.expr("try_parse_json(body)")).alias("_v"))
     meta = _vget("_v", "$.chart.result[0].meta")
     parts = parsed.select(
         "*",

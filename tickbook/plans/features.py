@@ -124,15 +124,20 @@ def latest_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return ind.latest_feature_rows(load_bars(spark, root))
 
 
+def _labelled_days(clean: DataFrame) -> DataFrame:
+    """Symbol, date and target of every row of the training table."""
+    return ind.complete_days(clean.filter(F.col("date") >= F.lit("1990-01-01").cast("date")))
+
+
 def walk_forward_folds(spark: SparkSession, root: str, start: int = 2500, step: int = 250,
                        min_rows: int = 3000) -> DataFrame:
     """Expanding-window fold plan per symbol over the training table."""
-    return ev.walk_forward_folds(feature_table(spark, root), start, step, min_rows)
+    return ev.walk_forward_folds(_labelled_days(load_bars(spark, root)), start, step, min_rows)
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balanced up/down class weights per symbol over the training table."""
-    return ev.class_weights(feature_table(spark, root))
+    return ev.class_weights(_labelled_days(load_bars(spark, root)))
 
 
 def history_status(spark: SparkSession, root: str) -> DataFrame:
@@ -142,8 +147,9 @@ def history_status(spark: SparkSession, root: str) -> DataFrame:
     quoted = (read_quotes(spark, root).select(normalize_symbol("symbol").alias("symbol"))
               .filter(F.col("symbol").isNotNull()))
     symbols = counts.select("symbol").unionByName(quoted).distinct()
-    labelled = ind.build_features(clean).groupBy("symbol").agg(F.count(F.lit(1)).alias("labelled_rows"))
-    latest = ind.latest_feature_rows(clean).select("symbol", F.lit(True).alias("has_features"))
+    labelled = _labelled_days(clean).groupBy("symbol").agg(F.count(F.lit(1)).alias("labelled_rows"))
+    latest = (ind.complete_days(ind.newest_bars(clean, 1100), require_label=False).filter(F.col("tomorrow").isNull())
+              .select("symbol", F.lit(True).alias("has_features")))
     out = (symbols.join(counts, "symbol", "left").join(labelled, "symbol", "left").join(latest, "symbol", "left")
            .select("symbol", F.coalesce("bar_count", F.lit(0)).cast("bigint").alias("bar_count"),
                    F.coalesce("labelled_rows", F.lit(0)).cast("bigint").alias("labelled_rows"),

@@ -41,11 +41,19 @@ def _serving_registry(spark: SparkSession, root: str, registry_root: str | None)
     return ModelRegistry(spark, _FALLBACK_REGISTRIES[key])
 
 
+def written_once(spark: SparkSession, fits: DataFrame) -> DataFrame:
+    """Write the output of a costly model step, so that reading it twice does not run it twice."""
+    path = new_work_dir(spark, "models") + "/rows"
+    fits.write.parquet(path)
+    return spark.read.schema(fits.schema).parquet(path)
+
+
 def train_models_into(registry: ModelRegistry, features: DataFrame, symbols=None, **forest) -> DataFrame:
     """Fit and save one forest per symbol of ``features`` (optionally only ``symbols``); returns their entries."""
     if symbols is not None:
         features = features.filter(F.col("symbol").isin(list(symbols)))
-    registry.save(md.fit_models(features, **forest))
+    fitted = written_once(registry.spark, md.fit_models(features, **forest))
+    registry.save(fitted.filter(F.col("error").isNull()).drop("error"))
     return registry.entries()
 
 
@@ -57,13 +65,12 @@ def train_symbol_model(spark: SparkSession, root: str, symbols=None, registry_ro
     return entries.select("symbol", "train_rows", "up_rows", "predictors", "num_trees")
 
 
-def score_feature_rows(spark: SparkSession, root: str, **forest) -> DataFrame:
-    """In-sample class-1 probability of every labelled row from its symbol's model fitted on all its rows."""
-    feats = feature_table(spark, root)
-    rows = (feats.withColumn("fold", F.lit(0)).withColumn("_role", F.lit("train"))
-            .unionByName(feats.withColumn("fold", F.lit(0)).withColumn("_role", F.lit("test"))))
-    out = md.fit_and_score_groups(rows, **forest)
-    return out.filter(F.col("kind") == "pred").select("symbol", "date", "target", "probability")
+def score_feature_rows(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
+    """In-sample class-1 probability of every labelled row from its symbol's saved model; missing ones are trained."""
+    feats, registry = feature_table(spark, root), _registry(spark, registry_root)
+    missing = feats.join(registry.entries().select("symbol"), "symbol", "left_anti")
+    train_models_into(registry, missing, **forest)
+    return md.score_with_models(feats, registry.models()).select("symbol", "date", "target", "probability")
 
 
 def holdout_predictions(spark: SparkSession, root: str, split_date: str = "2020-01-01", threshold: float = 0.6,
@@ -90,7 +97,7 @@ def backtest_outputs(spark: SparkSession, root: str, start: int = 2500, step: in
 def walk_forward_backtest(spark: SparkSession, root: str, start: int = 2500, step: int = 250,
                           min_rows: int = 3000, threshold: float = 0.6, **forest) -> DataFrame:
     """Out-of-sample probability of every test row of every fold, with the signal at ``threshold``."""
-    preds = spark.read.parquet(backtest_outputs(spark, root, start, step, min_rows, **forest)) \
+    preds = spark.read.schema(md.FOLD_OUT_SCHEMA).parquet(backtest_outputs(spark, root, start, step, min_rows, **forest)) \
         .filter(F.col("kind") == "pred").select("symbol", "date", "fold", "target", "probability")
     return ev.threshold_signal(preds, threshold)
 
@@ -107,7 +114,7 @@ def backtest_report(spark: SparkSession, root: str, **kwargs) -> DataFrame:
 def feature_importances(spark: SparkSession, root: str, start: int = 2500, step: int = 250, min_rows: int = 3000,
                         **forest) -> DataFrame:
     """Mean importance of each predictor over a symbol's fold models, ranked, top ten marked."""
-    imps = spark.read.parquet(backtest_outputs(spark, root, start, step, min_rows, **forest)) \
+    imps = spark.read.schema(md.FOLD_OUT_SCHEMA).parquet(backtest_outputs(spark, root, start, step, min_rows, **forest)) \
         .filter(F.col("kind") == "imp").select("symbol", "fold", "feature", "importance")
     return ev.mean_importance(imps).select("symbol", "feature", "mean_importance", "rank", "top10")
 
@@ -169,9 +176,13 @@ def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, regis
     to_score = (latest.join(status.filter(F.col("error").isNull()).select("symbol", "model_symbol"), "symbol")
                 .withColumn("date", F.col("as_of")))
     scored = md.score_with_models(to_score, registry.models(), "model_symbol") \
-        .select("symbol", F.col("date").alias("as_of"), "probability")
-    rec = ev.recommend(scored)
-    return (status.select("symbol", "error").join(rec, "symbol", "left")
+        .select("symbol", F.col("date").alias("as_of"), "probability", F.col("error").alias("_failed"))
+    scored = written_once(spark, scored)
+    rec = ev.recommend(scored.filter(F.col("_failed").isNull()).drop("_failed"))
+    failed = scored.filter(F.col("_failed").isNotNull()).select("symbol", "_failed")
+    return (status.join(failed, "symbol", "left")
+            .select("symbol", F.coalesce("error", F.concat(F.lit("Prediction error: "), "_failed")).alias("error"))
+            .join(rec, "symbol", "left")
             .select("symbol", "as_of", "prediction", "probability", "confidence", "recommendation", "color_class",
                     "message", "error"))
 
