@@ -32,6 +32,8 @@ FOLD_OUT_SCHEMA = ("kind string, symbol string, fold int, date date, target int,
 def _xyw(pdf: pd.DataFrame, predictors: list[str]):
     """Predictors, target and balanced weights in date order: the shuffle's row order must not change a model."""
     pdf = pdf.sort_values("date")
+    if pdf["target"].isna().any():
+        raise ValueError("rows without a target")
     x = pdf[predictors].to_numpy(dtype=np.float64)
     y = pdf["target"].to_numpy(dtype=np.int64)
     n, n_up = len(y), int(y.sum())
