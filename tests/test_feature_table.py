@@ -113,7 +113,7 @@ def test_latest_feature_rows_match_brute_force(spark):
 
 def test_stale_mode_scores_the_bar_before_the_newest(spark):
     from tickbook.operators import indicators as ind
-    clean = market.load_bars(spark, data_dir("sf0.001"))
+    clean = market.usable_bars(spark, data_dir("sf0.001"))
     fresh = {r.symbol: r.as_of for r in ind.latest_feature_rows(clean).collect()}
     stale = {r.symbol: r.as_of for r in ind.latest_feature_rows(clean, require_label=True).collect()}
     newest = {r.symbol: r.d for r in clean.groupBy("symbol").agg(F.max("date").alias("d")).collect()}

@@ -49,3 +49,11 @@ def test_payload_shapes(spark):
     reasons = {r.payload_id: r.reason for r in bad.collect()}
     assert reasons == {3: "no_meta", 4: "no_result", 5: "no_result", 6: "bad_json", 7: "no_symbol",
                        8: "no_body", 9: "no_body"}
+
+
+def test_loading_writes_usable_and_rejected_bars(spark, tmp_path):
+    root = data_dir("odd")
+    market.load_bars(spark, root, out_dir=str(tmp_path))
+    con = duck(root)
+    assert_same(spark.read.parquet(f"{tmp_path}/bars_clean"), con, market.LOAD_BARS_SQL, ["symbol", "date"])
+    assert_same(spark.read.parquet(f"{tmp_path}/bar_rejects"), con, market.BAR_REJECTS_SQL, None)

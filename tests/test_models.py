@@ -59,11 +59,14 @@ def _synthetic_features(spark, symbols=("AAA", "BBB"), n=400):
 
 
 def test_registry_round_trip_matches_in_task_scores(spark):
-    feats = _synthetic_features(spark)
+    feats = _synthetic_features(spark, symbols=("AAA", "^B/B=1"))
     reg = ModelRegistry(spark, tempfile.mkdtemp(prefix="registry-", dir="/tmp"))
-    entries = pm.train_models_into(reg, feats, n_trees=25)
-    assert sorted(r.symbol for r in entries.collect()) == ["AAA", "BBB"]
-    assert entries.first().predictors == PREDICTORS
+    assert pm.train_models_into(reg, feats, n_trees=25).filter("error IS NULL").count() == 2
+    entries = {r.symbol: r for r in reg.entries().collect()}
+    assert sorted(entries) == ["AAA", "^B/B=1"]
+    for symbol, entry in entries.items():
+        assert entry.predictors == PREDICTORS
+        assert symbol in {r.symbol for r in spark.read.parquet(entry.location).select("symbol").collect()}
     saved = md.score_with_models(feats, reg.models()).select("symbol", "date", "probability")
     rows = (feats.withColumn("fold", F.lit(0)).withColumn("_role", F.lit("train"))
             .unionByName(feats.withColumn("fold", F.lit(0)).withColumn("_role", F.lit("test"))))
@@ -156,3 +159,48 @@ def test_symbol_detail_has_one_row_per_quoted_symbol(spark):
         assert (r.error is None) == (r.probability is not None)
         if r.error is None:
             assert r.as_of is not None and r.recommendation in {"STRONG BUY", "WEAK BUY", "HOLD", "SELL"}
+
+
+FOLDS = {"start": 6000, "step": 1500, "min_rows": 7000, "n_trees": 4}
+
+
+def test_backtest_positions_follow_its_signals(spark):
+    from tests.conftest import data_dir
+    root = data_dir("sf0.001")
+    preds = pm.walk_forward_backtest(spark, root, **FOLDS).toPandas()
+    log = pm.backtest_trade_log(spark, root, **FOLDS).toPandas()
+    assert len(log) == (preds.prediction == 1).sum() > 0
+    assert np.allclose(log.day_return, log.exit_close / log.entry_close - 1) and (log.exit_date > log.entry_date).all()
+    signals = log.merge(preds, left_on=["symbol", "entry_date"], right_on=["symbol", "date"])
+    assert len(signals) == len(log) and ((signals.exit_close > signals.entry_close) == (signals.target == 1)).all()
+    report = {r.symbol: r for r in pm.backtest_report(spark, root, **FOLDS).collect()}
+    returns = {r.symbol: r for r in pm.backtest_returns(spark, root, **FOLDS).collect()}
+    assert set(report) == set(returns) == set(preds.symbol)
+    for symbol, row in returns.items():
+        mine = log[log.symbol == symbol]
+        assert row.test_rows == (preds.symbol == symbol).sum() and row.positions == len(mine)
+        assert row.positions == report[symbol].tp + report[symbol].fp and row.wins == report[symbol].tp
+        assert np.isclose(row.growth, np.prod(mine.exit_close / mine.entry_close))
+        assert row.baseline_growth > 0
+    ranks = pm.feature_importances(spark, root, **FOLDS).toPandas()
+    assert (ranks.groupby("symbol").size() == len(PREDICTORS)).all() and (ranks.groupby("symbol").top10.sum() == 10).all()
+
+
+def test_backtest_returns_without_folds_are_empty(spark):
+    from tests.conftest import data_dir
+    none = {"min_rows": 10**6, "n_trees": 2}
+    assert pm.backtest_trade_log(spark, data_dir("sf0.001"), **none).count() == 0
+    assert pm.backtest_returns(spark, data_dir("sf0.001"), **none).count() == 0
+
+
+def test_recommendations_use_the_models_trained_in_the_same_run(spark):
+    from tests.conftest import data_dir
+    root, reg_root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="registry-", dir="/tmp")
+    rows = pm.train_and_recommend(spark, root, symbols=["AAPL", "NONE"], registry_root=reg_root, n_trees=5).collect()
+    good = {r.symbol: r for r in rows if r.error is None}
+    assert good["AAPL"].model_symbol == "AAPL" and good["MSFT"].model_symbol == good["SPY"].model_symbol == "SPY"
+    assert {r.symbol for r in rows} == {r.symbol for r in pm.predict_symbols(spark, root, reg_root).collect()}
+    assert all(r.probability is None and r.model_symbol is None and r.as_of is None for r in rows if r.error)
+    own = md.score_with_models(pm.ind.latest_feature_rows(pm.usable_bars(spark, root)).withColumn("date", F.col("as_of")),
+                               ModelRegistry(spark, reg_root).models())
+    assert {r.symbol: r.probability for r in own.collect()}["AAPL"] == good["AAPL"].probability

@@ -57,15 +57,6 @@ def class_weights(features: DataFrame, by=("symbol",)) -> DataFrame:
                     F.try_divide(F.col("n").cast("double"), 2 * F.col("n_down")).alias("weight_down"))
 
 
-def with_class_weight(features: DataFrame, by=("symbol",), out: str = "weight") -> DataFrame:
-    """Attach each row's balanced class weight (the forests' row weights)."""
-    w = Window.partitionBy(*by)
-    n = F.count(F.lit(1)).over(w)
-    n_up = F.count_if(F.col("target") == 1).over(w)
-    n_class = F.when(F.col("target") == 1, n_up).otherwise(n - n_up)
-    return features.withColumn(out, n.cast("double") / (2 * n_class))
-
-
 def confusion_counts(predictions: DataFrame, by=("symbol",), threshold: float | None = 0.6) -> DataFrame:
     """tn, fp, fn, tp per group; always all four, 0 when empty. Thresholds ``probability`` unless None."""
     pred = (F.col("probability") >= F.lit(threshold)) if threshold is not None else (F.col("prediction") == 1)
@@ -144,3 +135,22 @@ def mean_importance(importances: DataFrame, by=("symbol",), k: int = 10) -> Data
     mean = importances.groupBy(*by, "feature").agg(F.avg("importance").alias("mean_importance"))
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("mean_importance").desc(), F.col("feature")))
     return mean.withColumn("rank", rank.cast("int")).withColumn("top10", F.col("rank") <= k)
+
+
+def next_bar_positions(predictions: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each prediction with the close of its day, that of the symbol's next bar and the return between them."""
+    ahead = Window.partitionBy("symbol").orderBy("date")
+    bars = clean.select("symbol", "date", F.col("close").alias("entry_close"),
+                        F.lead("date").over(ahead).alias("exit_date"), F.lead("close").over(ahead).alias("exit_close"))
+    return (predictions.join(bars, ["symbol", "date"])
+            .withColumnRenamed("date", "entry_date")
+            .withColumn("day_return", F.col("exit_close") / F.col("entry_close") - 1))
+
+
+def growth_of_positions(positions: DataFrame) -> DataFrame:
+    """Per symbol: positions taken (prediction 1), those that gained, and the growth of 1 put into each in turn."""
+    taken, ratio = F.col("prediction") == 1, F.col("exit_close") / F.col("entry_close")
+    return positions.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(taken).alias("positions"),
+        F.count_if(taken & (F.col("exit_close") > F.col("entry_close"))).alias("wins"),
+        F.product(F.when(taken, ratio).otherwise(1.0)).alias("growth"), F.product(ratio).alias("baseline_growth"))

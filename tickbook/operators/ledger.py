@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions import usd_text
-from tickbook.operators.quotes import current_prices
+from tickbook.operators.quotes import current_prices, priced_quotes
 from tickbook.sources.schemas import SUM_MONEY
 
 
@@ -65,13 +65,6 @@ def cash_balances(accounts: DataFrame, trades: DataFrame) -> DataFrame:
             .withColumn("cash", (F.col("opening_cash") - F.col("traded_total")).cast(SUM_MONEY)))
 
 
-def _account_totals(valued: DataFrame) -> DataFrame:
-    return valued.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("open_positions"),
-        F.sum("market_value").cast(SUM_MONEY).alias("_mv"),
-        F.count_if(F.col("market_value").isNull()).alias("_unpriced"))
-
-
 def _positions_value() -> F.Column:
     return (F.when(F.coalesce("_unpriced", F.lit(0)) > 0, F.lit(None))
             .otherwise(F.coalesce("_mv", F.lit(0))).cast(SUM_MONEY))
@@ -222,3 +215,126 @@ def ledger_anomalies(accounts: DataFrame, trades: DataFrame) -> DataFrame:
         F.coalesce("double_submits", F.lit(0)).cast("bigint").alias("double_submits"))
     return flagged.filter(F.col("unknown_account") | F.col("negative_cash") | (F.col("short_positions") > 0)
                           | (F.col("free_trades") > 0) | (F.col("double_submits") > 0))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# The ledger over time
+
+def running_sums(df: DataFrame, keys: list[str], bucket: str, order: list[str], sums: dict[str, str]) -> DataFrame:
+    """Add ``{name: column}`` running sums within ``keys`` in ``(bucket, *order)`` order, current row included.
+
+    As in ``sequence_within``, rows are summed within (keys, bucket) slices and each slice adds the total of the
+    earlier ones, so a hot account is spread over many tasks.
+    """
+    in_slice = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    slices = df.groupBy(*keys, bucket).agg(*[F.sum(c).alias(f"_slice_{name}") for name, c in sums.items()])
+    offsets = slices.select(*keys, bucket, *[F.sum(f"_slice_{name}").over(before).alias(f"_before_{name}") for name in sums])
+    summed = df.select("*", *[F.sum(c).over(in_slice).alias(name) for name, c in sums.items()])
+    return summed.join(offsets, [*keys, bucket]).select(
+        *df.columns, *[(F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in sums])
+
+
+def account_ledger(accounts: DataFrame, trades: DataFrame) -> DataFrame:
+    """Every trade with the account's cash and its holding of the symbol right after it.
+
+    Trades apply in the order of date, time and id. Cash is NULL for accounts that don't exist. Cash and holdings may
+    be negative, as the ledger is not validated.
+    """
+    order = ["trade_time", "trade_id"]
+    rows = trades.withColumn("_hour", F.concat_ws(" ", "trade_date", F.substring("trade_time", 1, 2)))
+    rows = running_sums(rows, ["user_id"], "_hour", order, {"_spent": "total"})
+    rows = running_sums(rows, ["user_id", "symbol"], "_hour", order, {"shares_after": "shares"})
+    return (rows.join(accounts.select("user_id", "opening_cash"), "user_id", "left")
+            .select("trade_id", "user_id", "symbol", "shares", "total", "trade_date", "trade_time",
+                    (F.col("opening_cash") - F.col("_spent")).cast(SUM_MONEY).alias("cash_after"), "shares_after"))
+
+
+def part_of_total(taken: str, total: str, shares: str) -> F.Column:
+    """``taken * total / shares``, rounded half away from zero to four places in exact integer arithmetic."""
+    whole = F.abs(F.col(shares)).cast("decimal(19,0)")
+    units = F.abs(F.col(total) * F.lit(10000)).cast("decimal(18,0)") * F.col(taken).cast("decimal(19,0)")
+    rounded = F.call_function("div", units * F.lit(2) + whole, whole * F.lit(2))
+    signed = F.when((F.col(total) < 0) != (F.col(shares) < 0), -rounded).otherwise(rounded)
+    return (signed.cast("decimal(20,0)") / F.lit(10000)).cast(SUM_MONEY)
+
+
+def realized_gains(trades: DataFrame) -> DataFrame:
+    """Profit or loss of every sale, its shares matched to the account's oldest unsold purchases of the symbol.
+
+    Number the purchased shares in buying order. Sales use them up in the same order, so each purchase and each sale
+    covers one run of numbers, and the ends of all runs cut the line into pieces of one purchase and one sale each.
+    The shares matched so far are those sold so far plus the lowest level below zero that the running holding has
+    reached: what was sold without a holding stays unmatched. One shuffle by account and symbol serves every step.
+    """
+    pair = Window.partitionBy("user_id", "symbol")
+    in_time = pair.orderBy("trade_date", "trade_time", "trade_id")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    is_sale = F.col("shares") < 0
+    rows = (trades.filter(F.col("shares") != 0)
+            .withColumn("_held", F.sum("shares").over(so_far))
+            .withColumn("_bought", F.sum(F.greatest("shares", F.lit(0))).over(so_far))
+            .withColumn("_used", F.col("_bought") - F.col("_held") + F.least(F.min("_held").over(so_far), F.lit(0)))
+            .withColumn("matched_shares", F.col("_used") - F.lag("_used", 1, 0).over(in_time))
+            .withColumn("_end", F.when(is_sale, F.col("_used")).otherwise(F.col("_bought")))
+            .withColumn("_unmatched", is_sale & (F.col("matched_shares") == 0)))
+    # From the last share back to the first; unmatched sales come first among equal ends, so their piece is empty.
+    backwards = pair.orderBy(F.col("_end").desc(), F.col("_unmatched").desc())
+    seen = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sale = F.struct("trade_id", "shares", "total", "matched_shares")
+    pieces = rows.select(
+        "user_id", "symbol",
+        F.when(F.col("_unmatched"), sale)
+        .otherwise(F.last(F.when(is_sale & ~F.col("_unmatched"), sale), ignorenulls=True).over(seen)).alias("sale"),
+        F.last(F.when(~is_sale, F.struct("shares", "total")), ignorenulls=True).over(seen).alias("buy"),
+        (F.col("_end") - F.lead("_end", 1, 0).over(backwards)).alias("taken"))
+    cost = F.when(F.col("taken") > 0, part_of_total("taken", "buy.total", "buy.shares"))
+    return (pieces.filter(F.col("sale").isNotNull())
+            .groupBy("user_id", "symbol", "sale").agg(F.coalesce(F.sum(cost), F.lit(0)).cast(SUM_MONEY).alias("cost"))
+            .withColumn("proceeds", part_of_total("sale.matched_shares", "sale.total", "sale.shares"))
+            .select("sale.trade_id", "user_id", "symbol", (-F.col("sale.shares")).alias("sold_shares"),
+                    "sale.matched_shares", "cost", "proceeds",
+                    (F.col("proceeds") - F.col("cost")).cast(SUM_MONEY).alias("gain")))
+
+
+def _at_each_month_end(changes: DataFrame, keys: list[str], months: F.Column) -> DataFrame:
+    """Repeat each row of ``changes`` for its own month and the following ones up to the key's next change."""
+    following = F.lead("month_end").over(Window.partitionBy(*keys).orderBy("month_end"))
+    dated = changes.withColumn("_from", F.col("month_end")).withColumn("_next", following)
+    lasting = F.filter(months, lambda m: (m >= F.col("_from")) & (F.col("_next").isNull() | (m < F.col("_next"))))
+    return dated.withColumn("month_end", F.explode(lasting)).drop("_from", "_next")
+
+
+def account_value_history(accounts: DataFrame, trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Cash, open positions and total value of every account at the end of each month in which anyone traded.
+
+    Positions are valued at the last price known by then; without one, the account's value is NULL. The ledger is
+    reduced to one row per account, symbol and month before anything is carried forward.
+    """
+    month = F.last_day(F.to_date("trade_date"))
+    # One entry per calendar month of the ledger.
+    ends = sorted(r.month_end for r in trades.select(month.alias("month_end")).distinct().collect() if r.month_end)
+    months = F.array(*[F.lit(end) for end in ends]).cast("array<date>")
+    to_date = Window.partitionBy("user_id", "symbol").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    held = (trades.groupBy("user_id", "symbol", month.alias("month_end"))
+            .agg(F.sum("shares").alias("shares"), F.sum("total").cast(SUM_MONEY).alias("net_cost"))
+            .select("user_id", "symbol", "month_end", F.sum("shares").over(to_date).alias("shares"),
+                    F.sum("net_cost").over(to_date).cast(SUM_MONEY).alias("net_cost")))
+    last_quotes = (priced_quotes(quotes).groupBy("symbol", F.last_day(F.to_date("ts")).alias("month_end"))
+                   .agg(F.max(F.struct("ts", "quote_id", "price")).alias("quote"))
+                   .select("symbol", "month_end", "quote.price"))
+    valued = (_at_each_month_end(held, ["user_id", "symbol"], months)
+              .join(_at_each_month_end(last_quotes, ["symbol"], months), ["symbol", "month_end"], "left"))
+    is_open = F.col("shares") != 0
+    value = (F.col("shares") * F.col("price")).cast(SUM_MONEY)
+    per_account = valued.groupBy("user_id", "month_end").agg(
+        F.sum("net_cost").cast(SUM_MONEY).alias("spent"), F.count_if(is_open).alias("open_positions"),
+        F.sum(F.when(is_open, value)).cast(SUM_MONEY).alias("_mv"),
+        F.count_if(is_open & F.col("price").isNull()).alias("_unpriced"))
+    return (accounts.select("user_id", "opening_cash", F.explode(months).alias("month_end"))
+            .join(per_account, ["user_id", "month_end"], "left")
+            .select("user_id", "month_end",
+                    (F.col("opening_cash") - F.coalesce("spent", F.lit(0))).cast(SUM_MONEY).alias("cash"),
+                    F.coalesce("open_positions", F.lit(0)).cast("bigint").alias("open_positions"),
+                    _positions_value().alias("positions_value"))
+            .withColumn("account_value", (F.col("cash") + F.col("positions_value")).cast(SUM_MONEY)))

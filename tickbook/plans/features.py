@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from tickbook.operators import evaluation as ev
 from tickbook.operators import indicators as ind
 from tickbook.operators.quotes import normalize_symbol
-from tickbook.plans.market import _CLASSIFIED_BARS, load_bars
+from tickbook.plans.market import _CLASSIFIED_BARS, usable_bars
 from tickbook.plans.sql_common import norm
 from tickbook.session import new_work_dir, work_root
 from tickbook.sources import read_quotes
 
 
 def _family(spark: SparkSession, root: str, columns: list[str], recursive: bool = False) -> DataFrame:
-    feats = ind.indicators(load_bars(spark, root), with_recursive=recursive)
+    feats = ind.indicators(usable_bars(spark, root), with_recursive=recursive)
     return feats.select("symbol", "date", *columns)
 
 
 def next_day_label(spark: SparkSession, root: str) -> DataFrame:
     """Next bar's close and whether it rose, for every clean bar."""
-    return ind.next_day_label(load_bars(spark, root))
+    return ind.next_day_label(usable_bars(spark, root))
 
 
 def close_ratios(spark: SparkSession, root: str) -> DataFrame:
@@ -67,13 +67,13 @@ def rsi(spark: SparkSession, root: str) -> DataFrame:
 
 def close_ema(spark: SparkSession, root: str) -> DataFrame:
     """Twelve- and twenty-six-bar exponential averages of the close, ending yesterday."""
-    return ind.with_ema(load_bars(spark, root).select("symbol", "date", "close")).select(
+    return ind.with_ema(usable_bars(spark, root).select("symbol", "date", "close")).select(
         "symbol", "date", "ema_12", "ema_26")
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
     """MACD line, signal and histogram ending yesterday."""
-    return (ind.with_ema(load_bars(spark, root).select("symbol", "date", "close"))
+    return (ind.with_ema(usable_bars(spark, root).select("symbol", "date", "close"))
             .select("symbol", "date", "macd", "macd_signal", (F.col("macd") - F.col("macd_signal"))
                     .alias("macd_histogram")))
 
@@ -87,7 +87,7 @@ def build_feature_table(spark: SparkSession, root: str, since: str = "1990-01-01
                         require_label: bool = True) -> DataFrame:
     """The labelled training table of every symbol, written keyed by (symbol, date) and read back."""
     path = new_work_dir(spark, "features") + "/features"
-    write_feature_table(ind.build_features(load_bars(spark, root), since, require_label), path)
+    write_feature_table(ind.build_features(usable_bars(spark, root), since, require_label), path)
     return spark.read.parquet(path)
 
 
@@ -99,7 +99,7 @@ def write_feature_table(features: DataFrame, path: str) -> None:
 
 def feature_table(spark: SparkSession, root: str, since: str = "1990-01-01") -> DataFrame:
     """The training table as a lazy plan (no write)."""
-    return ind.build_features(load_bars(spark, root), since)
+    return ind.build_features(usable_bars(spark, root), since)
 
 
 _WRITTEN_FEATURES: dict = {}
@@ -121,7 +121,7 @@ def written_feature_table(spark: SparkSession, root: str, since: str = "1990-01-
 
 def latest_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """Newest bar of each symbol with its 25 predictors from the last 1,100 bars."""
-    return ind.latest_feature_rows(load_bars(spark, root))
+    return ind.latest_feature_rows(usable_bars(spark, root))
 
 
 def _labelled_days(clean: DataFrame) -> DataFrame:
@@ -132,17 +132,17 @@ def _labelled_days(clean: DataFrame) -> DataFrame:
 def walk_forward_folds(spark: SparkSession, root: str, start: int = 2500, step: int = 250,
                        min_rows: int = 3000) -> DataFrame:
     """Expanding-window fold plan per symbol over the training table."""
-    return ev.walk_forward_folds(_labelled_days(load_bars(spark, root)), start, step, min_rows)
+    return ev.walk_forward_folds(_labelled_days(usable_bars(spark, root)), start, step, min_rows)
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balanced up/down class weights per symbol over the training table."""
-    return ev.class_weights(_labelled_days(load_bars(spark, root)))
+    return ev.class_weights(_labelled_days(usable_bars(spark, root)))
 
 
 def history_status(spark: SparkSession, root: str) -> DataFrame:
     """Whether each known symbol has enough history for a prediction and for a backtest."""
-    clean = load_bars(spark, root)
+    clean = usable_bars(spark, root)
     counts = clean.groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_count"))
     quoted = (read_quotes(spark, root).select(normalize_symbol("symbol").alias("symbol"))
               .filter(F.col("symbol").isNotNull()))

@@ -1,27 +1,34 @@
-"""Ledger jobs over all accounts: positions, cash, valuation, statements, history and ledger checks."""
+"""Ledger jobs: positions, cash, valuation, statements, history and ledger checks.
+
+Each covers all accounts, or only ``user_ids``, which then filter the scan. ``ledger`` names a table written by
+``plans.orders.ledger_rebuild`` to read in place of the landed trades.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickbook.operators import ledger, quotes as q
+from tickbook.operators import ledger as lg
+from tickbook.operators import quotes as q
+from tickbook.plans.orders import ledger_rebuild
 from tickbook.plans.sql_common import LATEST_QUOTES_CTE
 from tickbook.sources import read_accounts, read_quotes, read_trades
 
 
-def positions(spark: SparkSession, root: str) -> DataFrame:
+def positions(spark: SparkSession, root: str, user_ids=None, symbols=None, ledger: str | None = None) -> DataFrame:
     """Net shares and net cost per account and symbol; closed positions dropped."""
-    return ledger.positions(read_trades(spark, root))
+    return lg.positions(read_trades(spark, root, user_ids, symbols, ledger))
 
 
-def cost_basis(spark: SparkSession, root: str) -> DataFrame:
+def cost_basis(spark: SparkSession, root: str, user_ids=None, symbols=None, ledger: str | None = None) -> DataFrame:
     """Unit cost (net cost / net shares) of every open position."""
-    return ledger.cost_basis(read_trades(spark, root))
+    return lg.cost_basis(read_trades(spark, root, user_ids, symbols, ledger))
 
 
-def cash_balances(spark: SparkSession, root: str) -> DataFrame:
+def cash_balances(spark: SparkSession, root: str, user_ids=None, ledger: str | None = None) -> DataFrame:
     """Current cash of every account derived from the ledger."""
-    return ledger.cash_balances(read_accounts(spark, root), read_trades(spark, root))
+    return lg.cash_balances(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids, ledger=ledger))
 
 
 def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -29,36 +36,54 @@ def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     return q.latest_quotes(read_quotes(spark, root))
 
 
-def position_values(spark: SparkSession, root: str) -> DataFrame:
+def position_values(spark: SparkSession, root: str, user_ids=None, symbols=None,
+                    ledger: str | None = None) -> DataFrame:
     """Every open position marked to market at the current quote."""
-    return ledger.position_values(read_trades(spark, root), read_quotes(spark, root))
+    return lg.position_values(read_trades(spark, root, user_ids, symbols, ledger), read_quotes(spark, root))
 
 
-def account_values(spark: SparkSession, root: str) -> DataFrame:
+def account_values(spark: SparkSession, root: str, user_ids=None, ledger: str | None = None) -> DataFrame:
     """Cash plus market value of open positions for every account."""
-    return ledger.account_values(read_accounts(spark, root), read_trades(spark, root), read_quotes(spark, root))
+    return lg.account_values(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids, ledger=ledger),
+                             read_quotes(spark, root))
 
 
-def portfolio_statements(spark: SparkSession, root: str) -> DataFrame:
+def portfolio_statements(spark: SparkSession, root: str, user_ids=None, ledger: str | None = None) -> DataFrame:
     """The portfolio statement of every account: the library's entry job."""
-    return ledger.portfolio_statement(read_accounts(spark, root), read_trades(spark, root),
-                                      read_quotes(spark, root))
+    return lg.portfolio_statement(read_accounts(spark, root, user_ids),
+                                  read_trades(spark, root, user_ids, ledger=ledger), read_quotes(spark, root))
 
 
-def sellable_positions(spark: SparkSession, root: str) -> DataFrame:
+def sellable_positions(spark: SparkSession, root: str, user_ids=None, ledger: str | None = None) -> DataFrame:
     """Holdings each account could sell, with the current price."""
-    return ledger.sellable_positions(read_accounts(spark, root), read_trades(spark, root),
-                                     read_quotes(spark, root))
+    return lg.sellable_positions(read_accounts(spark, root, user_ids),
+                                 read_trades(spark, root, user_ids, ledger=ledger), read_quotes(spark, root))
 
 
-def trade_history(spark: SparkSession, root: str) -> DataFrame:
+def trade_history(spark: SparkSession, root: str, user_ids=None, ledger: str | None = None) -> DataFrame:
     """Every ledger entry as Bought/Sold with a per-account sequence number."""
-    return ledger.trade_history(read_trades(spark, root))
+    return lg.trade_history(read_trades(spark, root, user_ids, ledger=ledger))
 
 
-def ledger_anomalies(spark: SparkSession, root: str) -> DataFrame:
+def ledger_anomalies(spark: SparkSession, root: str, user_ids=None) -> DataFrame:
     """Accounts whose unvalidated ledger breaks a validation rule."""
-    return ledger.ledger_anomalies(read_accounts(spark, root), read_trades(spark, root))
+    return lg.ledger_anomalies(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids))
+
+
+def account_ledger(spark: SparkSession, root: str, user_ids=None, symbols=None) -> DataFrame:
+    """Each trade with the cash and holding it leaves. Cash counts all symbols, so ``symbols`` only picks rows."""
+    rows = lg.account_ledger(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids))
+    return rows if symbols is None else rows.filter(F.col("symbol").isin(list(symbols)))
+
+
+def realized_gains(spark: SparkSession, root: str, user_ids=None, symbols=None) -> DataFrame:
+    """Profit or loss of every sale against the account's oldest unsold purchases."""
+    return lg.realized_gains(read_trades(spark, root, user_ids, symbols))
+
+
+def account_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Value of every account at each month's end, over the existing trades and the settled orders."""
+    return lg.account_value_history(read_accounts(spark, root), ledger_rebuild(spark, root), read_quotes(spark, root))
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -176,3 +201,12 @@ f AS (
   LEFT JOIN s USING (user_id))
 SELECT * FROM f WHERE unknown_account OR negative_cash OR short_positions > 0 OR free_trades > 0 OR double_submits > 0
 """
+
+ACCOUNT_LEDGER_SQL = """
+SELECT t.trade_id, t.user_id, t.symbol, t.shares, t.total, t.trade_date, t.trade_time,
+       CAST(a.opening_cash - SUM(t.total) OVER (PARTITION BY t.user_id ORDER BY trade_date, trade_time, trade_id)
+            AS DECIMAL(38,4)) AS cash_after,
+       CAST(SUM(t.shares) OVER (PARTITION BY t.user_id, t.symbol ORDER BY trade_date, trade_time, trade_id) AS BIGINT)
+         AS shares_after
+FROM trades t LEFT JOIN accounts a USING (user_id)
+"""

@@ -13,11 +13,17 @@ from tickbook.session import new_work_dir
 from tickbook.sources import read_bars, read_quote_payloads, read_quotes
 
 
-def load_bars(spark: SparkSession, root: str, symbols=None) -> DataFrame:
+def usable_bars(spark: SparkSession, root: str, symbols=None) -> DataFrame:
     """Usable daily bars: unique per symbol and date with a finite positive close."""
     return b.clean_bars(read_bars(spark, root), symbols)
 
 
+def load_bars(spark: SparkSession, root: str, symbols=None, out_dir: str | None = None) -> DataFrame:
+    """Write the usable bars and, with their reasons, the rejected ones; return the usable bars as written."""
+    clean_path, _ = load_bars_job(spark, root, out_dir or new_work_dir(spark, "bars"), symbols)
+    return spark.read.parquet(clean_path)
+
+
 def bar_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Distinct unusable bar rows with their reason and copy count."""
     return b.bar_rejects(read_bars(spark, root))
@@ -41,22 +47,22 @@ def load_bars_job(spark: SparkSession, root: str, out_dir: str, symbols=None) ->
 
 def clip_history(spark: SparkSession, root: str, since: str = "1990-01-01") -> DataFrame:
     """Clean bars of the training period, from ``since`` on."""
-    return b.clip_history(load_bars(spark, root), since)
+    return b.clip_history(usable_bars(spark, root), since)
 
 
 def trailing_90_day_bars(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's last 90 calendar days of clean closes."""
-    return b.trailing_window(load_bars(spark, root), 90)
+    return b.trailing_window(usable_bars(spark, root), 90)
 
 
 def ninety_day_change(spark: SparkSession, root: str) -> DataFrame:
     """Price change of each symbol over its last 90 calendar days."""
-    return b.period_change(load_bars(spark, root), 90)
+    return b.period_change(usable_bars(spark, root), 90)
 
 
 def scoring_history(spark: SparkSession, root: str, n: int = 1100) -> DataFrame:
     """Each symbol's newest ``n`` clean bars."""
-    return b.last_n_bars(load_bars(spark, root), n)
+    return b.last_n_bars(usable_bars(spark, root), n)
 
 
 def ingest_quote_payloads_job(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str]:
@@ -86,7 +92,7 @@ def quote_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_report(spark: SparkSession, root: str) -> DataFrame:
     """One line per quoted symbol: current quote plus its 90-day summary (NULL without history)."""
-    return symbol_report_of(q.latest_quotes(read_quotes(spark, root)), b.period_change(load_bars(spark, root)))
+    return symbol_report_of(q.latest_quotes(read_quotes(spark, root)), b.period_change(usable_bars(spark, root)))
 
 
 def symbol_report_of(latest: DataFrame, change: DataFrame) -> DataFrame:

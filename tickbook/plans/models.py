@@ -16,7 +16,7 @@ from tickbook.operators import evaluation as ev
 from tickbook.operators import indicators as ind
 from tickbook.operators import models as md
 from tickbook.plans.features import written_feature_table as feature_table
-from tickbook.plans.market import load_bars, symbol_report
+from tickbook.plans.market import symbol_report, usable_bars
 from tickbook.session import new_work_dir, work_root
 from tickbook.sources.registry import ModelRegistry
 
@@ -49,20 +49,23 @@ def written_once(spark: SparkSession, fits: DataFrame) -> DataFrame:
 
 
 def train_models_into(registry: ModelRegistry, features: DataFrame, symbols=None, **forest) -> DataFrame:
-    """Fit and save one forest per symbol of ``features`` (optionally only ``symbols``); returns their entries."""
+    """Fit one forest per symbol of ``features`` (optionally only ``symbols``) and save those that could be fitted.
+
+    Returns one row per symbol: its row counts and the ``error`` that stopped its fit, if any.
+    """
     if symbols is not None:
         features = features.filter(F.col("symbol").isin(list(symbols)))
     fitted = written_once(registry.spark, md.fit_models(features, **forest))
     registry.save(fitted.filter(F.col("error").isNull()).drop("error"))
-    return registry.entries()
+    return fitted.drop("model")
 
 
 def train_symbol_model(spark: SparkSession, root: str, symbols=None, registry_root: str | None = None,
                        **forest) -> DataFrame:
     """Fit, save and list one direction model per symbol with labelled history."""
     reg = _registry(spark, registry_root)
-    entries = train_models_into(reg, feature_table(spark, root), symbols, **forest)
-    return entries.select("symbol", "train_rows", "up_rows", "predictors", "num_trees")
+    train_models_into(reg, feature_table(spark, root), symbols, **forest)
+    return reg.entries().select("symbol", "train_rows", "up_rows", "predictors", "num_trees")
 
 
 def score_feature_rows(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
@@ -111,6 +114,19 @@ def backtest_report(spark: SparkSession, root: str, **kwargs) -> DataFrame:
         "symbol", "rows", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "accuracy", "base_rate", "roc_auc")
 
 
+def backtest_trade_log(spark: SparkSession, root: str, **kwargs) -> DataFrame:
+    """The backtest's buy signals as long positions held until the symbol's next bar."""
+    return ev.next_bar_positions(walk_forward_backtest(spark, root, **kwargs), usable_bars(spark, root)) \
+        .filter(F.col("prediction") == 1) \
+        .select("symbol", "entry_date", "exit_date", "fold", "probability", "entry_close", "exit_close", "day_return")
+
+
+def backtest_returns(spark: SparkSession, root: str, **kwargs) -> DataFrame:
+    """What the backtest's positions would have earned per symbol, against a position on every test day."""
+    return ev.growth_of_positions(
+        ev.next_bar_positions(walk_forward_backtest(spark, root, **kwargs), usable_bars(spark, root)))
+
+
 def feature_importances(spark: SparkSession, root: str, start: int = 2500, step: int = 250, min_rows: int = 3000,
                         **forest) -> DataFrame:
     """Mean importance of each predictor over a symbol's fold models, ranked, top ten marked."""
@@ -152,14 +168,20 @@ def resolve_models_of(symbols: DataFrame, registry: ModelRegistry, fallback: str
 def predict_symbols(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
     """Next-day recommendation (or the reason there is none) for every symbol with bars and the default list."""
     reg = _serving_registry(spark, root, registry_root)
-    clean = load_bars(spark, root)
+    clean = usable_bars(spark, root)
+    return predict_for(spark, known_symbols(spark, clean), clean, reg, feature_table(spark, root),
+                       **forest).drop("model_symbol")
+
+
+def known_symbols(spark: SparkSession, clean: DataFrame) -> DataFrame:
+    """The symbols with bars and those of the default list."""
     universe = spark.createDataFrame([(s,) for s in md.DEFAULT_UNIVERSE], "symbol string")
-    symbols = clean.select("symbol").distinct().unionByName(universe).distinct()
-    return predict_for(spark, symbols, clean, reg, feature_table(spark, root), **forest)
+    return universe.unionByName(clean.select("symbol").distinct()).distinct()
 
 
 def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, registry: ModelRegistry,
                 features: DataFrame, **forest) -> DataFrame:
+    """Recommendation for each of ``symbols`` from its model in ``registry``, else the fallback's, or the error."""
     recent = clean.groupBy("symbol").agg(F.least(F.count(F.lit(1)), F.lit(1100)).alias("_recent"))
     latest = ind.latest_feature_rows(clean)
     fallback_ok = ensure_fallback(registry, features, **forest)
@@ -181,46 +203,56 @@ def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, regis
     rec = ev.recommend(scored.filter(F.col("_failed").isNull()).drop("_failed"))
     failed = scored.filter(F.col("_failed").isNotNull()).select("symbol", "_failed")
     return (status.join(failed, "symbol", "left")
-            .select("symbol", F.coalesce("error", F.concat(F.lit("Prediction error: "), "_failed")).alias("error"))
+            .select("symbol", F.coalesce("error", F.concat(F.lit("Prediction error: "), "_failed")).alias("error"),
+                    "model_symbol")
             .join(rec, "symbol", "left")
             .select("symbol", "as_of", "prediction", "probability", "confidence", "recommendation", "color_class",
-                    "message", "error"))
+                    "message", "error", F.when(F.col("error").isNull(), F.col("model_symbol")).alias("model_symbol")))
 
 
 def symbol_detail(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
     """Quote, 90-day summary and next-day recommendation of every quoted symbol in one batch."""
     report = symbol_report(spark, root)
     reg = _serving_registry(spark, root, registry_root)
-    pred = predict_for(spark, report.select("symbol"), load_bars(spark, root), reg, feature_table(spark, root),
+    pred = predict_for(spark, report.select("symbol"), usable_bars(spark, root), reg, feature_table(spark, root),
                        **forest)
     return report.join(pred, "symbol", "left").select(
         "symbol", "name", "price", "quote_ts", "first_close", "last_close", "last_date", "change_pct", "direction",
         "as_of", "prediction", "probability", "recommendation", "confidence", "color_class", "message", "error")
 
 
+def train_missing(registry: ModelRegistry, features: DataFrame, symbols=None, **forest) -> DataFrame:
+    """Train and save the models that ``registry`` lacks, the fallback first, then ``symbols``; report on each."""
+    spark = registry.spark
+    wanted = list(dict.fromkeys([md.FALLBACK, *(symbols or md.DEFAULT_UNIVERSE)]))
+    saved = {r.symbol for r in registry.entries().filter(F.col("symbol").isin(wanted)).select("symbol").collect()}
+    missing = [s for s in wanted if s not in saved]
+    fits = [train_models_into(registry, features, group, **forest)
+            for group in ([s for s in missing if s == md.FALLBACK], [s for s in missing if s != md.FALLBACK]) if group]
+    asked = spark.createDataFrame([(i, s, s in saved) for i, s in enumerate(wanted)], "n int, symbol string, saved boolean")
+    fitted = spark.createDataFrame([], md.MODEL_SCHEMA).drop("model")
+    for fit in fits:
+        fitted = fitted.unionByName(fit)
+    trained = F.col("train_rows").isNotNull() & F.col("error").isNull()
+    return (asked.join(fitted, "symbol", "left").orderBy("n")
+            .select("symbol", F.when(F.col("saved"), "exists").when(trained, "trained").otherwise("failed").alias("status"),
+                    F.when(trained, F.col("train_rows")).alias("train_rows"),
+                    F.when(~F.col("saved") & ~trained, F.coalesce("error", F.lit("no labelled rows"))).alias("error")))
+
+
 def train_universe(spark: SparkSession, root: str, symbols=None, registry_root: str | None = None,
                    **forest) -> DataFrame:
     """Train and save missing models: the fallback SPY first, then the requested symbols."""
-    wanted = [md.FALLBACK] + [s for s in (symbols or md.DEFAULT_UNIVERSE) if s != md.FALLBACK]
-    reg = _registry(spark, registry_root)
-    existing = {r.symbol for r in reg.entries().select("symbol").collect()}
-    feats = feature_table(spark, root)
-    missing = [s for s in wanted if s not in existing]
-    if md.FALLBACK in missing:
-        train_models_into(reg, feats, [md.FALLBACK], **forest)
-    rest = [s for s in missing if s != md.FALLBACK]
-    if rest:
-        train_models_into(reg, feats, rest, **forest)
-    trained = reg.entries().select("symbol", "train_rows")
-    req = spark.createDataFrame([(s, i) for i, s in enumerate(wanted)], "symbol string, _order int")
-    return (req.join(trained, "symbol", "left")
-            .select("symbol",
-                    F.when(F.col("symbol").isin(list(existing) or [""]), "exists")
-                    .when(F.col("train_rows").isNotNull(), "trained").otherwise("failed").alias("status"),
-                    F.when(~F.col("symbol").isin(list(existing) or [""]), F.col("train_rows")).alias("train_rows"),
-                    F.when(F.col("train_rows").isNull() & ~F.col("symbol").isin(list(existing) or [""]),
-                           F.lit("no labelled rows since 1990-01-01")).alias("error"), "_order")
-            .orderBy("_order").drop("_order"))
+    return train_missing(_registry(spark, registry_root), feature_table(spark, root), symbols, **forest)
+
+
+def train_and_recommend(spark: SparkSession, root: str, symbols=None, registry_root: str | None = None,
+                        **forest) -> DataFrame:
+    """Train the missing models, then recommend for every symbol from the registry that now holds them."""
+    registry, features, clean = _registry(spark, registry_root), feature_table(spark, root), usable_bars(spark, root)
+    train_missing(registry, features, symbols, **forest)
+    return predict_for(spark, known_symbols(spark, clean), clean, registry, features, **forest).select(
+        "symbol", "model_symbol", "as_of", "probability", "recommendation", "error")
 
 
 def models_to_train(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
@@ -229,8 +261,7 @@ def models_to_train(spark: SparkSession, root: str, registry_root: str | None =
     reg = _serving_registry(spark, root, registry_root)
     feats = feature_table(spark, root)
     ensure_fallback(reg, feats, **forest)
-    universe = (spark.createDataFrame([(s,) for s in md.DEFAULT_UNIVERSE], "symbol string")
-                .unionByName(load_bars(spark, root).select("symbol").distinct()).distinct())
+    universe = known_symbols(spark, usable_bars(spark, root))
     trainable = feats.groupBy("symbol").agg(F.count(F.lit(1)).alias("labelled_rows"))
     return (universe.join(reg.entries().select("symbol"), "symbol", "left_anti")
             .join(trainable, "symbol", "left")
@@ -243,6 +274,5 @@ def resolve_models(spark: SparkSession, root: str, registry_root: str | None = N
     The registry starts with the fallback model when it can be trained."""
     reg = _serving_registry(spark, root, registry_root)
     ensure_fallback(reg, feature_table(spark, root), **forest)
-    universe = (spark.createDataFrame([(s,) for s in md.DEFAULT_UNIVERSE], "symbol string")
-                .unionByName(load_bars(spark, root).select("symbol").distinct()).distinct())
+    universe = known_symbols(spark, usable_bars(spark, root))
     return resolve_models_of(universe, reg)

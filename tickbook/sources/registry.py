@@ -1,8 +1,8 @@
 """Model registry: fitted forests saved by symbol with their predictor order, plus a ``models`` table.
 
 Layout under the registry root (any Hadoop-compatible folder):
-  ``blobs/batch=<id>/symbol=<SYM>/``  the serialised forest of each symbol saved in that batch (Parquet)
-  ``models/batch=<id>/``              one row per saved model: symbol, location, predictors, sizes, saved_at
+  ``blobs/batch=<id>/``   the serialised forests saved in that batch (Parquet, many symbols to a file)
+  ``models/batch=<id>/``  one row per saved model: symbol, location (its file), predictors, sizes, saved_at
 A symbol saved more than once resolves to its newest entry. Writers only add new batch folders.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tickbook.sources.schemas import PREDICTORS
 
-_BLOB_SCHEMA = "train_rows bigint, up_rows bigint, num_trees int, model binary, symbol string"
+_BLOB_SCHEMA = "symbol string, train_rows bigint, up_rows bigint, num_trees int, model binary"
 ENTRY_SCHEMA = ("symbol string, location string, predictors array<string>, num_trees int, train_rows bigint, "
                 "up_rows bigint, saved_at timestamp")
 
@@ -27,13 +27,13 @@ class ModelRegistry:
 
     def save(self, models: DataFrame, predictors: list[str] = PREDICTORS) -> str:
         """Save ``symbol, train_rows, up_rows, num_trees, model`` rows as a new batch; returns the batch id."""
-        batch = uuid.uuid4().hex[:12]
+        batch = f"b{uuid.uuid4().hex[:12]}"  # the letter keeps the folder's value text when it is read back
         blob_dir = f"{self.root}/blobs/batch={batch}"
-        models.write.partitionBy("symbol").parquet(blob_dir)
+        models.write.parquet(blob_dir)
         # An explicit schema keeps an empty batch (nothing could be trained) readable.
         saved = self.spark.read.schema(_BLOB_SCHEMA).parquet(blob_dir)
         entries = saved.select(
-            "symbol", F.concat(F.lit(f"{blob_dir}/symbol="), F.col("symbol")).alias("location"),
+            "symbol", F.col("_metadata.file_path").alias("location"),
             F.array(*[F.lit(p) for p in predictors]).alias("predictors"), F.col("num_trees").cast("int"),
             "train_rows", "up_rows", F.current_timestamp().alias("saved_at"))
         entries.write.parquet(f"{self.root}/models/batch={batch}")

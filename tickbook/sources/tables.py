@@ -37,9 +37,14 @@ def read_accounts(spark: SparkSession, root: str, user_ids=None, usernames=None)
     return _isin(_isin(read_table(spark, root, "accounts"), "user_id", user_ids), "username", usernames)
 
 
-def read_trades(spark: SparkSession, root: str, user_ids=None, symbols=None) -> DataFrame:
-    """The trade ledger, optionally only some accounts or symbols (as stored)."""
-    return _isin(_isin(read_table(spark, root, "trades"), "user_id", user_ids), "symbol", symbols)
+def read_trades(spark: SparkSession, root: str, user_ids=None, symbols=None, ledger: str | None = None) -> DataFrame:
+    """The trade ledger, optionally only some accounts or symbols (as stored).
+
+    ``ledger`` names a rebuilt ledger table to read in place of the landed one.
+    """
+    ensure_utc(spark)
+    trades = spark.read.parquet(ledger) if ledger else read_table(spark, root, "trades")
+    return _isin(_isin(trades, "user_id", user_ids), "symbol", symbols)
 
 
 def read_bars(spark: SparkSession, root: str, symbols=None) -> DataFrame:
