@@ -1,8 +1,11 @@
 """Streams equal their batch counterparts when the input lands in several files, is processed in several
 micro-batches, and the query is stopped and restarted from its checkpoint in between."""
 
+import datetime as dt
 import os
+import random
 import tempfile
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tickbook.operators import ledger, quotes as q
 from tickbook.sources import read_quote_payloads, read_quotes, read_trades
+from tickbook.sources.schemas import ACCOUNTS, ORDER_REQUESTS, QUOTES, TRADES
 from tickbook.streaming import orders as so
 from tickbook.streaming import portfolio as sp
 from tickbook.streaming import quotes as sq
@@ -139,3 +143,39 @@ def test_settle_stream_across_restart_matches_replay(spark):
     assert sum(v == "accepted" for v in want.values()) > 0
     mismatches = [(k, got.get(k), v) for k, v in want.items() if got.get(k) != v]
     assert not mismatches, mismatches[:10]
+
+
+def _settle_in_two_runs(spark, files_per_trigger):
+    """Settle made-up orders that land as eight files, five of them before a restart; account 3 joins in between."""
+    landing, out = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), tempfile.mkdtemp(prefix="settle-", dir="/tmp")
+    start = dt.datetime(2026, 1, 5)
+    quotes = spark.createDataFrame(
+        [(1, "AB", start, "Ab", Decimal("7.5000")), (2, "CD", start, "Cd", Decimal("3.0001"))], QUOTES)
+    trades = spark.createDataFrame([(1, 1, "CD", 5, Decimal("15.0000"), "2025-12-01", "10:00:00")], TRADES)
+    accounts = [(1, "one", Decimal(900), start), (2, "two", Decimal(500), start), (3, "three", Decimal(100), start)]
+    rng = random.Random(4)
+    for part in range(8):
+        rows = []
+        for n in range(part * 40, part * 40 + 40):
+            user = rng.choice([1, 1, 1, 2] if part < 5 else [1, 1, 2, 3])
+            placed = start + dt.timedelta(minutes=n - rng.choice([0, 0, 0, 30]) + 60)
+            rows.append((n, user, placed, rng.choice(["BUY", "SELL", "BUY_ONE"]), rng.choice(["AB", "cd ", "XX"]),
+                         str(rng.randint(0, 20)), start + dt.timedelta(minutes=n + 60)))
+        chunk = pd.DataFrame(rows, columns=ORDER_REQUESTS.names)
+        for column in ("ts", "received_ts"):
+            chunk[column] = chunk[column].astype("datetime64[us]").dt.tz_localize("UTC")
+        chunk.to_parquet(os.path.join(landing, f"part-{part:03d}.parquet"), index=False)
+        if part in (4, 7):
+            so.run_order_pricing(spark, landing, quotes, f"{out}/staged", max_files_per_trigger=files_per_trigger)
+            known = spark.createDataFrame(accounts if part == 7 else accounts[:2], ACCOUNTS)
+            so.run_settlement(spark, f"{out}/staged", known, trades, out, max_files_per_trigger=files_per_trigger)
+    return sorted(so.settled_outcomes(spark, out).collect(), key=lambda r: r.order_id)
+
+
+def test_settlement_does_not_depend_on_the_files_per_trigger(spark):
+    whole = _settle_in_two_runs(spark, None)
+    assert len(whole) == 320
+    assert {r.status for r in whole if r.user_id == 3} & {"accepted", "insufficient_cash", "insufficient_shares"}
+    assert {"accepted", "late"} <= {r.status for r in whole}
+    assert _settle_in_two_runs(spark, 1) == whole
+    assert _settle_in_two_runs(spark, 3) == whole
