@@ -4,12 +4,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickbook.llm.decontamination import find_passages, without_passages
 from tickbook.llm.line_templates import drop_recurring_lines
 from tickbook.llm.ngram_join import link_sets, similar, similar_documents
-from tickbook.llm.repeats import find_repeats, without_spans
+from tickbook.llm.repeats import _classify, find_repeats, without_spans
 from tickbook.llm.suffixes import suffix_order
 
 
@@ -71,6 +72,23 @@ def test_repeated_bytes(docs, texts):
         assert got[k] == np.frombuffer(data, np.uint8)[keep].tobytes(), k
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 1000])
+def test_anchors_are_classified_alike_however_the_rows_are_cut(size):
+    rng = np.random.default_rng(size)
+    rows = sorted((int(a), int(a * 10 + rng.integers(0, 1 + a % 3)), k, k % 5) for k, a in enumerate(rng.integers(0, 60, 200)))
+    kinds, seen, want = {}, set(), []
+    for anchor, around, *_ in rows:
+        kinds.setdefault(anchor, set()).add(around)
+    for anchor, around, doc, place in rows:
+        if (anchor, around) in seen or len(kinds[anchor]) > 1:
+            want.append((anchor, doc, place, (anchor, around) in seen))
+        seen.add((anchor, around))
+    names = ["anchor", "around", "doc_id", "place", "copy"]
+    batches = [pa.record_batch([pa.array(c) for c in zip(*((*r, False) for r in rows[k:k + size]))], names)
+               for k in range(0, len(rows), size)]
+    assert sorted(tuple(r.values()) for out in _classify(batches) for r in out.to_pylist()) == sorted(want)
+
+
 @pytest.mark.parametrize("text", ["", "a", "banana", "mississippi" * 9, "aaaaaaaa"])
 def test_suffix_order(text):
     data = np.frombuffer(text.encode(), np.uint8)

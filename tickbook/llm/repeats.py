@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType
@@ -117,39 +118,48 @@ def later_repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, leng
 def _anchors(length: int):
     def run(batches):
         for batch in batches:
-            ids = batch.column("doc_id")
+            ids = batch.column("doc_id").to_numpy()
             for begin, end, data, offsets in text_slices(batch.column("text")):
                 anchor, around, first, last = anchored_strings(data, offsets, length)
                 row = np.searchsorted(offsets, first, "right") - 1
-                yield pa.record_batch([
-                    pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64)), ids[begin:end].take(pa.array(row)),
-                    pa.array((first - offsets[row]) << 8 | (last - first))], ["anchor", "around", "doc_id", "place"])
+                docs, place = ids[begin:end][row], (first - offsets[row]) << 8 | (last - first)
+                order = np.lexsort((place, docs, around, anchor))
+                copy = np.zeros(len(order), bool)  # has an earlier equal in this slice
+                copy[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (around[order[1:]] == around[order[:-1]])
+                yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64)), pa.array(docs),
+                                       pa.array(place), pa.array(copy)], ["anchor", "around", "doc_id", "place", "copy"])
     return run
 
 
 def _classify(batches):
-    """Of rows sorted by anchor, surroundings and place: drop lone anchors, mark repeats of equal surroundings."""
-    rest = None
+    """Of rows sorted by anchor, surroundings and place: drop lone anchors, mark repeats of equal surroundings.
+
+    Only one row is held back: the first of an anchor that has had one kind of surroundings so far.
+    """
+    held, before = None, (None, None)
     for batch in batches:
-        table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-        anchor = table["anchor"].to_numpy()
-        whole = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
-        rest = table.slice(whole)
-        if whole:
-            yield from _classified(table.slice(0, whole))
-    if rest is not None and len(rest):
-        yield from _classified(rest)
-
-
-def _classified(table: pa.Table):
-    anchor, around = table["anchor"].to_numpy(), table["around"].to_numpy()
-    new = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-    other = new | np.concatenate([[True], around[1:] != around[:-1]])
-    group = np.cumsum(new) - 1
-    several = np.bincount(group, other)[group] > 1
-    kept = ~other | several
-    yield from table.select(["anchor", "doc_id", "place"]).append_column("repeat", pa.array(~other)).filter(
-        pa.array(kept)).combine_chunks().to_batches()
+        copies = batch.column("copy")
+        yield _marked(batch.filter(copies), copies.filter(copies))
+        table = pa.Table.from_batches(([] if held is None else [held]) + [batch.filter(pc.invert(copies))])
+        if not len(table):
+            continue
+        anchor, around = table["anchor"].to_numpy(), table["around"].to_numpy()
+        goes_on = held is None and anchor[0] == before[0]  # an anchor known to have several surroundings
+        new = np.concatenate([[not goes_on], anchor[1:] != anchor[:-1]])
+        other = new | np.concatenate([[around[0] != before[1]], around[1:] != around[:-1]])
+        group = np.cumsum(new) - new[0]
+        several = np.bincount(group, other) > 1
+        several[0] |= goes_on
+        rows = table.combine_chunks().to_batches()[0]
+        held = None if several[-1] else rows.slice(int(np.searchsorted(group, group[-1])), 1)
+        before = anchor[-1], around[-1]
+        kept = ~other | several[group]
+        yield _marked(rows.filter(pa.array(kept)), pa.array(~other[kept]))
+
+
+def _marked(rows: pa.RecordBatch, repeat: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([*(rows.column(c) for c in ("anchor", "doc_id", "place")), repeat],
+                           ["anchor", "doc_id", "place", "repeat"])
 
 
 def _compare(length: int):
@@ -182,8 +192,10 @@ def find_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     without an id. Ids are to be unique. Other columns are ignored.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = texts.mapInArrow(_anchors(length), "anchor long, around long, doc_id long, place long")
-    met = stored(anchors.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "place").mapInArrow(
+    anchors = texts.mapInArrow(_anchors(length), "anchor long, around long, doc_id long, place long, copy boolean")
+    # Known copies need not meet their first, so they spread over all tasks.
+    meeting = F.when(F.col("copy"), F.xxhash64("doc_id", "place")).otherwise(F.col("anchor"))
+    met = stored(anchors.repartition(meeting).sortWithinPartitions("anchor", "around", "doc_id", "place").mapInArrow(
         _classify, "anchor long, doc_id long, place long, repeat boolean"), "anchors")
     first, reach = F.shiftright("place", 8), F.col("place").bitwiseAND(255) + length
     unclear = met.where("NOT repeat").select("anchor", "doc_id", first.alias("first"), reach.alias("reach"))
