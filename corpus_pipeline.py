@@ -6,7 +6,7 @@ documents with the same columns. Each result is written to shared storage before
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickbook.llm import decontamination, line_templates, ngram_join, packing, toxicity
 from tickbook.llm.queries import table, toxicity_model
@@ -15,9 +15,9 @@ from tickbook.llm.tables import stored
 TOXIC_FROM = 0.5
 
 
-def _with_text(docs: DataFrame, changed: DataFrame, text=F.col("text")) -> DataFrame:
+def _with_text(docs: DataFrame, changed: DataFrame, text: Column | None = None) -> DataFrame:
     """The columns of ``docs`` from ``changed``, with a new text and, if there is one, its new character count."""
-    fresh = changed.withColumn("text", text)
+    fresh = changed if text is None else changed.withColumn("text", text)
     return (fresh.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else fresh).select(docs.columns)
 
 
