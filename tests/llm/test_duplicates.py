@@ -137,6 +137,17 @@ def test_recurring_lines(spark):
     assert all(r["dropped_lines"] == 0 for r in drop_recurring_lines(docs, min_docs=13).collect())
 
 
+def test_passages_stay_in_one_document_and_copies_stay_whole(spark):
+    # Made-up texts: two long passages, each in unlike documents, and near copies of a document with one of them.
+    one, two = (" ".join(f"{name}{k}" for k in range(60)) for name in ("amber", "birch"))
+    own = [" ".join(f"own{d}x{k}" for k in range(40)) for d in range(4)]
+    texts = [f"{one}\n{own[0]}", f"{one}\n{own[0]} edited", f"{own[1]}\n{one}", f"{two}\n{own[2]}", f"{two}\n{own[3]}\n{one}",
+             f"{one} more\n{own[3][:50]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: own[1], 3: texts[3], 4: own[3], 5: texts[5]}
+
+
 def test_empty_tables(spark, no_docs):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (similar_documents(no_docs), find_repeats(no_docs), drop_recurring_lines(no_docs), find_passages(no_docs, items)):

@@ -5,6 +5,8 @@ which variable fields are left open. Words with a digit are always variable. Of
 each line has two templates: one leaves every other word open, the other one the rest, so two lines share a template
 whenever the fields in which they differ all lie on one side. A template is a hash, so templates are counted with
 plain aggregates and no branch of the tree has to fit in one task.
+
+Long lines are passages of text rather than notices: they count as soon as a second document repeats one.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tickbook.llm.ngram_join import similar_documents
 from tickbook.llm.tables import stored
 from tickbook.llm.text import EXACT, VISIBLE_BYTES, SpanHasher, mix, row_of, split_words, text_slices
 
 MIN_DOCS = 10
 LEADING = 2
 OPEN_FROM = 10  # shorter lines have too few words to leave half of them open
+PASSAGE_WORDS = 50  # longer lines are passages
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -27,38 +31,70 @@ def _digits(data, starts, ends):
     return seen[ends] > seen[starts]
 
 
-def line_templates(data: np.ndarray, offsets: np.ndarray):
-    """``(document, line number, template)`` of all lines with words; a line has one or two templates."""
+def _lines(data: np.ndarray, offsets: np.ndarray):
+    """Document and number of each line with words, the index of its first word, and hash and digit mark of each word."""
     breaks = np.flatnonzero(data == 10) + 1
     bounds = np.unique(np.concatenate([offsets, breaks]))
     filled = bounds if len(bounds) > 1 else np.array([0, 0])
     starts, ends, first = split_words(data, filled, VISIBLE_BYTES)
-    counts = np.diff(first)
-    lines = row_of(first)
-    if not len(lines):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    words = np.where(_digits(data, starts, ends), _FIELD, SpanHasher(data, EXACT)(starts, ends))
-    place = np.arange(len(words)) - first[lines]
-    placed = mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    busy = np.flatnonzero(counts)
-    size = counts[busy]
+    busy = np.flatnonzero(np.diff(first))
+    begin = filled[busy]
+    document = np.searchsorted(offsets, begin, "right") - 1
+    number = np.searchsorted(breaks, begin, "right") - np.searchsorted(breaks, offsets[document], "right")
+    return (document, number, np.append(first[busy], len(starts)), SpanHasher(data, EXACT)(starts, ends),
+            _digits(data, starts, ends))
+
+
+def _placed(words: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def line_templates(data: np.ndarray, offsets: np.ndarray):
+    """``(document, line number, template, passage)`` of all lines with words; a line has one or two templates.
+
+    ``passage`` is a hash of the whole line, digits included, in the first row of a long line and 0 elsewhere.
+    """
+    document, number, first, hashes, digits = _lines(data, offsets)
+    if not len(document):
+        return document, number, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    size, lines = np.diff(first), row_of(first)
+    place = np.arange(len(hashes)) - first[lines]
+    placed = _placed(np.where(digits, _FIELD, hashes), place)
     templates = []
     for side in (0, 1):
-        constant = (place < LEADING) | (place % 2 == side) | (counts[lines] < OPEN_FROM)
-        total = np.add.reduceat(np.where(constant, placed, np.uint64(0)), first[busy])
+        constant = (place < LEADING) | (place % 2 == side) | (size[lines] < OPEN_FROM)
+        total = np.add.reduceat(np.where(constant, placed, np.uint64(0)), first[:-1])
         templates.append(mix(total + size.astype(np.uint64) * np.uint64(4) + np.where(
             size < OPEN_FROM, 2, side).astype(np.uint64)))
-    begin = filled[busy]
-    document = np.searchsorted(offsets, begin, "right") - 1
-    number = np.searchsorted(breaks, begin, "right") - np.searchsorted(breaks, offsets[document], "right")
+    passage = np.where(size > PASSAGE_WORDS, mix(np.add.reduceat(_placed(hashes, place), first[:-1])), np.uint64(0))
     both = size >= OPEN_FROM
     return (np.concatenate([document, document[both]]), np.concatenate([number, number[both]]),
-            np.concatenate([templates[0], templates[1][both]]))
+            np.concatenate([templates[0], templates[1][both]]), np.concatenate([passage, np.zeros(both.sum(), np.uint64)]))
+
+
+def _repeated_passages(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``doc_id, lines``: long lines that an earlier document has word for word.
+
+    Near copies of the first document with a passage keep it. They stay whole, so that they can still be recognised
+    and removed as copies, instead of leaving their short and changed lines behind as documents of their own.
+    """
+    passages = lines.where("passage != 0").select("doc_id", "line", "passage")
+    repeated = passages.groupBy("passage").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where(
+        F.col("a") < F.col("b")).select("passage")
+    found = stored(passages.join(repeated, "passage"), "repeated-passages")
+    groups = similar_documents(docs.select("doc_id", "text").join(found.select("doc_id").distinct(), "doc_id", "left_semi"))
+    found = found.join(groups.groupBy("doc_id").agg(F.min("component_id").alias("component")), "doc_id")
+    keeper = found.groupBy("passage").agg(F.min_by("component", "doc_id").alias("keeper"))
+    return found.join(keeper, "passage").where(F.col("component") != F.col("keeper")).groupBy("doc_id").agg(
+        F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` with every line removed whose template occurs in at least ``min_docs`` documents.
 
+    A line of more than ``PASSAGE_WORDS`` words goes from the second document on that has it word for word, unless that
+    document is a near copy of the first one.
+
     The document with the smallest id keeps its lines of a template, so no content disappears altogether, and every
     document stays, if need be with an empty text. Lines are parted by line feeds; blank lines have no template and
     stay. Null texts stay null. Rows with the same id count as one document. Other columns pass unchanged; ``docs``
@@ -68,12 +104,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
         for batch in batches:
             ids = batch.column("doc_id")
             for begin, end, data, offsets in text_slices(batch.column("text")):
-                document, number, template = line_templates(data, offsets)
+                document, number, template, passage = line_templates(data, offsets)
                 yield pa.record_batch([ids[begin:end].take(pa.array(document)), pa.array(number.astype(np.int32)),
-                                       pa.array(template.view(np.int64))], ["doc_id", "line", "template"])
+                                       pa.array(template.view(np.int64)), pa.array(passage.view(np.int64))],
+                                      ["doc_id", "line", "template", "passage"])
 
     lines = stored(docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
-        find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, template long"), "line-templates")
+        find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, template long, passage long"),
+        "line-templates")
     recurring = lines.groupBy("template").agg(
         F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where(
         (F.col("n") >= min_docs) & (F.col("keeper") < F.col("last"))).select("template")
@@ -82,7 +120,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     spread = stored(spread, "recurring-lines")
     wide = spread.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where(
         F.col("n") >= min_docs)
-    dropped = spread.join(wide, "template").where(F.col("doc_id") > F.col("keeper")).groupBy("doc_id").agg(
+    dropped = spread.join(wide, "template").where(F.col("doc_id") > F.col("keeper")).select(
+        "doc_id", "lines").unionByName(_repeated_passages(docs, lines)).groupBy("doc_id").agg(
         F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_dropped"))
     every = F.split("text", "\n")
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "_dropped"),
