@@ -137,6 +137,17 @@ def test_recurring_lines(spark):
     assert all(r["dropped_lines"] == 0 for r in drop_recurring_lines(docs, min_docs=13).collect())
 
 
+def test_recurring_lines_with_names_side_by_side_and_in_short_lines(spark):
+    # Made-up names; some are frequent on their own, and no two neighbouring lines share both parts.
+    first, last = ["Anna", "Peter", "Maria"], ["Smith", "Jones", "Brown", "Young"]
+    names = [f"{first[k % 3]} {last[k % 4]}" for k in range(24)] + [f"Rare{c} Name{c}" for c in "abcdef"]
+    texts = [f"Posted by {n} to the notice board of the town library\nWritten by {n}\nText {'abcdefghij'[k % 10] * (k + 1)} stays here"
+             for k, n in enumerate(names)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert got == {k: t if k == 0 else t.split("\n")[2] for k, t in enumerate(texts)}
+
+
 def test_passages_stay_in_one_document_and_copies_stay_whole(spark):
     # Made-up texts: two long passages, each in unlike documents, and near copies of a document with one of them.
     one, two = (" ".join(f"{name}{k}" for k in range(60)) for name in ("amber", "birch"))

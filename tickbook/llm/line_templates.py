@@ -6,6 +6,10 @@ each line has two templates: one leaves every other word open, the other one the
 whenever the fields in which they differ all lie on one side. A template is a hash, so templates are counted with
 plain aggregates and no branch of the tree has to fit in one task.
 
+Fields may also stand side by side or in short lines. In branches with enough lines, each word is therefore counted at
+its position, and a line gets further templates that leave its rarest words open, up to half of them. A short line says
+something else if an ordinary word changes, so only its capitalised words can be open, and the others belong to its branch.
+
 Long lines are passages of text rather than notices: they count as soon as a second document repeats one.
 """
 
@@ -23,6 +27,8 @@ MIN_DOCS = 10
 LEADING = 2
 OPEN_FROM = 10  # shorter lines have too few words to leave half of them open
 PASSAGE_WORDS = 50  # longer lines are passages
+BRANCH_BITS = 1 << 24  # branches that share a bit cost time, but change no result
+_UPPER = np.array([chr(k).isupper() for k in range(1 << 11)])  # all characters of one or two bytes
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -31,8 +37,16 @@ def _digits(data, starts, ends):
     return seen[ends] > seen[starts]
 
 
+def _capitalised(data, starts):
+    head, tail = data[starts].astype(np.int64), data[np.minimum(starts + 1, len(data) - 1)].astype(np.int64)
+    return _UPPER[np.where(head < 128, head, np.where(head < 224, (head & 31) << 6 | tail & 63, 0))]
+
+
 def _lines(data: np.ndarray, offsets: np.ndarray):
-    """Document and number of each line with words, the index of its first word, and hash and digit mark of each word."""
+    """Document and number of each line with words, the index of its first word, and each word's hash and kind.
+
+    Kinds: 0 other words, 1 capitalised, 2 with a digit.
+    """
     breaks = np.flatnonzero(data == 10) + 1
     bounds = np.unique(np.concatenate([offsets, breaks]))
     filled = bounds if len(bounds) > 1 else np.array([0, 0])
@@ -42,7 +56,7 @@ def _lines(data: np.ndarray, offsets: np.ndarray):
     document = np.searchsorted(offsets, begin, "right") - 1
     number = np.searchsorted(breaks, begin, "right") - np.searchsorted(breaks, offsets[document], "right")
     return (document, number, np.append(first[busy], len(starts)), SpanHasher(data, EXACT)(starts, ends),
-            _digits(data, starts, ends))
+            np.where(_digits(data, starts, ends), 2, _capitalised(data, starts)))
 
 
 def _placed(words: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -50,16 +64,17 @@ def _placed(words: np.ndarray, place: np.ndarray) -> np.ndarray:
 
 
 def line_templates(data: np.ndarray, offsets: np.ndarray):
-    """``(document, line number, template, passage)`` of all lines with words; a line has one or two templates.
+    """``(document, line number, template, passage, branch)`` of all lines with words.
 
+    A line has one or two templates, and its branch in its first row only (-1 elsewhere).
     ``passage`` is a hash of the whole line, digits included, in the first row of a long line and 0 elsewhere.
     """
-    document, number, first, hashes, digits = _lines(data, offsets)
+    document, number, first, hashes, kinds = _lines(data, offsets)
     if not len(document):
-        return document, number, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return document, number, *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.int64)
     size, lines = np.diff(first), row_of(first)
     place = np.arange(len(hashes)) - first[lines]
-    placed = _placed(np.where(digits, _FIELD, hashes), place)
+    placed = _placed(np.where(kinds == 2, _FIELD, hashes), place)
     templates = []
     for side in (0, 1):
         constant = (place < LEADING) | (place % 2 == side) | (size[lines] < OPEN_FROM)
@@ -68,8 +83,66 @@ def line_templates(data: np.ndarray, offsets: np.ndarray):
             size < OPEN_FROM, 2, side).astype(np.uint64)))
     passage = np.where(size > PASSAGE_WORDS, mix(np.add.reduceat(_placed(hashes, place), first[:-1])), np.uint64(0))
     both = size >= OPEN_FROM
+    rest = np.zeros(both.sum(), np.uint64)
     return (np.concatenate([document, document[both]]), np.concatenate([number, number[both]]),
-            np.concatenate([templates[0], templates[1][both]]), np.concatenate([passage, np.zeros(both.sum(), np.uint64)]))
+            np.concatenate([templates[0], templates[1][both]]), np.concatenate([passage, rest]),
+            np.concatenate([_branches(placed, kinds, place, first), rest.astype(np.int64) - 1]))
+
+
+def _branches(placed: np.ndarray, kinds: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Number of each line's branch, by its word count and leading words, or all ordinary words of a short line."""
+    size = np.diff(first)
+    fixed = (place < LEADING) | (kinds == 0) & np.repeat(size < OPEN_FROM, size)
+    total = np.add.reduceat(np.where(fixed, placed, np.uint64(0)), first[:-1])
+    return mix(total + size.astype(np.uint64)).view(np.int64) & (1 << 62) - 1
+
+
+def _open_templates(docs: DataFrame, lines: DataFrame, min_docs: int) -> DataFrame:
+    """``doc_id, line, template`` with the rarest words of each line left open, for lines in branches of enough lines.
+
+    The words that a template keeps are at least as frequent in their branch as the template itself. So each line is
+    cut at every frequency that its own words have: one of these cuts parts the fields from the rest. Words with a digit
+    are open from the start, and at most half of the others are opened.
+    """
+    busy = lines.where("branch >= 0").groupBy("branch").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where(
+        (F.col("n") >= min_docs) & (F.col("a") < F.col("b"))).select((F.col("branch") % BRANCH_BITS + 1).alias("branch"))
+    marks = np.zeros(BRANCH_BITS // 8, np.uint8)
+    for number, bits in busy.groupBy(F.bitmap_bucket_number("branch")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("branch"))).collect():
+        marks[(number - 1) * len(bits):number * len(bits)] = np.frombuffer(bits, np.uint8)
+
+    def find(batches):
+        for batch in batches:
+            ids = batch.column("doc_id")
+            for begin, end, data, offsets in text_slices(batch.column("text")):
+                document, number, first, hashes, kinds = _lines(data, offsets)
+                if not len(document):
+                    continue
+                place = np.arange(len(hashes)) - first[row_of(first)]
+                placed = _placed(np.where(kinds == 2, _FIELD, hashes), place)
+                branch = _branches(placed, kinds, place, first)
+                bit = branch % BRANCH_BITS
+                chosen = (marks[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                keep = np.repeat(chosen, np.diff(first)) & (kinds < 2)
+                slots = mix(placed + np.repeat(branch.astype(np.uint64), np.diff(first)))[keep]
+                bounds = np.concatenate([[0], np.cumsum(keep)])[first]
+                bounds = np.append(bounds[:-1][chosen], bounds[-1]).astype(np.int32)
+                yield pa.record_batch([
+                    ids[begin:end].take(pa.array(document[chosen])), pa.array(number[chosen].astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(slots.view(np.int64)))], ["doc_id", "line", "slots"])
+
+    words = stored(docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
+        find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, slots array<long>"), "branch-words")
+    single = words.select("doc_id", "line", F.size("slots").alias("size"), F.explode("slots").alias("slot"))
+    frequent = single.groupBy("slot").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
+    # Rows with the same id may hold different lines of one number; their words then count together.
+    counted = single.join(frequent, "slot").groupBy("doc_id", "line", "size").agg(
+        F.collect_set(F.struct("slot", "n")).alias("words")).where(2 * F.size("words") >= F.col("size"))
+    cuts = counted.select("doc_id", "line", "size", "words", F.explode(F.array_distinct("words.n")).alias("cut"))
+    kept = F.array_sort(F.transform(F.filter("words", lambda w: w["n"] >= F.col("cut")), lambda w: w["slot"]))
+    return cuts.select("doc_id", "line", "size", kept.alias("kept")).where(2 * F.size("kept") >= F.col("size")).select(
+        "doc_id", "line", F.xxhash64("kept").alias("template"))
 
 
 def _repeated_passages(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -104,19 +177,21 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
         for batch in batches:
             ids = batch.column("doc_id")
             for begin, end, data, offsets in text_slices(batch.column("text")):
-                document, number, template, passage = line_templates(data, offsets)
+                document, number, template, passage, branch = line_templates(data, offsets)
                 yield pa.record_batch([ids[begin:end].take(pa.array(document)), pa.array(number.astype(np.int32)),
-                                       pa.array(template.view(np.int64)), pa.array(passage.view(np.int64))],
-                                      ["doc_id", "line", "template", "passage"])
+                                       pa.array(template.view(np.int64)), pa.array(passage.view(np.int64)),
+                                       pa.array(branch)], ["doc_id", "line", "template", "passage", "branch"])
 
     lines = stored(docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(
-        find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, template long, passage long"),
+        find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, template long, passage long, branch long"),
         "line-templates")
-    recurring = lines.groupBy("template").agg(
+    templates = lines.select("doc_id", "line", "template").unionByName(
+        stored(_open_templates(docs, lines, min_docs), "open-templates"))
+    recurring = templates.groupBy("template").agg(
         F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where(
         (F.col("n") >= min_docs) & (F.col("keeper") < F.col("last"))).select("template")
     # A template may recur within one document, so documents are counted exactly, but only for frequent templates.
-    spread = lines.join(recurring, "template").groupBy("template", "doc_id").agg(F.collect_set("line").alias("lines"))
+    spread = templates.join(recurring, "template").groupBy("template", "doc_id").agg(F.collect_set("line").alias("lines"))
     spread = stored(spread, "recurring-lines")
     wide = spread.groupBy("template").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where(
         F.col("n") >= min_docs)
