@@ -68,6 +68,16 @@ def test_packing_keeps_every_word_once_and_parts_copies(docs, no_docs, texts):
     assert pack_sequences(no_docs).count() == 0
 
 
+def test_packing_parts_near_copies(spark):
+    # Made-up texts: pairs that differ in one word, and pairs that differ in digits only.
+    texts = [" ".join([f"w{chr(97 + k // 2)}{chr(97 + j)}" for j in range(26)] + [["red", "blue"][k % 2]]) for k in range(8)]
+    texts += [" ".join(f"v{chr(97 + k // 2)}{chr(97 + j)}{k}" for j in range(26)) for k in range(8)]
+    docs = spark.createDataFrame([(k, t, f"s{k}") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    sequences = [s["doc_ids"] for s in pack_sequences(docs.repartition(1), capacity=500).collect()]
+    assert sorted(d for s in sequences for d in s) == list(range(16))
+    assert all(len({d // 2 for d in s}) == len(s) for s in sequences)
+
+
 def test_shards(spark, no_docs):
     # One text takes a third of all rows, so it alone exceeds a shard.
     rows = [(k, "copy " * 20 if k % 3 == 0 else None if k == 1 else f"text {k} " * (k % 40)) for k in range(3000)]

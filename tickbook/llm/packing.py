@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tickbook.llm.ngram_join import similar_documents
+from tickbook.llm.tables import stored
 from tickbook.llm.text import VISIBLE_BYTES, split_words, text_slices
 
 CAPACITY = 2048
@@ -79,12 +81,18 @@ def _pieces(texts, capacity: int):
 def _pack_block(block: pa.Table, capacity: int, per_source: int) -> pa.RecordBatch:
     ids, pieces = block["doc_id"].to_pylist(), list(_pieces(block["text"], capacity))
     sources = block["source"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_pylist()
-    clusters, seen = np.unique(block["cluster"].to_numpy(), return_inverse=True, return_counts=True)[1:]
-    shared = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[clusters].tolist()
+    clusters, bits = [0] * len(ids), 0
+    for kind in ("letters", "component"):
+        filled = np.flatnonzero(block[kind].is_valid().to_numpy())
+        groups, seen = np.unique(block[kind].drop_null().to_numpy(), return_inverse=True, return_counts=True)[1:]
+        shared = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[groups]
+        for row, bit in zip(filled[shared >= 0].tolist(), shared[shared >= 0].tolist()):
+            clusters[row] |= 1 << (bits + bit)
+        bits += int((seen > 1).sum())
     sequences = OpenSequences(capacity, per_source)
     for k in sorted(range(len(pieces)), key=lambda k: (-pieces[k][2], ids[pieces[k][0]] or 0, pieces[k][1])):
         row, _, length, _ = pieces[k]
-        sequences.add(k, length, 1 << sources[row], 1 << shared[row] if shared[row] >= 0 else 0)
+        sequences.add(k, length, 1 << sources[row], clusters[row])
     rows = [[pieces[k] for k in content] for content in sequences.contents]
     return pa.record_batch([
         pa.array([f"{ids[row[0][0]]}:{row[0][1]}" for row in rows], pa.string()),
@@ -100,14 +108,18 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
     """Best-fit packing of ``doc_id, text, source`` rows into sequences of at most ``capacity`` words.
 
     Longer texts are cut between words into pieces; every word of every text is in exactly one sequence. One sequence
-    never holds two pieces of one duplicate cluster (texts equal but for case, digits and punctuation) and at most
-    ``per_source`` pieces of one source, so a long text's pieces lie in different sequences. Null and wordless texts
+    never holds two documents of one duplicate cluster (near copies as in :func:`similar_documents`, or texts equal but
+    for case, digits and punctuation) and at most ``per_source`` pieces of one source, so a long text's pieces lie in different sequences. Null and wordless texts
     have no piece; null sources count as one source. Rows are dealt out by id, which spreads a large source or group
     of copies evenly, and are packed in blocks of bounded size. A sequence is named after its first piece
     (``doc_id:first word``). Other columns are ignored.
     """
     letters = F.regexp_replace(F.lower("text"), r"[\s\p{Punct}\d]+", "")
-    rows = docs.select("doc_id", "source", "text", F.xxhash64(F.coalesce(letters, F.lit(""))).alias("cluster"))
+    rows = docs.select("doc_id", "source", "text", F.xxhash64(F.coalesce(letters, F.lit(""))).alias("letters"))
+    groups = similar_documents(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("component_id").alias("component"))
+    copies = stored(groups.join(groups.groupBy("component").count().where("count > 1"), "component").select(
+        "doc_id", "component"), "copies")
 
     def pack(batches):
         waiting, size = [], 0
@@ -120,4 +132,5 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
         if waiting:
             yield _pack_block(pa.Table.from_batches(waiting), capacity, per_source)
 
-    return rows.repartition(F.xxhash64("doc_id")).mapInArrow(pack, SEQUENCES)
+    # The join keeps the rows where they are, so the texts move only once.
+    return rows.repartition("doc_id").join(copies.hint("shuffle_hash"), "doc_id", "left").mapInArrow(pack, SEQUENCES)
