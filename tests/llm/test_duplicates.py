@@ -123,6 +123,13 @@ def test_benchmark_passages(spark, docs, texts):
             assert word.findall(fold(rows[k]["clean"])) == [w for at, w in enumerate(words) if at not in hit]
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "before amber birch after")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "amber birch"), (7, "after")], "item_id long, text string")
+    match = find_passages(docs, items).first()["matches"]
+    assert [tuple(s) for s in match["spans"]] == [(1, 4)] and match["items"] == ["7"]
+
+
 def test_recurring_lines(spark):
     notice = "Read on {} of {} under the terms that hold for all readers of this site"
     # Made-up texts: one notice with changing numbers and names in each, and a line of its own.

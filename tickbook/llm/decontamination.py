@@ -145,11 +145,11 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
     """Test items in blocks of bounded size, at least one block; items without text are left out."""
     block, size, full = [], 0, 0
-    for row in benchmark.select("item_id", "text").dropna().toLocalIterator():
-        block.append((str(row["item_id"]), row["text"]))
+    for row in benchmark.select("item_id", "text").dropna(subset=["text"]).toLocalIterator():
+        block.append((None if row["item_id"] is None else str(row["item_id"]), row["text"]))
         size += len(row["text"].encode())
         if size >= PHRASE_BYTES:
             yield block
@@ -166,7 +166,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
     Words are runs of letters and digits, compared without ASCII case. A span is covered by occurrences of ``window``
     consecutive words of an item, or of a shorter item as a whole; spans are merged and their end is exclusive. Null
-    and empty texts have no words and no match; items without words match nothing. ``docs`` must not have a column
+    and empty texts have no words and no match; items without words match nothing. Passages of items without an id
+    count in the spans, but have no entry in the list of items. ``docs`` must not have a column
     ``matches``; any other column is kept. The benchmark passes in blocks of bounded size, each searched in all texts.
     """
     plain, place = docs.schema, docs.columns.index("text")
@@ -186,7 +187,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
                     for row, first, last in spans.tolist():
                         shard[row]["spans"].append((first, last))
                     for row, item in items.tolist():
-                        shard[row]["items"].append(phrases.names[item])
+                        if phrases.names[item] is not None:
+                            shard[row]["items"].append(phrases.names[item])
                     out.extend(shard)
                 for old, new in zip(before, out):
                     if old:
