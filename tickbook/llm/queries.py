@@ -6,14 +6,19 @@ A corpus folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``lab
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tickbook.llm import chat, decontamination, line_templates, ngram_join, packing, quality, repeats, sharding, topk
+from tickbook.llm import chat, decontamination, lexical_search, line_templates, ngram_join, packing, quality, repeats
+from tickbook.llm import sentence_pieces, sharding, token_alignment, topk
 from tickbook.llm import toxicity as tox
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 VECTOR_SCALE = 64
+PIECES = "piece_bpe_32k.model"
+BYTE_PAIRS = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +115,29 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train_quality(docs, labels.where(~held_out()), grade)
     return docs.select("doc_id", held_out().alias("held_out"), quality.quality(F.col("text"), model).alias("q")).select(
         "doc_id", "held_out", "q.*", (F.col("q.top_probability") >= 0.5).alias("selected"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), NEIGHBOURS)
+
+
+def tokenizer_file(name: str, tokenizers: str | None = None) -> bytes:
+    """A vocabulary file's content, from the given folder or the one that ``TOKENIZER_DIR`` names."""
+    return sentence_pieces.read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name))
+
+
+def piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's sentence piece ids, end id included, and of the text that they decode to."""
+    coded = sentence_pieces.round_trip(F.col("text"), tokenizer_file(PIECES, tokenizers))
+    return table(spark, folder, "documents").select("doc_id", coded.alias("coded")).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How byte-level tokens and sentence pieces line up in every document, and how usual their links are."""
+    return token_alignment.align_tokens(
+        table(spark, folder, "documents"), tokenizer_file(BYTE_PAIRS, tokenizers), tokenizer_file(PIECES, tokenizers),
+        token_alignment.sha256_hex).withColumnRenamed("groups", "groups_sha256")
