@@ -6,12 +6,15 @@ can be tokenized word by word, and most words of a batch are repeats.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 MARK = "▁"  # stands for a space inside sentence pieces; one in a text looks like a space to them
 BATCH_BYTES = 8 << 20
+_SPACE = rf"[\s\v\x1c-\x1f\x{{85}}\p{{Z}}{MARK}]"
 
 
 def spaced_words(column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -27,8 +30,8 @@ def spaced_words(column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     words, index = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
     if not len(index):
         return words, index, first
-    begins_open = np.array([not w or w[0].isspace() or w[0] == MARK for w in words])
-    ends_open = np.array([not w or w[-1].isspace() or w[-1] == MARK for w in words])
+    begins_open, ends_open = (pc.match_substring_regex(coded.dictionary, pattern).to_numpy(zero_copy_only=False)
+                              for pattern in (f"^(?:$|{_SPACE})", f"(?:^|{_SPACE})$"))
     joined = np.zeros(len(index), bool)
     joined[1:] = begins_open[index[1:]] | ends_open[index[:-1]]
     joined[first[:-1]] = False
@@ -53,4 +56,4 @@ def gather(values: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.
 def grouped(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Lists of numbers as one array, and where each list begins in it."""
     first = np.append(0, np.cumsum([len(x) for x in lists], dtype=np.int64))
-    return np.fromiter((n for x in lists for n in x), np.int64, int(first[-1])), first
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(first[-1])), first

@@ -14,21 +14,25 @@ import hashlib
 import json
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from tickbook.llm.sentence_pieces import processor
-from tickbook.llm.spaced_words import BATCH_BYTES, MARK, gather, grouped, spaced_words
+from tickbook.llm.spaced_words import MARK, gather, grouped, spaced_words
 from tickbook.llm.tables import stored
 from tickbook.llm.text import text_slices
 
 # How byte-level vocabularies split a text before merging, and the letters that they write for unprintable bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+LINE_WORDS = 256  # distinct words that are tokenized as one string
+BLOCK_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=4)
@@ -51,8 +55,10 @@ def byte_tokenizer(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
 
 @lru_cache(maxsize=4)
 def piece_bytes(model: bytes) -> list[bytes]:
-    """What each sentence piece stands for in a text."""
-    library = processor(model)[0]
+    """What each piece stands for in a text, for models that segment words apart and spell unknown letters in bytes."""
+    library, apart = processor(model)
+    if not apart or not library.is_byte(library.piece_to_id("<0x00>")):
+        raise ValueError("the sentence piece model must keep texts as they are and have a piece for every byte")
     names = library.id_to_piece(list(range(library.get_piece_size())))
     return [bytes([int(name[3:5], 16)]) if library.is_byte(k) else name.replace(MARK, " ").encode()
             for k, name in enumerate(names)]
@@ -67,38 +73,42 @@ def coalesce_intervals(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return groups
 
 
+def _joined(names: pa.Array, first: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), names), separator)
+
+
 class WordLinks:
-    """Tokens, groups and links of a list of distinct words, each with the space in front of it."""
+    """Tokens, groups and links of a list of distinct words, each with the space in front of it.
+
+    Words with a literal marker, which pieces spell as a space, and the empty word have none.
+    """
 
     def __init__(self, words: list[str], vocabulary: bytes, model: bytes):
         encoding, sizes = byte_tokenizer(vocabulary)
-        library, spelled = processor(model)[0], piece_bytes(model)
-        pieces = library.encode(words, num_threads=1)
-        #: Words that the pieces don't spell exactly, such as those with a literal marker.
-        self.inexact = np.array([bool(word) and b"".join([spelled[k] for k in ids]) != b" " + word.encode()
-                                 for word, ids in zip(words, pieces)], bool)
-        used = [bool(word) and not bad for word, bad in zip(words, self.inexact.tolist())]
-        a, first_a = grouped([encoding.encode_ordinary(" " + word) if use else [] for word, use in zip(words, used)])
-        b, first_b = grouped([ids if use else [] for ids, use in zip(pieces, used)])
-        ends_a = np.cumsum(sizes[a])
-        ends_b = np.cumsum(np.array([len(piece) for piece in spelled])[b])
+        self.inexact = np.array([MARK in word for word in words], bool)
+        used = [word for word in words if word and MARK not in word]
+        alone = [k for k, word in enumerate(used) if word[0].isspace() or word[-1].isspace()]
+        cuts = sorted({*range(0, len(used), LINE_WORDS), *alone, *(k + 1 for k in alone), len(used)})
+        lines = [" ".join(used[i:j]) for i, j in pairwise(cuts)]
+        a, _ = grouped([encoding.encode_ordinary(" " + line) for line in lines])
+        b, _ = grouped(processor(model)[0].encode(lines, num_threads=1))
+        ends_a, ends_b = np.cumsum(sizes[a]), np.cumsum(np.array([len(piece) for piece in piece_bytes(model)])[b])
+        widths = np.where(self.inexact, 0, pc.binary_length(pa.array(words, pa.string())).to_numpy() + 1)
+        widths[[not word for word in words]] = 0
+        bounds = np.append(0, np.cumsum(widths))
+        first_a, first_b = np.searchsorted(ends_a, bounds, "right"), np.searchsorted(ends_b, bounds, "right")
         groups = coalesce_intervals(np.concatenate([np.append(0, ends_a)[:-1], np.append(0, ends_b)[:-1]]),
                                     np.concatenate([ends_a, ends_b]))
         in_a, in_b = groups[:len(a)], groups[len(a):]
         count = int(groups.max(initial=-1)) + 1
-        many_a, many_b = np.bincount(in_a, minlength=count), np.bincount(in_b, minlength=count)
-        begin_b = np.append(0, np.cumsum(many_b))
+        begin_a, begin_b = (np.searchsorted(side, np.arange(count + 1)) for side in (in_a, in_b))
         partners, first = gather(b, begin_b, in_a)
-        self.links = np.repeat(a, np.diff(first)) * len(spelled) + partners
+        self.links = np.repeat(a, np.diff(first)) * len(piece_bytes(model)) + partners
         self.first_link = first[first_a]
-        self.n_a, self.n_b, self.n_links = np.diff(first_a), np.diff(first_b), np.diff(self.first_link)
-        first_group = np.searchsorted(in_a, np.arange(count + 1))  # groups never lack a token of either side
         own = np.append(in_a, count)[first_a]
-        self.n_groups = np.diff(own)
-        names_a, names_b = [str(k) for k in a.tolist()], [str(k) for k in b.tolist()]
-        each = [f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in zip(
-            first_group[:-1].tolist(), first_group[1:].tolist(), begin_b[:-1].tolist(), begin_b[1:].tolist())]
-        self.groups = [";".join(each[i:j]) for i, j in zip(own[:-1].tolist(), own[1:].tolist())]
+        self.n_a, self.n_b, self.n_groups, self.n_links = (np.diff(x) for x in (first_a, first_b, own, self.first_link))
+        sides = [_joined(pa.array(ids).cast(pa.string()), begins, ",") for ids, begins in ((a, begin_a), (b, begin_b))]
+        self.groups = _joined(pc.binary_join_element_wise(*sides, "|"), own, ";")
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -121,17 +131,16 @@ def _align(texts: pa.Array, vocabulary: bytes, model: bytes, describe: Callable[
     rows = np.repeat(np.arange(len(texts)), np.diff(first))
     index = index[~bad[rows]]
     first = np.append(0, np.cumsum(np.where(bad, 0, np.diff(first))))
-    links, begins = gather(known.links, known.first_link, index)
-    pairs, code = np.unique(links, return_inverse=True)
-    own = np.repeat(np.arange(len(texts)), np.diff(begins[first]))
-    found, times = np.unique(own * max(len(pairs), 1) + code, return_counts=True)
-    cuts = np.searchsorted(found, np.arange(len(texts) + 1) * max(len(pairs), 1))
-    numbers, bounds = index.tolist(), first.tolist()
-    groups = [";".join([known.groups[k] for k in numbers[i:j] if known.groups[k]]) for i, j in zip(bounds, bounds[1:])]
+    pairs, code = np.unique(known.links, return_inverse=True)
+    links, begins = gather(code, known.first_link, index)
+    links += np.repeat(np.arange(len(texts)) * len(pairs), np.diff(begins[first]))
+    found, times = np.unique(links, return_counts=True)
+    cuts = np.searchsorted(found, np.arange(len(texts) + 1) * len(pairs))
+    groups = _joined(known.groups.take(pa.array(index)), first, ";")
     lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
     return [*(pa.array(_sums(counts[index], first)) for counts in (known.n_a, known.n_b, known.n_groups, known.n_links)),
-            pa.array([describe(text) if text else "" for text in groups], pa.string()),
-            lists(pairs[found % max(len(pairs), 1)] if len(pairs) else found, pa.int64()), lists(times, pa.int32())]
+            pa.array([describe(text) if text else "" for text in groups.to_pylist()], pa.string()),
+            lists(pairs[found % len(pairs)] if len(pairs) else found, pa.int64()), lists(times, pa.int32())]
 
 
 def sha256_hex(text: str) -> str:
@@ -154,7 +163,7 @@ def align_tokens(docs: DataFrame, vocabulary: bytes, model: bytes,
     def align(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for begin, end, _, _ in text_slices(batch.column("text"), BATCH_BYTES):
+            for begin, end, _, _ in text_slices(batch.column("text"), BLOCK_BYTES):
                 columns = _align(batch.column("text")[begin:end], vocabulary, model, describe)
                 ids = batch.column("doc_id")[begin:end].cast(pa.int64())
                 yield pa.record_batch([ids, pa.array(np.full(end - begin, number)), *columns], schema=pa.schema(FIELDS))
