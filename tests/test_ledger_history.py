@@ -1,6 +1,7 @@
 """Account books, realised gains and month-end values against direct evaluation."""
 
-from collections import defaultdict, deque
+from collections import defaultdict, deque, namedtuple
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same, duck
 from tickbook.operators import ledger as lg
 from tickbook.plans import ledger, orders
-from tickbook.sources.schemas import TRADES
+from tickbook.sources.schemas import SCHEMAS, TRADES
 
 
 def _quotient(taken, total, shares):
@@ -108,3 +109,65 @@ def test_month_end_values_over_the_rebuilt_ledger(spark, tmp_path):
     settled = {r.user_id: (r.cash, r.open_positions) for r in orders.settled_balances(spark, root).collect()}
     cash = {r.user_id: r.cash for r in ledger.cash_balances(spark, root, ledger=f"{tmp_path}/trades").collect()}
     assert cash == {user: balance for user, (balance, _) in settled.items()}
+
+
+SETTLED_HISTORY_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY order_id IS NOT NULL, part_time, id) AS seq
+           FROM (SELECT r.*, CASE WHEN r.order_id IS NULL THEN r.trade_date || ' ' || r.trade_time
+                                  ELSE strftime(o.ts, '%Y-%m-%d %H:%M:%S.%f') END AS part_time,
+                        COALESCE(r.order_id, r.trade_id) AS id
+                 FROM rebuilt r LEFT JOIN (SELECT DISTINCT order_id, ts FROM order_requests) o USING (order_id)))
+SELECT l.user_id, seq, CASE WHEN order_id IS NULL THEN trade_id END AS trade_id, order_id, trade_date, trade_time, symbol,
+       CASE WHEN total < 0 AND shares < 0 THEN 'Sold' ELSE 'Bought' END AS action,
+       CAST(CASE WHEN total < 0 AND shares < 0 THEN -shares ELSE shares END AS BIGINT) AS shares,
+       CASE WHEN total < 0 AND shares < 0 THEN -total ELSE total END AS total,
+       CAST(total AS DOUBLE) / shares AS unit_price,
+       CAST(a.opening_cash - SUM(total) OVER (PARTITION BY l.user_id ORDER BY seq) AS DECIMAL(38,4)) AS cash_after,
+       CAST(SUM(shares) OVER (PARTITION BY l.user_id, symbol ORDER BY seq) AS DECIMAL(38,0)) AS shares_after
+FROM l LEFT JOIN accounts a ON a.user_id = l.user_id"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_settled_history(spark, tmp_path, folder):
+    root = data_dir(folder)
+    orders.ledger_rebuild(spark, root, str(tmp_path))
+    con = duck(root)
+    con.execute(f"CREATE VIEW rebuilt AS SELECT * FROM read_parquet('{tmp_path}/trades/*.parquet')")
+    got = ledger.settled_history(spark, root).persist()
+    assert_same(got.drop("gain"), con, SETTLED_HISTORY_SQL, ["user_id", "seq"])
+    rows = got.collect()
+    signed = lambda r, value: -value if r.action == "Sold" else value
+    in_order = [(r.seq, r.user_id, r.symbol, signed(r, r.shares), signed(r, r.total), "", "") for r in rows]
+    entry = namedtuple("Entry", "trade_id user_id symbol shares total trade_date trade_time")
+    gains = {}
+    for user in {r.user_id for r in rows}:
+        own = [entry(*row) for row in in_order if row[1] == user]
+        gains |= {(user, seq): values[-1] for seq, values in _gains(own).items()}
+    assert {(r.user_id, r.seq): r.gain for r in rows if r.gain is not None} == gains and gains
+    users = sorted({r.user_id for r in rows if r.order_id})[:3]
+    some = ledger.settled_history(spark, root, user_ids=users).collect()
+    assert sorted(some, key=str) == sorted((r for r in rows if r.user_id in users), key=str)
+
+
+def test_jobs_read_a_rebuilt_ledger_with_large_totals(spark, tmp_path):
+    """A covered sale beyond 10^14 in money settles, is appended exactly and reads back in every ledger job."""
+    # Made-up tables: one account that holds 9 * 10^14 shares and sells them at 2.50.
+    shares, when = 900_000_000_000_000, datetime(2026, 1, 1)
+    tables = {
+        "accounts": [(1, "ann", Decimal(10000), when)],
+        "trades": [(1, 1, "AB", shares, Decimal(0), "2025-01-01", "00:00:00")],
+        "quotes": [(1, "AB", when, "AB", Decimal("2.5"))],
+        "order_requests": [(1, 1, when, "SELL", "AB", str(shares), when)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    outcome, appended = orders.settle_order_log_job(spark, str(tmp_path), f"{tmp_path}/out")
+    total = Decimal("-2250000000000000.0000")
+    assert [(r.status, r.total) for r in spark.read.parquet(outcome).collect()] == [("accepted", total)]
+    assert [r.total for r in spark.read.parquet(appended).collect()] == [total]
+    orders.ledger_rebuild(spark, str(tmp_path), f"{tmp_path}/rebuilt")
+    options = {"ledger": f"{tmp_path}/rebuilt/trades"}
+    assert {r.total for r in ledger.trade_history(spark, str(tmp_path), **options).collect()} == {Decimal(0), -total}
+    assert ledger.account_ledger(spark, str(tmp_path), **options).agg({"cash_after": "max"}).first()[0] == 10000 - total
+    assert [r.gain for r in ledger.realized_gains(spark, str(tmp_path), **options).collect()] == [-total]
+    assert ledger.ledger_anomalies(spark, str(tmp_path), **options).first().free_trades == 1
+    assert ledger.settled_history(spark, str(tmp_path)).agg({"gain": "max"}).first()[0] == -total

@@ -75,6 +75,18 @@ def test_settlement_matches_brute_force(spark, folder):
         assert (got[k][2] is None and v[2] is None) or Decimal(got[k][2]) == Decimal(v[2]), (k, got[k], v)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_busy_accounts_settle_by_symbol_with_the_same_result(spark, folder, tmp_path):
+    root = data_dir(folder)
+    plain, _ = orders.settle_order_log_job(spark, root, f"{tmp_path}/plain", append_ledger=False)
+    spread, _ = orders.settle_order_log_job(spark, root, f"{tmp_path}/spread", append_ledger=False, busy_orders=2)
+    plain, spread = spark.read.parquet(plain), spark.read.parquet(spread)
+    assert plain.exceptAll(spread).count() == spread.exceptAll(plain).count() == 0 and plain.count() > 0
+    by_symbol = spark.read.parquet(f"{tmp_path}/spread/settled_by_symbol")
+    users = by_symbol.select("user_id").distinct().count()
+    assert 0 < o.overdrawn_accounts(by_symbol).count() < users
+
+
 def _example(spark, allow):
     # Made-up single-account order log with a known settlement.
     rows = [(1, "BUY", " aapl ", "10", 100), (2, "BUY", "MSFT", "20", 200), (3, "BUY", "AAPL", "51", 100),

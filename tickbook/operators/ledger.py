@@ -145,6 +145,13 @@ def sellable_positions(accounts: DataFrame, trades: DataFrame, quotes: DataFrame
                     F.row_number().over(ranked).cast("int").alias("list_rank")))
 
 
+def shown_entry() -> list[F.Column]:
+    """``action, shares, total`` of a ledger row as the trading screen shows it."""
+    sold = (F.col("total") < 0) & (F.col("shares") < 0)
+    return [F.when(sold, "Sold").otherwise("Bought").alias("action"),
+            *[F.when(sold, -F.col(c)).otherwise(F.col(c)).alias(c) for c in ("shares", "total")]]
+
+
 def trade_history(trades: DataFrame) -> DataFrame:
     """Every ledger entry as Bought or Sold with positive quantities and a unit price, numbered per account.
 
@@ -152,15 +159,11 @@ def trade_history(trades: DataFrame) -> DataFrame:
     negative shares, as the trading screen shows it. ``seq`` orders an account's rows by (trade_ts, trade_id) and
     is computed in (account, hour) slices without placing a whole account in one task (see ``sequence_within``).
     """
-    sold = (F.col("total") < 0) & (F.col("shares") < 0)
     rows = trades.select(
-        "trade_id", "user_id", "symbol",
-        F.when(sold, "Sold").otherwise("Bought").alias("action"),
-        F.when(sold, -F.col("shares")).otherwise(F.col("shares")).alias("shares"),
-        F.when(sold, -F.col("total")).otherwise(F.col("total")).cast("decimal(18,4)").alias("total"),
+        "trade_id", "user_id", "symbol", *shown_entry(),
         F.to_timestamp(F.concat_ws(" ", "trade_date", "trade_time"), "yyyy-MM-dd HH:mm:ss").alias("trade_ts"),
         F.concat_ws(" ", "trade_date", F.substring("trade_time", 1, 2)).alias("_bucket"))
-    rows = rows.withColumn("unit_price", F.col("total").cast("double") / F.col("shares"))
+    rows = rows.withColumn("unit_price", F.try_divide(F.col("total").cast("double"), F.col("shares")))
     seq = sequence_within(rows, "user_id", "_bucket", ["trade_ts", "trade_id"], "seq")
     return seq.select("trade_id", "user_id", "symbol", "action", "shares", "total", "unit_price", "trade_ts",
                       F.col("seq").cast("int"))
@@ -251,12 +254,21 @@ def account_ledger(accounts: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def part_of_total(taken: str, total: str, shares: str) -> F.Column:
-    """``taken * total / shares``, rounded half away from zero to four places in exact integer arithmetic."""
-    whole = F.abs(F.col(shares)).cast("decimal(19,0)")
-    units = F.abs(F.col(total) * F.lit(10000)).cast("decimal(18,0)") * F.col(taken).cast("decimal(19,0)")
-    rounded = F.call_function("div", units * F.lit(2) + whole, whole * F.lit(2))
+    """``taken * total / shares``, rounded half away from zero to four places in exact integer arithmetic.
+
+    The total is split into whole ten-thousandths a share and a rest below the share count, so that no product exceeds
+    38 digits however large the total is.
+    """
+    count, div = "decimal(19,0)", lambda a, b: F.call_function("div", a, b)
+    whole, part = F.abs(F.col(shares)).cast(count), F.col(taken).cast(count)
+    units = F.abs(F.col(total) * F.lit(10000)).cast("decimal(38,0)")
+    each = div(units, whole).cast(count)
+    rest = part * (units - each * whole).cast(count)
+    low = div(rest, whole).cast(count)
+    up = F.when((rest - low * whole) * F.lit(2) >= whole, 1).otherwise(0)
+    rounded = (part * each + low + up).cast("decimal(34,0)")
     signed = F.when((F.col(total) < 0) != (F.col(shares) < 0), -rounded).otherwise(rounded)
-    return (signed.cast("decimal(20,0)") / F.lit(10000)).cast(SUM_MONEY)
+    return (signed / F.lit(10000)).cast(SUM_MONEY)
 
 
 def realized_gains(trades: DataFrame) -> DataFrame:
@@ -297,6 +309,40 @@ def realized_gains(trades: DataFrame) -> DataFrame:
                     (F.col("proceeds") - F.col("cost")).cast(SUM_MONEY).alias("gain")))
 
 
+def settled_history(accounts: DataFrame, trades: DataFrame, settled: DataFrame) -> DataFrame:
+    """Every account's transactions after settlement: its trades, then its accepted orders, numbered from 1.
+
+    Each row shows the entry as in ``trade_history``, the account's cash and its holding of the symbol right after it,
+    and for a sale the gain as in ``realized_gains``. Cash is NULL for accounts that don't exist. Running columns follow
+    the numbering: trades by date, time and id, then orders by time and id, even if an order is older than a trade.
+    """
+    entries = trades.select(
+        "user_id", "trade_id", F.lit(None).cast("bigint").alias("order_id"), "trade_date", "trade_time", "symbol", "shares",
+        F.col("total").cast(SUM_MONEY).alias("total"), F.lit("0").alias("_part"), F.col("trade_time").alias("_time"),
+        F.col("trade_id").alias("_id"))
+    accepted = settled.filter(F.col("status") == "accepted").select(
+        "user_id", F.lit(None).cast("bigint").alias("trade_id"), "order_id",
+        F.date_format("ts", "yyyy-MM-dd").alias("trade_date"), F.date_format("ts", "HH:mm:ss").alias("trade_time"),
+        "symbol", "shares", F.col("total").cast(SUM_MONEY).alias("total"), F.lit("1").alias("_part"),
+        F.date_format("ts", "HH:mm:ss.SSSSSS").alias("_time"), F.col("order_id").alias("_id"))
+    rows = entries.unionByName(accepted).select(
+        "*", F.lit(1).alias("_one"), F.col("shares").cast("decimal(19,0)").alias("_exact"),
+        F.concat_ws(" ", "_part", "trade_date", F.substring("trade_time", 1, 2)).alias("_hour"))
+    order = ["_time", "_id"]
+    rows = running_sums(rows, ["user_id"], "_hour", order, {"_spent": "total", "seq": "_one"})
+    rows = running_sums(rows, ["user_id", "symbol"], "_hour", order, {"shares_after": "_exact"})
+    in_order = rows.select("user_id", "symbol", "shares", "total", F.lit("").alias("trade_date"),
+                           F.lit("").alias("trade_time"), F.col("seq").alias("trade_id"))
+    gains = realized_gains(in_order).select("user_id", F.col("trade_id").alias("seq"), "gain")
+    return (rows.join(accounts.select("user_id", "opening_cash"), "user_id", "left").join(gains, ["user_id", "seq"], "left")
+            .select("user_id", "seq", "trade_id", "order_id", "trade_date", "trade_time", "symbol", *shown_entry(),
+                    (F.col("opening_cash") - F.col("_spent")).cast(SUM_MONEY).alias("cash_after"),
+                    F.col("shares_after").cast("decimal(38,0)").alias("shares_after"), "gain")
+            .withColumn("unit_price", F.try_divide(F.col("total").cast("double"), F.col("shares")))
+            .select("user_id", "seq", "trade_id", "order_id", "trade_date", "trade_time", "symbol", "action", "shares",
+                    "total", "unit_price", "cash_after", "shares_after", "gain"))
+
+
 def _at_each_month_end(changes: DataFrame, keys: list[str], months: F.Column) -> DataFrame:
     """Repeat each row of ``changes`` for its own month and the following ones up to the key's next change."""
     following = F.lead("month_end").over(Window.partitionBy(*keys).orderBy("month_end"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbook.functions import money_units, normalize_symbol, parse_share_count
-from tickbook.operators.ledger import cash_balances
+from tickbook.operators.ledger import cash_balances, running_sums
 from tickbook.operators.quotes import priced_quotes
 from tickbook.sources.schemas import MONEY, SUM_MONEY
 
@@ -189,15 +189,16 @@ def units_to_money(col: str, precision: int = 38) -> F.Column:
     return (F.col(col).cast("decimal(38,0)") / F.lit(_SCALE)).cast(f"decimal({precision},4)")
 
 
-def _settle_partitions(allow_untraded_short: bool):
+def _settle_partitions(allow_untraded_short: bool, by_symbol: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         book, current = None, None  # book stays None for an account without a starting row (unknown account)
         for pdf in batches:
             out = {k: [] for k in ("order_id", "user_id", "ts", "side", "symbol", "quantity", "price_units",
                                    "status", "shares", "cash")}
             for row in pdf.itertuples(index=False):
-                if row.user_id != current:
-                    current, book = row.user_id, None
+                key = (row.user_id, row.symbol) if by_symbol else row.user_id
+                if key != current:
+                    current, book = key, None
                 if row.kind == 0:
                     book = AccountBook(int(row.amount), allow_untraded_short)
                     continue
@@ -264,10 +265,13 @@ def settle_orders(validated: DataFrame, accounts: DataFrame, trades: DataFrame,
     (an external, spilling sort), then streamed through ``mapInPandas`` one Arrow batch at a time, holding only
     the current account's cash and holdings; a very active account costs time in one task but never memory.
     """
-    events = settlement_events(validated, accounts, trades)
-    return (events.repartition("user_id")
-            .sortWithinPartitions("user_id", "kind", "ts", "order_id")
-            .mapInPandas(_settle_partitions(allow_untraded_short), _SETTLE_OUT)
+    return _walk(settlement_events(validated, accounts, trades), ["user_id"], allow_untraded_short)
+
+
+def _walk(events: DataFrame, keys: list[str], allow_untraded_short: bool) -> DataFrame:
+    return (events.repartition(*keys)
+            .sortWithinPartitions(*keys, "kind", "ts", "order_id")
+            .mapInPandas(_settle_partitions(allow_untraded_short, "symbol" in keys), _SETTLE_OUT)
             .select("order_id", "user_id", "ts", "side", "symbol", F.col("quantity").cast("bigint").alias("quantity"),
                     units_to_money("price_units", 18).alias("price"), "status",
                     F.col("shares").cast("bigint").alias("shares"), F.col("cash").cast(SUM_MONEY).alias("cash_after"))
@@ -275,13 +279,42 @@ def settle_orders(validated: DataFrame, accounts: DataFrame, trades: DataFrame,
             .select(*SETTLED_COLUMNS))
 
 
+def settle_by_symbol(validated: DataFrame, accounts: DataFrame, trades: DataFrame,
+                     allow_untraded_short: bool = False) -> DataFrame:
+    """Settle as if no purchase lacked cash, so that one account's symbols are walked in different tasks.
+
+    Holdings of a symbol depend on its own orders alone once cash is left aside. Running cash is then summed in time
+    slices. Rows equal those of ``settle_orders`` for every account that ``overdrawn_accounts`` doesn't list.
+    """
+    known = accounts.select("user_id")
+    events = settlement_events(validated, accounts, trades).filter(F.col("kind") > 0)
+    orders, ample = events.filter(F.col("kind") == 2), "9" * 38
+    books = (events.select("user_id", "symbol").distinct().join(known, "user_id", "left_semi")
+             .select("user_id", F.lit(0).alias("kind"), "symbol", F.lit(ample).alias("amount")))
+    held = events.filter(F.col("kind") == 1).join(orders.select("user_id").distinct(), "user_id", "left_semi")
+    walked = _walk(orders.unionByName(held).unionByName(books, allowMissingColumns=True), ["user_id", "symbol"],
+                   allow_untraded_short)
+    hour = F.date_format("ts", "yyyy-MM-dd HH")
+    spent = running_sums(walked.withColumn("_hour", hour).withColumn("_total", F.coalesce("total", F.lit(0).cast(SUM_MONEY))),
+                         ["user_id"], "_hour", ["ts", "order_id"], {"_spent": "_total"})
+    start = cash_balances(accounts, trades).select("user_id", F.col("cash").alias("_start"))
+    return (spent.join(start, "user_id", "left")
+            .withColumn("cash_after", (F.col("_start") - F.col("_spent")).cast(SUM_MONEY)).select(*SETTLED_COLUMNS))
+
+
+def overdrawn_accounts(settled: DataFrame) -> DataFrame:
+    """Accounts with an accepted purchase that left less than no cash."""
+    bought = (F.col("status") == "accepted") & F.col("side").isin(*BUY_SIDES)
+    return settled.filter(bought & (F.col("cash_after") < 0)).select("user_id").distinct()
+
+
 def accepted_trades(settled: DataFrame, first_trade_id: F.Column | int) -> DataFrame:
     """Ledger rows of accepted orders. ``trade_id = first_trade_id + order_id`` is unique (order ids are) and
     needs no global numbering pass."""
     acc = settled.filter(F.col("status") == "accepted")
     return acc.select((F.lit(first_trade_id) + F.col("order_id")).alias("trade_id") if isinstance(first_trade_id, int)
                       else (first_trade_id + F.col("order_id")).alias("trade_id"),
-                      "user_id", "symbol", "shares", F.col("total").cast(MONEY).alias("total"),
+                      "user_id", "symbol", "shares", F.col("total").cast(SUM_MONEY).alias("total"),
                       F.date_format("ts", "yyyy-MM-dd").alias("trade_date"),
                       F.date_format("ts", "HH:mm:ss").alias("trade_time"))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tickbook.operators import ledger as lg
 from tickbook.operators import quotes as q
-from tickbook.plans.orders import ledger_rebuild
+from tickbook.plans.orders import ledger_rebuild, settle_order_log_job
 from tickbook.plans.sql_common import LATEST_QUOTES_CTE
+from tickbook.session import new_work_dir
 from tickbook.sources import read_accounts, read_quotes, read_trades
 
 
@@ -65,20 +66,29 @@ def trade_history(spark: SparkSession, root: str, user_ids=None, ledger: str | N
     return lg.trade_history(read_trades(spark, root, user_ids, ledger=ledger))
 
 
-def ledger_anomalies(spark: SparkSession, root: str, user_ids=None) -> DataFrame:
-    """Accounts whose unvalidated ledger breaks a validation rule."""
-    return lg.ledger_anomalies(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids))
+def ledger_anomalies(spark: SparkSession, root: str, user_ids=None, ledger: str | None = None) -> DataFrame:
+    """Accounts whose ledger breaks a validation rule."""
+    return lg.ledger_anomalies(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids, ledger=ledger))
 
 
-def account_ledger(spark: SparkSession, root: str, user_ids=None, symbols=None) -> DataFrame:
+def account_ledger(spark: SparkSession, root: str, user_ids=None, symbols=None, ledger: str | None = None) -> DataFrame:
     """Each trade with the cash and holding it leaves. Cash counts all symbols, so ``symbols`` only picks rows."""
-    rows = lg.account_ledger(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids))
+    rows = lg.account_ledger(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids, ledger=ledger))
     return rows if symbols is None else rows.filter(F.col("symbol").isin(list(symbols)))
 
 
-def realized_gains(spark: SparkSession, root: str, user_ids=None, symbols=None) -> DataFrame:
+def realized_gains(spark: SparkSession, root: str, user_ids=None, symbols=None, ledger: str | None = None) -> DataFrame:
     """Profit or loss of every sale against the account's oldest unsold purchases."""
-    return lg.realized_gains(read_trades(spark, root, user_ids, symbols))
+    return lg.realized_gains(read_trades(spark, root, user_ids, symbols, ledger))
+
+
+def settled_history(spark: SparkSession, root: str, user_ids=None) -> DataFrame:
+    """Transaction history after the order log is settled: existing trades, then the orders that were accepted.
+
+    ``user_ids`` answers for those accounts alone, from their own trades and orders.
+    """
+    outcome, _ = settle_order_log_job(spark, root, new_work_dir(spark, "settle"), append_ledger=False, user_ids=user_ids)
+    return lg.settled_history(read_accounts(spark, root, user_ids), read_trades(spark, root, user_ids), spark.read.parquet(outcome))
 
 
 def account_value_history(spark: SparkSession, root: str) -> DataFrame:

@@ -60,8 +60,9 @@ def read_quote_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "quote_payloads")
 
 
-def read_order_requests(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_requests")
+def read_order_requests(spark: SparkSession, root: str, user_ids=None) -> DataFrame:
+    """The order log as received, optionally only some accounts."""
+    return _isin(read_table(spark, root, "order_requests"), "user_id", user_ids)
 
 
 def read_signups(spark: SparkSession, root: str) -> DataFrame:
