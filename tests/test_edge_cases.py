@@ -59,10 +59,11 @@ def test_newest_snapshot_may_be_empty_but_not_missing(spark):
 
 def test_payload_bodies_must_be_one_json_object(spark):
     good = '{"chart":{"result":[{"meta":{"shortName":"A","regularMarketPrice":1.5}}]}}'
-    bodies = [good, good + " trailing <html>", good.replace('{"chart"', '{"x":1,"x":2,"chart"'), good + "\n"]
+    bodies = [good, good + " trailing <html>", good.replace('{"chart"', '{"x":1,"x":2,"chart"'), good + "\n",
+              good + good, good + "\n{}", good + " trailing }", good + ",1]{}", good + "," + good, "[" + good + "]"]
     rows = spark.createDataFrame([(k, "A", TS, b) for k, b in enumerate(bodies)], "payload_id long, symbol string, ts timestamp, body string")
     got = [r["reason"] for r in classify_quote_payloads(rows).orderBy("payload_id").collect()]
-    assert got == [None, "bad_json", None, None]
+    assert got == [None, "bad_json", None, None, *["bad_json"] * 6]
 
 
 def _features(spark):
@@ -97,4 +98,16 @@ def test_complete_days_count_the_training_rows(spark):
     bars = bars.where(~F.isnan("close"))
     assert ind.complete_days(bars).count() == ind.complete_rows(ind.indicators(bars)).count() > 0
     huge = bars.withColumn("close", F.when(F.col("date") == "2015-06-01", F.lit(1e300)).otherwise(F.col("close")))
-    assert ind.complete_days(huge).count() < ind.complete_days(bars).count()
+    assert ind.complete_days(huge).count() == ind.complete_days(bars).count()
+
+
+def test_a_huge_close_only_affects_the_means_that_hold_it(spark):
+    closes = [float(5 + k % 7) for k in range(2300)]
+    closes[300], closes[310], closes[1200] = 1e300, 2e16, 3e15
+    rows = [("A", dt.date(2000, 1, 1) + dt.timedelta(days=k), close, 1) for k, close in enumerate(closes)]
+    bars = spark.createDataFrame(rows, "symbol string, date date, close double, volume long")
+    got = ind.indicators(bars, with_recursive=False).orderBy("t").select("close_ratio_250", "close_ratio_1000").collect()
+    for column, h in enumerate((250, 1000)):
+        for t in range(len(closes)):
+            want = None if t < h else closes[t - 1] / sum(close / h for close in closes[t - h:t])
+            assert got[t][column] == (want if want is None else pytest.approx(want, rel=1e-12)), (h, t)

@@ -114,7 +114,7 @@ def test_prediction_errors_and_fallback(spark):
     feats = ind.build_features(clean, since=None)
     reg = ModelRegistry(spark, tempfile.mkdtemp(prefix="registry-", dir="/tmp"))
     symbols = spark.createDataFrame([("SPY",), ("NEW",), ("FLAT",), ("GONE",)], "symbol string")
-    out = {r.symbol: r for r in pm.predict_for(spark, symbols, clean, reg, feats, n_trees=15).collect()}
+    out = {r.symbol: r for r in pm.predict_for(spark, symbols, clean, reg, lambda: feats, n_trees=15).collect()}
     assert out["NEW"].error == pm.ERROR_SHORT and out["GONE"].error == pm.ERROR_SHORT
     assert out["FLAT"].error == pm.ERROR_NO_FEATURES and out["FLAT"].probability is None
     assert out["SPY"].error is None and 0 <= out["SPY"].probability <= 1

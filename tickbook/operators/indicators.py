@@ -28,6 +28,7 @@ VOLATILITY_PERIODS = (5, 30)
 RSI_WINDOW = 14
 BB_WINDOW, BB_K = 20, 2
 EMA_FAST, EMA_SLOW, EMA_SIGNAL = 12, 26, 9
+HUGE_CLOSE = 1e15  # closes from here on don't fit the exact running sums and are added to the windows that hold them
 
 def _w():
     return Window.partitionBy("symbol").orderBy("date")
@@ -93,8 +94,7 @@ def indicators(bars: DataFrame, with_recursive: bool = True) -> DataFrame:
         F.lead(c, 1).over(_w()).alias("tomorrow"),
         *[F.lag(c, n + 1).over(_w()).alias(f"_cm{n}") for n in MOMENTUM_PERIODS],
         *[F.avg(c).over(_frame(-h, -1)).alias(f"_cavg{h}") for h in HORIZONS if h not in LONG_HORIZONS],
-        # Exact sums hold closes below 1e15; from a larger one on, a symbol has no long means.
-        F.when(F.max(c).over(_running()) < 1e15, F.try_sum(c.try_cast("decimal(38,18)")).over(_running())).alias("_csum"),
+        F.sum(F.when(c < HUGE_CLOSE, c).otherwise(0).cast("decimal(38,18)")).over(_running()).alias("_csum"),
         F.lag(v, 1).over(_w()).alias("_v1"),
         F.avg(v).over(_frame(-5, -1)).alias("_vavg5"),
         F.count(v).over(_frame(-5, -1)).alias("_vcnt5"),
@@ -113,6 +113,7 @@ def indicators(bars: DataFrame, with_recursive: bool = True) -> DataFrame:
         F.sum(F.greatest(F.col("_d"), F.lit(0.0))).over(_frame(-RSI_WINDOW - 1, -2)).alias("_gain"),
         F.sum(F.greatest(-F.col("_d"), F.lit(0.0))).over(_frame(-RSI_WINDOW - 1, -2)).alias("_loss"),
         F.sum("_up").over(_running()).alias("_ups"),
+        F.collect_list(F.when(c >= HUGE_CLOSE, F.struct("t", "close"))).over(_running()).alias("_huge"),
     )
     level3 = level2.select(
         "*",
@@ -124,6 +125,9 @@ def indicators(bars: DataFrame, with_recursive: bool = True) -> DataFrame:
     for h in HORIZONS:
         if h in LONG_HORIZONS:
             mean = ((F.col("_csum_l1") - F.coalesce(F.col(f"_csum_l{h + 1}"), F.lit(0))) / F.lit(h)).cast("double")
+            inside = F.filter("_huge", lambda bar: (bar["t"] >= t - h) & (bar["t"] < t))
+            mean = F.when(F.size("_huge") == 0, mean).otherwise(
+                mean + F.aggregate(inside, F.lit(0.0), lambda total, bar: total + bar["close"] / h))
         else:
             mean = F.col(f"_cavg{h}")
         out[f"close_ratio_{h}"] = F.when(t >= h, _div(F.col("_c1"), mean))

@@ -21,6 +21,7 @@ FALLBACK = "SPY"
 # The default universe trained ahead: the fallback first, then ten widely held symbols.
 DEFAULT_UNIVERSE = ["SPY", "AAPL", "MSFT", "GOOGL", "AMZN", "TSLA", "NVDA", "META", "JPM", "JNJ", "V"]
 
+SCORED_ROWS = 20_000
 FOREST_DEFAULTS = {"n_trees": 500, "min_samples_split": 50, "max_bins": 32, "seed": 1}
 
 MODEL_SCHEMA = "symbol string, train_rows bigint, up_rows bigint, num_trees int, model binary, error string"
@@ -99,13 +100,17 @@ def score_with_models(rows: DataFrame, models: DataFrame, model_key: str = "symb
                       predictors: list[str] = PREDICTORS) -> DataFrame:
     """Class-1 probability of each row from the model whose ``symbol`` equals the row's ``model_key``.
 
-    Rows and models are cogrouped on the model key: one deserialisation per model and task. Rows whose model can't
-    score them get a NULL probability and the ``error``; rows without a model are left out.
+    Rows and models are cogrouped on the model key. A model with many rows, such as a fallback for most symbols, is
+    copied to as many groups as it takes to keep each at about ``SCORED_ROWS`` rows. Rows whose model can't score them
+    get a NULL probability and the ``error``; rows without a model are left out.
     """
     cols = ["symbol", "date", *[c for c in ("fold", "target") if c in rows.columns], *predictors]
     keyed = rows.select(F.col(model_key).alias("_model_key"), *cols)
-    m = models.select(F.col("symbol").alias("_model_key"), "model")
-    return (keyed.groupBy("_model_key").cogroup(m.groupBy("_model_key"))
+    parts = keyed.groupBy("_model_key").agg(F.ceil(F.count("*") / F.lit(SCORED_ROWS)).cast("int").alias("_parts"))
+    keyed = keyed.join(parts, "_model_key").withColumn("_part", F.pmod(F.xxhash64("symbol", "date"), F.col("_parts")).cast("int"))
+    copies = models.select(F.col("symbol").alias("_model_key"), "model").join(parts, "_model_key").select(
+        "_model_key", "model", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    return (keyed.drop("_parts").groupBy("_model_key", "_part").cogroup(copies.groupBy("_model_key", "_part"))
             .applyInPandas(_score_fn(predictors), SCORED_SCHEMA))
 
 

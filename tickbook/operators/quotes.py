@@ -18,13 +18,16 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
             .filter(F.col("symbol").isNotNull()))
 
 
-def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """One row per symbol: its newest priced tick by ``ts``, ties broken by the larger ``quote_id``.
+def latest_quotes(quotes: DataFrame, symbols=None) -> DataFrame:
+    """One row per symbol, or per one of ``symbols``: its newest priced tick, ties broken by the larger ``quote_id``.
 
     A ``max`` over a struct is a partial aggregate, so a hot symbol is reduced map-side before the shuffle and
     the output has one row per symbol. Arrival order is irrelevant; re-delivered copies are identical.
     """
-    return latest_row(priced_quotes(quotes).select("symbol", "quote_id", "ts", "name", "price"),
+    ticks = priced_quotes(quotes)
+    if symbols is not None:
+        ticks = ticks.filter(F.col("symbol").isin(list(symbols)))
+    return latest_row(ticks.select("symbol", "quote_id", "ts", "name", "price"),
                       ["symbol"], ["ts", "quote_id"])
 
 
@@ -57,9 +60,11 @@ def classify_quote_payloads(payloads: DataFrame) -> DataFrame:
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last value counts
     body = F.col("body")
-    parsed = payloads.select(
-        "*", normalize_symbol("symbol").alias("_symbol"),
-        F.when(body.rlike(r"^[ \t\n\r]*\{") & body.rlike(r"\}[ \t\n\r]*\z"), F.expr("try_parse_json(body)")).alias("_v"))
+    # The parser stops at the end of the first value. In a list, a body with more behind that value loses its checksum.
+    listed = F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
+    whole = body.rlike(r"^[ \t\n\r]*\{") & (_vget("_listed", "$[1]", "bigint") == F.xxhash64("body"))
+    parsed = payloads.withColumn("_listed", listed).select(
+        *payloads.columns, normalize_symbol("symbol").alias("_symbol"), F.when(whole, _vget("_listed", "$[0]")).alias("_v"))
     meta = _vget("_v", "$.chart.result[0].meta")
     parts = parsed.select(
         "*",

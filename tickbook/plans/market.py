@@ -90,9 +90,9 @@ def quote_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     return q.quote_payload_rejects(read_quote_payloads(spark, root))
 
 
-def symbol_report(spark: SparkSession, root: str) -> DataFrame:
-    """One line per quoted symbol: current quote plus its 90-day summary (NULL without history)."""
-    return symbol_report_of(q.latest_quotes(read_quotes(spark, root)), b.period_change(usable_bars(spark, root)))
+def symbol_report(spark: SparkSession, root: str, symbols=None) -> DataFrame:
+    """One line per quoted symbol, or one of ``symbols``: current quote plus its 90-day summary (NULL without history)."""
+    return symbol_report_of(q.latest_quotes(read_quotes(spark, root), symbols), b.period_change(usable_bars(spark, root, symbols)))
 
 
 def symbol_report_of(latest: DataFrame, change: DataFrame) -> DataFrame:

@@ -9,15 +9,22 @@ once on first use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook.functions.text import strip_unicode
 from tickbook.operators import evaluation as ev
 from tickbook.operators import indicators as ind
 from tickbook.operators import models as md
+from tickbook.operators.bars import period_change, trailing_window
+from tickbook.operators.quotes import current_prices, latest_quotes
 from tickbook.plans.features import written_feature_table as feature_table
 from tickbook.plans.market import symbol_report, usable_bars
+from tickbook.plans.orders import ledger_rebuild
 from tickbook.session import new_work_dir, work_root
+from tickbook.sources import read_quote_payloads, read_quotes
 from tickbook.sources.registry import ModelRegistry
 
 _BACKTESTS: dict = {}
@@ -142,11 +149,14 @@ ERROR_SHORT = "Not enough historical data for accurate prediction"
 ERROR_NO_FEATURES = "Could not generate features for prediction"
 
 
-def ensure_fallback(registry: ModelRegistry, features: DataFrame, fallback: str = md.FALLBACK, **forest) -> bool:
-    """Train and save the fallback model when the registry lacks it; False when it cannot be trained."""
+def ensure_fallback(registry: ModelRegistry, features: Callable[[], DataFrame], fallback: str = md.FALLBACK, **forest) -> bool:
+    """Train and save the fallback model when the registry lacks it; False when it cannot be trained.
+
+    ``features`` gives the training table, which is built only if it is needed.
+    """
     if registry.entries().filter(F.col("symbol") == fallback).limit(1).count():
         return True
-    train_models_into(registry, features, [fallback], **forest)
+    train_models_into(registry, features(), [fallback], **forest)
     return bool(registry.entries().filter(F.col("symbol") == fallback).limit(1).count())
 
 
@@ -165,12 +175,26 @@ def resolve_models_of(symbols: DataFrame, registry: ModelRegistry, fallback: str
         .otherwise("train_fallback").alias("source"))
 
 
-def predict_symbols(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
-    """Next-day recommendation (or the reason there is none) for every symbol with bars and the default list."""
+def _training_table(spark: SparkSession, root: str, symbols=None) -> Callable[[], DataFrame]:
+    """The whole training table, or only the fallback's rows when a few symbols are asked for."""
+    if symbols is None:
+        return lambda: feature_table(spark, root)
+    return lambda: ind.build_features(usable_bars(spark, root, [md.FALLBACK]))
+
+
+def predict_symbols(spark: SparkSession, root: str, registry_root: str | None = None, symbols=None, **forest) -> DataFrame:
+    """Next-day recommendation (or the reason there is none) for every symbol with bars and the default list.
+
+    ``symbols`` answers for those alone, from their own bars.
+    """
     reg = _serving_registry(spark, root, registry_root)
-    clean = usable_bars(spark, root)
-    return predict_for(spark, known_symbols(spark, clean), clean, reg, feature_table(spark, root),
-                       **forest).drop("model_symbol")
+    clean = usable_bars(spark, root, symbols)
+    asked = known_symbols(spark, clean) if symbols is None else _listed(spark, symbols)
+    return predict_for(spark, asked, clean, reg, _training_table(spark, root, symbols), **forest).drop("model_symbol")
+
+
+def _listed(spark: SparkSession, symbols) -> DataFrame:
+    return spark.createDataFrame([(symbol,) for symbol in dict.fromkeys(symbols)], "symbol string")
 
 
 def known_symbols(spark: SparkSession, clean: DataFrame) -> DataFrame:
@@ -180,10 +204,10 @@ def known_symbols(spark: SparkSession, clean: DataFrame) -> DataFrame:
 
 
 def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, registry: ModelRegistry,
-                features: DataFrame, **forest) -> DataFrame:
+                features: Callable[[], DataFrame], **forest) -> DataFrame:
     """Recommendation for each of ``symbols`` from its model in ``registry``, else the fallback's, or the error."""
     recent = clean.groupBy("symbol").agg(F.least(F.count(F.lit(1)), F.lit(1100)).alias("_recent"))
-    latest = ind.latest_feature_rows(clean)
+    latest = written_once(spark, ind.latest_feature_rows(clean))
     fallback_ok = ensure_fallback(registry, features, **forest)
     resolved = resolve_models_of(symbols, registry)
     status = (symbols.join(recent, "symbol", "left").join(latest.select("symbol", F.lit(True).alias("_feat")),
@@ -210,17 +234,62 @@ def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, regis
                     "message", "error", F.when(F.col("error").isNull(), F.col("model_symbol")).alias("model_symbol")))
 
 
-def symbol_detail(spark: SparkSession, root: str, registry_root: str | None = None, **forest) -> DataFrame:
-    """Quote, 90-day summary and next-day recommendation of every quoted symbol in one batch."""
-    report = symbol_report(spark, root)
+def symbol_detail(spark: SparkSession, root: str, registry_root: str | None = None, symbols=None, **forest) -> DataFrame:
+    """Quote, 90-day summary and next-day recommendation of every quoted symbol, or of ``symbols``, in one batch."""
+    report = symbol_report(spark, root, symbols)
     reg = _serving_registry(spark, root, registry_root)
-    pred = predict_for(spark, report.select("symbol"), usable_bars(spark, root), reg, feature_table(spark, root),
-                       **forest)
+    pred = predict_for(spark, report.select("symbol"), usable_bars(spark, root, symbols), reg,
+                       _training_table(spark, root, symbols), **forest)
     return report.join(pred, "symbol", "left").select(
         "symbol", "name", "price", "quote_ts", "first_close", "last_close", "last_date", "change_pct", "direction",
         "as_of", "prediction", "probability", "recommendation", "confidence", "color_class", "message", "error")
 
 
+NOT_FOUND = "Stock not found"
+
+
+def stock_pages(spark: SparkSession, root: str, symbols=None, registry_root: str | None = None, **forest) -> DataFrame:
+    """The stock page of each requested symbol: quote, closes of the last 90 days and next-day recommendation.
+
+    ``symbols`` are taken as typed, by default all that the quote service was asked for; they are trimmed and upper-cased
+    and each result gives one row. Only the bars of requested symbols are read and scored. Symbols without a quote are not
+    found; a failed prediction leaves the quote in place.
+    """
+    typed = read_quote_payloads(spark, root).select("symbol") if symbols is None else _listed(spark, symbols)
+    asked = typed.select(F.upper(strip_unicode("symbol")).alias("symbol")).distinct()
+    wanted = None if symbols is None else [row.symbol for row in asked.collect()]
+    quotes = latest_quotes(read_quotes(spark, root), wanted).select("symbol", "name", "price")
+    clean = usable_bars(spark, root, wanted).join(asked, "symbol", "left_semi")
+    chart = trailing_window(clean).groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("chart"))
+    found = written_once(spark, asked.join(quotes, "symbol").join(chart, "symbol", "left").join(
+        period_change(clean).select("symbol", "change_pct"), "symbol", "left"))
+    predicted = predict_for(spark, found.select("symbol"), clean, _serving_registry(spark, root, registry_root),
+                            _training_table(spark, root, wanted), **forest)
+    pages = found.join(predicted.select("symbol", "as_of", "probability", "recommendation", "error"), "symbol", "left")
+    return asked.join(pages.withColumn("_found", F.lit(True)), "symbol", "left").select(
+        "symbol", "name", "price", "chart", "change_pct", "as_of", "probability", "recommendation",
+        F.when(F.col("_found"), F.col("error")).otherwise(NOT_FOUND).alias("error"))
+
+
+def holding_recommendations(spark: SparkSession, root: str, user_ids=None, registry_root: str | None = None,
+                            **forest) -> DataFrame:
+    """Next-day recommendation for every position held after settlement, with its current value.
+
+    Short positions and those of unknown accounts count. Neither a failed prediction nor a missing price drops a
+    position. ``user_ids`` answers for those accounts alone, with the same rows.
+    """
+    held = (ledger_rebuild(spark, root, user_ids=user_ids).groupBy("user_id", "symbol")
+            .agg(F.sum(F.col("shares").cast("decimal(19,0)")).cast("decimal(38,0)").alias("shares"))
+            .filter(F.col("shares") != 0))
+    symbols = written_once(spark, held.select("symbol").distinct())
+    clean = usable_bars(spark, root).join(symbols, "symbol", "left_semi")
+    predicted = predict_for(spark, symbols, clean, _serving_registry(spark, root, registry_root), _training_table(spark, root),
+                            **forest).select("symbol", "as_of", "probability", "recommendation", "error")
+    return held.join(current_prices(read_quotes(spark, root)), "symbol", "left").join(predicted, "symbol", "left").select(
+        "user_id", "symbol", "shares", "price", (F.col("shares") * F.col("price")).cast("decimal(38,4)").alias("market_value"),
+        "as_of", "probability", "recommendation", "error")
+
+
 def train_missing(registry: ModelRegistry, features: DataFrame, symbols=None, **forest) -> DataFrame:
     """Train and save the models that ``registry`` lacks, the fallback first, then ``symbols``; report on each."""
     spark = registry.spark
@@ -251,7 +320,7 @@ def train_and_recommend(spark: SparkSession, root: str, symbols=None, registry_r
     """Train the missing models, then recommend for every symbol from the registry that now holds them."""
     registry, features, clean = _registry(spark, registry_root), feature_table(spark, root), usable_bars(spark, root)
     train_missing(registry, features, symbols, **forest)
-    return predict_for(spark, known_symbols(spark, clean), clean, registry, features, **forest).select(
+    return predict_for(spark, known_symbols(spark, clean), clean, registry, lambda: features, **forest).select(
         "symbol", "model_symbol", "as_of", "probability", "recommendation", "error")
 
 
@@ -260,7 +329,7 @@ def models_to_train(spark: SparkSession, root: str, registry_root: str | None =
     labelled rows to train on. The registry starts with the fallback model, as prediction would leave it."""
     reg = _serving_registry(spark, root, registry_root)
     feats = feature_table(spark, root)
-    ensure_fallback(reg, feats, **forest)
+    ensure_fallback(reg, lambda: feats, **forest)
     universe = known_symbols(spark, usable_bars(spark, root))
     trainable = feats.groupBy("symbol").agg(F.count(F.lit(1)).alias("labelled_rows"))
     return (universe.join(reg.entries().select("symbol"), "symbol", "left_anti")
@@ -273,6 +342,6 @@ def resolve_models(spark: SparkSession, root: str, registry_root: str | None = N
     """Model choice of every symbol of the universe and the bar history: own, fallback, or train the fallback.
     The registry starts with the fallback model when it can be trained."""
     reg = _serving_registry(spark, root, registry_root)
-    ensure_fallback(reg, feature_table(spark, root), **forest)
+    ensure_fallback(reg, _training_table(spark, root), **forest)
     universe = known_symbols(spark, usable_bars(spark, root))
     return resolve_models_of(universe, reg)
