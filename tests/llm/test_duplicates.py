@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tickbook.llm.decontamination import find_passages, without_passages
 from tickbook.llm.line_templates import drop_recurring_lines
@@ -166,6 +167,18 @@ def test_passages_stay_in_one_document_and_copies_stay_whole(spark):
     assert got == {0: texts[0], 1: texts[1], 2: own[1], 3: texts[3], 4: own[3], 5: texts[5]}
 
 
+def test_answers_tables_and_near_copies_stay_whole(spark):
+    # Made-up texts: short answers and rows of numbers that recur in form only, and copies with one line changed in each.
+    words = "amber birch cedar dune ember fjord grove heron islet jetty knoll larch".split()
+    sums = [f"What {w} makes of {w}s\nAnswer: {7 * k}\n{k}.5 1 {10 * k}\nx = {k}\n}}" for k, w in enumerate(words)]
+    lines = [f"line {a} holds the words {b} {c} and {a}{c} in this order" for a in words[:4] for b in words[:5] for c in words[5:7]]
+    copies = ["\n".join([*lines[:k], f"this one says {w} instead", *lines[k + 1:]]) for k, w in enumerate(words)]
+    docs = spark.createDataFrame(list(enumerate(sums + copies)), "doc_id long, text string").withColumn("text_lines", F.lit("x"))
+    got = drop_recurring_lines(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == sums + copies and {r["text_lines"] for r in got} == {"x"}
+    assert similar_documents(docs).where("doc_id = component_id").count() == len(sums) + 1
+
+
 def test_empty_tables(spark, no_docs):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (similar_documents(no_docs), find_repeats(no_docs), drop_recurring_lines(no_docs), find_passages(no_docs, items)):
