@@ -33,12 +33,16 @@ PASSAGE_WORDS = 50  # longer lines are passages
 BITS = 1 << 24  # branches or words that share a bit cost time, but change no result
 _UPPER = np.array([chr(k).isupper() for k in range(1 << 11)])  # all characters of one or two bytes
 _FIELD = np.uint64(0x5851F42D4C957F2D)
+_KINDS = np.zeros(256, np.int64)  # letters count in the lower half, digits in the upper one
+_KINDS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+_KINDS[48:58] = 1 << 32
 
 
-def _holds(bytes_: np.ndarray, starts, ends):
-    """Whether each word has one of the marked bytes."""
-    seen = np.concatenate([[0], np.cumsum(bytes_)])
-    return seen[ends] > seen[starts]
+def _digits_and_letters(data, starts, ends):
+    """Whether each word has digits, and whether it has letters."""
+    seen = np.concatenate([[0], np.cumsum(_KINDS[data])])
+    held = seen[ends] - seen[starts]
+    return held >= 1 << 32, held & (1 << 32) - 1 > 0
 
 
 def _capitalised(data, starts):
@@ -59,10 +63,9 @@ def _lines(data: np.ndarray, offsets: np.ndarray):
     begin = filled[busy]
     document = np.searchsorted(offsets, begin, "right") - 1
     number = np.searchsorted(breaks, begin, "right") - np.searchsorted(breaks, offsets[document], "right")
-    digits = _holds((data >= 48) & (data < 58), starts, ends)
-    letters = _holds((data | 32 >= 97) & (data | 32 < 123) | (data >= 128), starts, ends) & ~digits
+    digits, letters = _digits_and_letters(data, starts, ends)
     return (document, number, np.append(first[busy], len(starts)), SpanHasher(data, EXACT)(starts, ends),
-            np.where(digits, 2, _capitalised(data, starts)), letters)
+            np.where(digits, 2, _capitalised(data, starts)), letters & ~digits)
 
 
 def _least_fixed(kinds: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -95,7 +98,7 @@ def line_templates(data: np.ndarray, offsets: np.ndarray):
         templates.append(np.where(fixed, mix(total + size.astype(np.uint64) * np.uint64(4) + np.where(
             size < OPEN_FROM, 2, side).astype(np.uint64)), np.uint64(0)))
     passage = np.where(size > PASSAGE_WORDS, mix(np.add.reduceat(_placed(hashes, place), first[:-1])), np.uint64(0))
-    both = size >= OPEN_FROM
+    both = (size >= OPEN_FROM) & (templates[1] != 0)
     rest = np.zeros(both.sum(), np.uint64)
     return (np.concatenate([document, document[both]]), np.concatenate([number, number[both]]),
             np.concatenate([templates[0], templates[1][both]]), np.concatenate([passage, rest]),
