@@ -182,6 +182,18 @@ def test_backtest_positions_follow_its_signals(spark):
         assert row.positions == report[symbol].tp + report[symbol].fp and row.wins == report[symbol].tp
         assert np.isclose(row.growth, np.prod(mine.exit_close / mine.entry_close))
         assert row.baseline_growth > 0
+    record = pm.recommendation_track_record(spark, root, **FOLDS).toPandas()
+    strong = {r.symbol: (r.test_rows, r.ups) for r in record.itertuples() if r.recommendation == "STRONG BUY"}
+    assert strong == {s: (r.tp + r.fp, r.tp) for s, r in report.items() if r.tp + r.fp}
+    assert record.groupby("symbol").test_rows.sum().to_dict() == {s: r.rows for s, r in report.items()}
+    closes = {(r.symbol, r.date): r.close for r in pm.usable_bars(spark, root).collect()}
+    days = {s: sorted(d for symbol, d in closes if symbol == s) for s in report}
+    following = {(s, a): closes[s, b] / closes[s, a] - 1 for s, own in days.items() for a, b in zip(own, own[1:])}
+    sold = preds[preds.probability < 0.45]
+    for r in record[record.recommendation == "SELL"].itertuples():
+        mine = sold[sold.symbol == r.symbol]
+        assert np.isclose(r.mean_return, np.mean([following[r.symbol, day] for day in mine.date]))
+        assert np.isclose(r.up_share, mine.target.mean()) and np.isclose(r.base_up_share, preds[preds.symbol == r.symbol].target.mean())
     ranks = pm.feature_importances(spark, root, **FOLDS).toPandas()
     assert (ranks.groupby("symbol").size() == len(PREDICTORS)).all() and (ranks.groupby("symbol").top10.sum() == 10).all()
 

@@ -167,3 +167,19 @@ def test_as_of_match_is_independent_of_the_bucket_width(spark, bucket_seconds):
         "order_id", "user_id", "ts", "side", "symbol"), read_quotes(spark, root), bucket_seconds)
     assert_same(got.select("order_id", "user_id", "ts", "side", "symbol", "quote_id", "price"), duck(root),
                 orders.PRICE_ORDERS_SQL, ["order_id"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_orders_find_the_same_quotes_in_the_index_of_their_days(spark, folder, tmp_path):
+    from tickbook.sources import read_order_requests, read_quotes
+    from tickbook.sources.quote_index import QuoteIndex
+    root = data_dir(folder)
+    placed = o.distinct_orders(read_order_requests(spark, root)).select("order_id", "ts", "symbol")
+    late = placed.withColumn("ts", F.col("ts") + F.expr("INTERVAL 900 DAYS"))  # after the newest quote
+    index = QuoteIndex(spark, str(tmp_path)).write(read_quotes(spark, root))
+    day = F.to_date("ts")
+    for some in (placed.filter(F.dayofmonth(day).isin(3, 17)), late.limit(50), placed.filter("false")):
+        some = some.persist()
+        quotes = index.quotes_for(some)
+        want, got = (sorted(o.price_orders(some, q).collect(), key=str) for q in (read_quotes(spark, root), quotes))
+        assert got == want and quotes.count() < 0.6 * read_quotes(spark, root).count()

@@ -147,6 +147,18 @@ def next_bar_positions(predictions: DataFrame, clean: DataFrame) -> DataFrame:
             .withColumn("day_return", F.col("exit_close") / F.col("entry_close") - 1))
 
 
+def track_record(predictions: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per symbol and recommendation: how often the next bar rose, beside the symbol's overall share, and by how much."""
+    shown = next_bar_positions(recommend(predictions.drop("prediction")), clean)
+    rose = F.count_if(F.col("target") == 1)
+    overall = shown.groupBy("symbol").agg((rose / F.count("*")).alias("base_up_share"))
+    return (shown.groupBy("symbol", "recommendation")
+            .agg(F.count("*").alias("test_rows"), rose.alias("ups"), F.avg("day_return").alias("mean_return"))
+            .join(overall, "symbol")
+            .select("symbol", "recommendation", "test_rows", "ups", (F.col("ups") / F.col("test_rows")).alias("up_share"),
+                    "base_up_share", "mean_return"))
+
+
 def growth_of_positions(positions: DataFrame) -> DataFrame:
     """Per symbol: positions taken (prediction 1), those that gained, and the growth of 1 put into each in turn."""
     taken, ratio = F.col("prediction") == 1, F.col("exit_close") / F.col("entry_close")

@@ -134,6 +134,11 @@ def backtest_returns(spark: SparkSession, root: str, **kwargs) -> DataFrame:
         ev.next_bar_positions(walk_forward_backtest(spark, root, **kwargs), usable_bars(spark, root)))
 
 
+def recommendation_track_record(spark: SparkSession, root: str, **kwargs) -> DataFrame:
+    """How the backtest's recommendations held: share and size of next-bar rises per symbol and recommendation."""
+    return ev.track_record(walk_forward_backtest(spark, root, **kwargs), usable_bars(spark, root))
+
+
 def feature_importances(spark: SparkSession, root: str, start: int = 2500, step: int = 250, min_rows: int = 3000,
                         **forest) -> DataFrame:
     """Mean importance of each predictor over a symbol's fold models, ranked, top ten marked."""
