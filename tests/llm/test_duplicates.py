@@ -58,17 +58,18 @@ def test_signature_tree_finds_every_link_of_a_large_bundle():
     assert link_sets(sets).tolist() == want
 
 
-def test_repeated_bytes(docs, texts):
-    cut = docs.select("doc_id", "text").join(find_repeats(docs), "doc_id", "left")
+@pytest.mark.parametrize("length", [100, 400])
+def test_repeated_bytes(docs, texts, length):
+    cut = docs.select("doc_id", "text").join(find_repeats(docs, length), "doc_id", "left")
     got = {r["doc_id"]: bytes(r["kept"]) for r in cut.select("doc_id", without_spans("text", "spans").alias("kept")).collect()}
     seen = set()
     for k, text in enumerate(texts):
         data = (text or "").encode()
         keep = np.ones(len(data), bool)
-        for at in range(len(data) - 99):
-            part = data[at:at + 100]
+        for at in range(len(data) - length + 1):
+            part = data[at:at + length]
             if part in seen:
-                keep[at:at + 100] = False
+                keep[at:at + length] = False
             seen.add(part)
         assert got[k] == np.frombuffer(data, np.uint8)[keep].tobytes(), k
 

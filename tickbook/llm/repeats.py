@@ -115,6 +115,11 @@ def later_repeats(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, leng
     return docs[owner], found + shift, ends + shift
 
 
+def _reach_bits(length: int) -> int:
+    """Low bits of a place, which hold how far the strings around one anchor start apart."""
+    return max(8, length.bit_length())
+
+
 def _anchors(length: int):
     def run(batches):
         for batch in batches:
@@ -122,7 +127,7 @@ def _anchors(length: int):
             for begin, end, data, offsets in text_slices(batch.column("text")):
                 anchor, around, first, last = anchored_strings(data, offsets, length)
                 row = np.searchsorted(offsets, first, "right") - 1
-                docs, place = ids[begin:end][row], (first - offsets[row]) << 8 | (last - first)
+                docs, place = ids[begin:end][row], (first - offsets[row]) << _reach_bits(length) | (last - first)
                 order = np.lexsort((place, docs, around, anchor))
                 copy = np.zeros(len(order), bool)  # has an earlier equal in this slice
                 copy[order[1:]] = (anchor[order[1:]] == anchor[order[:-1]]) & (around[order[1:]] == around[order[:-1]])
@@ -197,7 +202,8 @@ def find_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     meeting = F.when(F.col("copy"), F.xxhash64("doc_id", "place")).otherwise(F.col("anchor"))
     met = stored(anchors.repartition(meeting).sortWithinPartitions("anchor", "around", "doc_id", "place").mapInArrow(
         _classify, "anchor long, doc_id long, place long, repeat boolean"), "anchors")
-    first, reach = F.shiftright("place", 8), F.col("place").bitwiseAND(255) + length
+    bits = _reach_bits(length)
+    first, reach = F.shiftright("place", bits), F.col("place").bitwiseAND((1 << bits) - 1) + length
     unclear = met.where("NOT repeat").select("anchor", "doc_id", first.alias("first"), reach.alias("reach"))
     around = unclear.join(texts, "doc_id").select("anchor", "doc_id", "first", F.substring(
         F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), F.col("reach").cast("int")).alias("bytes"))
