@@ -32,6 +32,20 @@ def test_toxicity_of_held_out_texts(graded):
     assert scored.where("score BETWEEN 0 AND 1").count() == scored.count()
 
 
+def test_toxicity_of_words_that_matter_only_in_pairs(spark):
+    """Made-up texts that are toxic if they hold exactly one of two words, so neither word tells anything alone."""
+    rng, rows = random.Random(5), []
+    for k in range(4000):
+        pair = [word for word in ("clown", "circus") if rng.random() < 0.5]
+        words = sentence(rng, rng.randrange(5, 40)).split() + pair
+        rng.shuffle(words)
+        rows.append((k, " ".join(words), int(len(pair) == 1)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(docs.select("doc_id", "text"), docs.where("doc_id % 4 > 0"))
+    right = (toxicity(F.col("text"), model) >= 0.5) == (F.col("toxic") == 1)
+    assert docs.where("doc_id % 4 = 0").agg(F.avg(right.cast("int"))).first()[0] > 0.9
+
+
 def test_quality_grades_of_held_out_texts(graded):
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
     model = train_quality(graded.select("doc_id", "text"), graded.where("doc_id % 4 > 0"), grade)

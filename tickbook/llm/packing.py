@@ -109,8 +109,8 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
 
     Longer texts are cut between words into pieces; every word of every text is in exactly one sequence. One sequence
     never holds two documents of one duplicate cluster (near copies as in :func:`similar_documents`, or texts equal but
-    for case, digits and punctuation) and at most ``per_source`` pieces of one source, so a long text's pieces lie in different sequences. Null and wordless texts
-    have no piece; null sources count as one source. Rows are dealt out by id, which spreads a large source or group
+    for case, digits and punctuation) and at most ``per_source`` pieces of one source, so a long text's pieces lie in
+    different sequences. Null and wordless texts have no piece; null sources count as one source. Rows are dealt out by id, which spreads a large source or group
     of copies evenly, and are packed in blocks of bounded size. A sequence is named after its first piece
     (``doc_id:first word``). Other columns are ignored.
     """
@@ -132,5 +132,7 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
         if waiting:
             yield _pack_block(pa.Table.from_batches(waiting), capacity, per_source)
 
-    # The join keeps the rows where they are, so the texts move only once.
-    return rows.repartition("doc_id").join(copies.hint("shuffle_hash"), "doc_id", "left").mapInArrow(pack, SEQUENCES)
+    # The join keeps the rows where they are, so the texts move only once. Sorted rows give the same blocks, and so the
+    # same sequences, when a lost task runs again.
+    placed = rows.repartition("doc_id").join(copies.hint("shuffle_hash"), "doc_id", "left")
+    return placed.sortWithinPartitions("doc_id", "letters", "source", "text").mapInArrow(pack, SEQUENCES)

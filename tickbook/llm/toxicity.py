@@ -18,6 +18,8 @@ from tickbook.llm.training import (FIT_ROWS, Adagrad, fit_once, informative, lab
 FACTORS = 4
 EPOCHS = 15
 MIN_ROWS = 4
+PAIR_WORDS = 2048
+PAIR_ERRORS = 8.0
 
 
 def distinct_words(column) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +53,38 @@ def _sigmoid(margin):
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def telling_pairs(hashes: np.ndarray, first: np.ndarray, toxic: np.ndarray, most: int = PAIR_WORDS) -> np.ndarray:
+    """Words that tell the classes apart only beside another word, among the ``most`` frequent ones.
+
+    A pair tells if the texts holding both words are toxic more often than those of either word, or less often than
+    those of either, by ``PAIR_ERRORS`` standard errors. That is strict, as there are millions of pairs.
+    """
+    words, seen = np.unique(hashes, return_counts=True)
+    words = np.sort(words[np.argsort(-seen, kind="stable")[:most]])
+    places, own = _known_terms(words, hashes, first)
+    both, hits = (np.zeros((len(words), len(words)), np.float32) for _ in range(2))
+    for begin in range(0, len(toxic), 4096):
+        part = own[begin:begin + 4097]
+        held = np.zeros((len(part) - 1, len(words)), np.float32)
+        held[np.repeat(np.arange(len(held)), np.diff(part)), places[part[0]:part[-1]]] = 1
+        both += held.T @ held
+        marked = held[toxic[begin:begin + 4096] > 0]
+        hits += marked.T @ marked
+    alone = np.diag(hits) / np.maximum(np.diag(both), 1)
+    nearest = np.clip(hits / np.maximum(both, 1), np.minimum.outer(alone, alone), np.maximum.outer(alone, alone))
+    usual = np.clip(nearest, 0.01, 0.99)
+    far = np.abs(hits - both * usual) > PAIR_ERRORS * np.sqrt(np.maximum(both, 1) * usual * (1 - usual))
+    np.fill_diagonal(far, False)
+    return words[far.any(1)]
+
+
 def fit_machine(hashes: np.ndarray, counts: np.ndarray, toxic: np.ndarray, factors: int = FACTORS,
                 epochs: int = EPOCHS, min_rows: int = MIN_ROWS) -> dict:
-    """Fit weights and vectors of the words that tell the classes apart, by mini-batch steps on the logistic loss."""
-    vocabulary = informative(hashes, counts, toxic > 0, min_rows, 2.0)
-    places, first = _known_terms(vocabulary, hashes, np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]))
+    """Fit weights and vectors of the words that tell the classes apart, alone or in pairs, by mini-batch steps on the
+    logistic loss."""
+    first = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    vocabulary = np.union1d(informative(hashes, counts, toxic > 0, min_rows, 2.0), telling_pairs(hashes, first, toxic))
+    places, first = _known_terms(vocabulary, hashes, first)
     rng = np.random.default_rng(7)
     model = {"vocabulary": vocabulary, "weights": np.zeros(len(vocabulary)), "bias": np.array([-1.0]),
              "vectors": rng.normal(0, 0.01, (len(vocabulary), factors))}
