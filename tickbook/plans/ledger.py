@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbook.operators import comparison
 from tickbook.operators import ledger as lg
 from tickbook.operators import quotes as q
+from tickbook.plans.market import usable_bars
 from tickbook.plans.orders import ledger_rebuild, settle_order_log_job
 from tickbook.plans.sql_common import LATEST_QUOTES_CTE
 from tickbook.session import new_work_dir
@@ -96,6 +98,16 @@ def account_value_history(spark: SparkSession, root: str) -> DataFrame:
     return lg.account_value_history(read_accounts(spark, root), ledger_rebuild(spark, root), read_quotes(spark, root))
 
 
+def accounts_against_market(spark: SparkSession, root: str, index: str = "SPY") -> DataFrame:
+    """All accounts ranked by what they gained after settlement, each beside the same money put into an index fund."""
+    accounts, trades = read_accounts(spark, root), ledger_rebuild(spark, root)
+    compared = comparison.against_index(lg.account_values(accounts, trades, read_quotes(spark, root)), accounts, trades,
+                                        usable_bars(spark, root, [index]))
+    path = f"{new_work_dir(spark, 'against-market')}/accounts"
+    compared.write.parquet(path)
+    return comparison.with_place(spark.read.parquet(path), "gain")
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the tests.
 
