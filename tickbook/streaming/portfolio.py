@@ -2,9 +2,10 @@
 
 Trades and quotes land as two streams, unioned into one event stream. Each micro-batch folds its trades into
 the running (user, symbol) sums and its quotes into the current quote per symbol (newest (ts, quote_id) wins,
-so late quotes never regress), then upserts the positions it touched into the output table and deletes the ones
-that closed. Running sums, current quotes and the output are versioned snapshots derived only from the previous
-version and the batch, so replaying a batch after a restart rewrites the same version instead of double counting.
+so late quotes never regress), then refreshes the positions it touched in the output table and deletes the ones
+that closed. Running sums, current quotes and the output are bucketed tables of which a batch rewrites only the buckets
+it touches. Each version derives only from the one before and the batch, so a batch that runs again after a restart
+gives the same version instead of counting twice.
 """
 
 from __future__ import annotations
@@ -14,16 +15,31 @@ from pyspark.sql import functions as F
 
 from tickbook.operators.quotes import priced_quotes
 from tickbook.sources.schemas import QUOTES, TRADES
-from tickbook.streaming.sinks import latest_version, read_version, stream_path, write_version
+from tickbook.streaming.keyed_table import KeyedTable
+from tickbook.streaming.sinks import stream_path
 
 SUMS_SCHEMA = "user_id bigint, symbol string, shares bigint, net_cost decimal(38,4)"
 QUOTE_SCHEMA = "symbol string, ts timestamp, quote_id bigint, price decimal(18,4)"
 OUT_SCHEMA = ("user_id bigint, symbol string, shares bigint, net_cost decimal(38,4), price decimal(18,4), "
               "market_value decimal(38,4)")
 
-_EVENT_COLS = ["kind", "user_id", "symbol", "shares", "total", "ts", "quote_id", "price"]
+# A symbol's positions lie in one bucket per group of users, so that a busy symbol is not a single task. A table keeps the
+# numbers that it was started with.
+SYMBOL_GROUPS = 16
+USER_GROUPS = 4
 
 
+def _symbol_group():
+    return F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_GROUPS)).cast("int")
+
+
+def _position_bucket():
+    return _symbol_group() * USER_GROUPS + F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).cast("int")
+
+
+def _positions(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/positions", OUT_SCHEMA, _position_bucket())
+
 
 def _events(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     t = trades.select(F.lit("trade").alias("kind"), "user_id", "symbol", "shares", "total",
@@ -44,36 +60,28 @@ def run_portfolio_stream(spark: SparkSession, trades_source: str, quotes_source:
         return r.parquet(stream_path(path))
 
     events = _events(read(TRADES, trades_source), read(QUOTES, quotes_source))
-    sums_dir, quotes_dir, out_table = f"{out_dir}/_sums", f"{out_dir}/_quotes", f"{out_dir}/positions"
+    sums = KeyedTable(spark, f"{out_dir}/_sums", SUMS_SCHEMA, _position_bucket())
+    current = KeyedTable(spark, f"{out_dir}/_quotes", QUOTE_SCHEMA, _symbol_group())
+    positions = _positions(spark, out_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prev_sums = read_version(spark, sums_dir, batch_id - 1, SUMS_SCHEMA)
-        prev_quotes = read_version(spark, quotes_dir, batch_id - 1, QUOTE_SCHEMA)
-        prev_out = read_version(spark, out_table, batch_id - 1, OUT_SCHEMA)
-        deltas = (batch.filter(F.col("kind") == "trade").groupBy("user_id", "symbol")
-                  .agg(F.sum("shares").alias("shares"), F.sum("total").cast("decimal(38,4)").alias("net_cost")))
-        sums = (prev_sums.unionByName(deltas).groupBy("user_id", "symbol")
-                .agg(F.sum("shares").alias("shares"), F.sum("net_cost").cast("decimal(38,4)").alias("net_cost")))
-        new_q = (batch.filter(F.col("kind") == "quote").select("symbol", "ts", "quote_id", "price")
-                 .unionByName(prev_quotes).groupBy("symbol")
-                 .agg(F.max(F.struct("ts", "quote_id", "price")).alias("q"))
-                 .select("symbol", "q.ts", "q.quote_id", "q.price"))
-        write_version(sums, sums_dir, batch_id)
-        write_version(new_q, quotes_dir, batch_id)
-        sums_v = read_version(spark, sums_dir, batch_id, SUMS_SCHEMA)
-        quotes_v = read_version(spark, quotes_dir, batch_id, QUOTE_SCHEMA)
-        touched_symbols = batch.filter(F.col("kind") == "quote").select("symbol").distinct()
-        touched = (deltas.select("user_id", "symbol")
-                   .unionByName(sums_v.join(touched_symbols, "symbol", "left_semi").select("user_id", "symbol"))
-                   .distinct())
-        refreshed = (sums_v.join(touched, ["user_id", "symbol"], "left_semi")
-                     .filter(F.col("shares") != 0)
-                     .join(quotes_v.select("symbol", "price"), "symbol", "left")
-                     .withColumn("market_value", (F.col("shares") * F.col("price")).cast("decimal(38,4)"))
-                     .select(*[c.split(" ")[0] for c in OUT_SCHEMA.split(", ")]))
-        out = prev_out.join(touched, ["user_id", "symbol"], "left_anti").unionByName(refreshed)
-        write_version(out, out_table, batch_id)
+        trades, quotes = batch.filter(F.col("kind") == "trade"), batch.filter(F.col("kind") == "quote")
+        traded = {r[0] for r in trades.select(_position_bucket()).distinct().collect()}
+        quoted = {r[0] for r in quotes.select(_symbol_group()).distinct().collect()}
+
+        added = trades.select("user_id", "symbol", "shares", F.col("total").cast("decimal(38,4)").alias("net_cost"))
+        sums.replace(batch_id, sums.read(batch_id - 1, traded).unionByName(added).groupBy("user_id", "symbol").agg(
+            F.sum("shares").alias("shares"), F.sum("net_cost").cast("decimal(38,4)").alias("net_cost")), traded)
+        newest = (current.read(batch_id - 1, quoted).unionByName(quotes.select("symbol", "ts", "quote_id", "price"))
+                  .groupBy("symbol").agg(F.max(F.struct("ts", "quote_id", "price")).alias("q")))
+        current.replace(batch_id, newest.select("symbol", "q.*"), quoted)
+
+        touched = traded | {group * USER_GROUPS + k for group in quoted for k in range(USER_GROUPS)}
+        prices = current.read(batch_id, {bucket // USER_GROUPS for bucket in touched}).select("symbol", "price")
+        refreshed = (sums.read(batch_id, touched).filter(F.col("shares") != 0).join(prices, "symbol", "left")
+                     .withColumn("market_value", (F.col("shares") * F.col("price")).cast("decimal(38,4)")))
+        positions.replace(batch_id, refreshed.select([c.split(" ")[0] for c in OUT_SCHEMA.split(", ")]), touched)
         batch.unpersist()
 
     query = (events.writeStream.foreachBatch(fold).option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -83,4 +91,6 @@ def run_portfolio_stream(spark: SparkSession, trades_source: str, quotes_source:
 
 
 def current_positions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_version(spark, f"{out_dir}/positions", OUT_SCHEMA)
+    """Open positions as of the newest finished micro-batch."""
+    table = _positions(spark, out_dir)
+    return table.read(table.latest())
