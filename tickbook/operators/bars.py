@@ -18,7 +18,7 @@ BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "divi
 CLEAN_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 
 
-def _bad_close() -> F.Column:
+def bad_close() -> F.Column:
     c = F.col("close")
     return c.isNull() | F.isnan(c) | (c == float("inf")) | (c == float("-inf")) | (c <= 0)
 
@@ -43,7 +43,7 @@ def classify_bars(bars: DataFrame, symbols=None) -> DataFrame:
     per_key = Window.partitionBy("symbol", "date")
     versions = F.count(F.lit(1)).over(per_key)
     return distinct.withColumn(
-        "reason", F.when(versions > 1, "duplicate_key").when(_bad_close(), "bad_close"))
+        "reason", F.when(versions > 1, "duplicate_key").when(bad_close(), "bad_close"))
 
 
 def clean_bars(bars: DataFrame, symbols=None) -> DataFrame:

@@ -209,11 +209,14 @@ def known_symbols(spark: SparkSession, clean: DataFrame) -> DataFrame:
 
 
 def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, registry: ModelRegistry,
-                features: Callable[[], DataFrame], **forest) -> DataFrame:
-    """Recommendation for each of ``symbols`` from its model in ``registry``, else the fallback's, or the error."""
+                features: Callable[[], DataFrame] | None, **forest) -> DataFrame:
+    """Recommendation for each of ``symbols`` from its model in ``registry``, else the fallback's, or the error.
+
+    A missing fallback model is trained on the table that ``features`` gives; without ``features`` none is trained.
+    """
     recent = clean.groupBy("symbol").agg(F.least(F.count(F.lit(1)), F.lit(1100)).alias("_recent"))
     latest = written_once(spark, ind.latest_feature_rows(clean))
-    fallback_ok = ensure_fallback(registry, features, **forest)
+    fallback_ok = features is None or ensure_fallback(registry, features, **forest)
     resolved = resolve_models_of(symbols, registry)
     status = (symbols.join(recent, "symbol", "left").join(latest.select("symbol", F.lit(True).alias("_feat")),
                                                           "symbol", "left")
