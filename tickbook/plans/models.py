@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tickbook.functions.text import strip_unicode
 from tickbook.operators import evaluation as ev
 from tickbook.operators import indicators as ind
+from tickbook.operators import following as fl
 from tickbook.operators import models as md
+from tickbook.operators import orders as o
 from tickbook.operators.bars import period_change, trailing_window
 from tickbook.operators.quotes import current_prices, latest_quotes
 from tickbook.plans.features import written_feature_table as feature_table
@@ -26,6 +28,7 @@ from tickbook.plans.orders import ledger_rebuild
 from tickbook.session import new_work_dir, work_root
 from tickbook.sources import read_quote_payloads, read_quotes
 from tickbook.sources.registry import ModelRegistry
+from tickbook.sources.schemas import ACCOUNTS, TRADES
 
 _BACKTESTS: dict = {}
 
@@ -139,6 +142,25 @@ def recommendation_track_record(spark: SparkSession, root: str, **kwargs) -> Dat
     return ev.track_record(walk_forward_backtest(spark, root, **kwargs), usable_bars(spark, root))
 
 
+def follow_recommendations(spark: SparkSession, root: str, opening_cash: int = 10_000, **kwargs) -> DataFrame:
+    """What a new account would have had it traded one share by every recommendation of the backtest, row by row."""
+    preds = walk_forward_backtest(spark, root, **kwargs).drop("prediction")
+    prices = usable_bars(spark, root).select("symbol", "date", F.col("close").alias("price"))
+    return follow(spark, ev.recommend(preds).join(prices, ["symbol", "date"]), opening_cash)
+
+
+def follow(spark: SparkSession, rated: DataFrame, opening_cash: int) -> DataFrame:
+    """Settle the orders that ``rated`` recommends; symbols are walked in parallel unless the cash runs out."""
+    rated = written_once(spark, rated.select("date", "symbol", "probability", "recommendation", "price"))
+    account = (spark.createDataFrame([(fl.ACCOUNT,)], "user_id bigint")
+               .withColumn("opening_cash", F.lit(opening_cash).cast(ACCOUNTS["opening_cash"].dataType)))
+    orders, trades = fl.recommended_orders(rated), spark.createDataFrame([], TRADES)
+    settled = written_once(spark, o.settle_by_symbol(orders, account, trades))
+    if not o.overdrawn_accounts(settled).isEmpty():
+        settled = written_once(spark, o.settle_orders(orders, account, trades))
+    return fl.followed_account(rated, settled, opening_cash)
+
+
 def feature_importances(spark: SparkSession, root: str, start: int = 2500, step: int = 250, min_rows: int = 3000,
                         **forest) -> DataFrame:
     """Mean importance of each predictor over a symbol's fold models, ranked, top ten marked."""
