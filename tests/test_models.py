@@ -78,6 +78,22 @@ def test_registry_round_trip_matches_in_task_scores(spark):
     assert all(r.roc_auc > 0.9 for r in auc.collect())
 
 
+def test_only_files_with_current_models_are_read(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "saved models"))
+    saved = lambda *rows: spark.createDataFrame([(s, 9, 4, 1, text.encode()) for s, text in rows],
+                                                "symbol string, train_rows long, up_rows long, num_trees int, model binary").coalesce(1)
+    found = lambda models: {r.symbol: bytes(r.model).decode() for r in models.collect()}
+    files = lambda models: " ".join(path for path in models.inputFiles() if "/blobs/" in path)
+    assert found(registry.models()) == {}
+    old, mixed, new = [registry.save(saved(*rows)) for rows in (
+        [("A", "first")], [("A", "second"), ("B", "kept")], [("A", "third"), ("C", "only")])]
+    assert found(registry.models()) == {"A": "third", "B": "kept", "C": "only"}
+    read = files(registry.models())
+    assert old not in read and mixed in read and new in read
+    some = registry.models(spark.createDataFrame([("B",), ("B",), ("none",)], "symbol string"))
+    assert found(some) == {"B": "kept"} and mixed in files(some) and new not in files(some)
+
+
 def test_walk_forward_rows_never_train_on_test_dates(spark):
     feats = _synthetic_features(spark, n=260)
     rows = md.walk_forward_rows(feats, start=100, step=50, min_rows=150).toPandas()

@@ -251,7 +251,8 @@ def predict_for(spark: SparkSession, symbols: DataFrame, clean: DataFrame, regis
                                       "trained" if not fallback_ok else "Prediction error: no model"))))
     to_score = (latest.join(status.filter(F.col("error").isNull()).select("symbol", "model_symbol"), "symbol")
                 .withColumn("date", F.col("as_of")))
-    scored = md.score_with_models(to_score, registry.models(), "model_symbol") \
+    in_use = latest.select("symbol").union(spark.createDataFrame([(md.FALLBACK,)], "symbol string"))
+    scored = md.score_with_models(to_score, registry.models(in_use), "model_symbol") \
         .select("symbol", F.col("date").alias("as_of"), "probability", F.col("error").alias("_failed"))
     scored = written_once(spark, scored)
     rec = ev.recommend(scored.filter(F.col("_failed").isNull()).drop("_failed"))

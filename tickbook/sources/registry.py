@@ -49,11 +49,18 @@ class ModelRegistry:
         return (all_entries.withColumn("_rk", F.row_number().over(newest)).filter(F.col("_rk") == 1)
                 .select(*[c.split(" ")[0] for c in ENTRY_SCHEMA.split(", ")]))
 
-    def models(self) -> DataFrame:
-        """``symbol, model`` of the newest saved forest per symbol."""
-        try:
-            blobs = self.spark.read.parquet(f"{self.root}/blobs")
-        except AnalysisException:
+    def models(self, wanted: DataFrame | None = None) -> DataFrame:
+        """``symbol, model`` of the newest saved forest per symbol, or only for the ``symbol`` values of ``wanted``.
+
+        Reads only the files that hold them, however many batches were ever saved.
+        """
+        parts = r"batch=([^/]+)/([^/]+)$"
+        current = self.entries().select("symbol", F.regexp_extract("location", parts, 1).alias("batch"),
+                                        F.regexp_extract("location", parts, 2).alias("file"))
+        if wanted is not None:
+            current = current.join(wanted.select("symbol").distinct(), "symbol", "left_semi")
+        files = [f"{self.root}/blobs/batch={row.batch}/{row.file}" for row in current.select("batch", "file").distinct().collect()]
+        if not files:
             return self.spark.createDataFrame([], "symbol string, model binary")
-        current = self.entries().select("symbol", F.regexp_extract("location", r"batch=([^/]+)", 1).alias("batch"))
-        return blobs.join(current, ["symbol", "batch"], "inner").select("symbol", "model")
+        saved = self.spark.read.schema(_BLOB_SCHEMA).parquet(*files).select("symbol", "model", F.col("_metadata.file_name").alias("file"))
+        return saved.join(current, ["symbol", "file"]).select("symbol", "model")
