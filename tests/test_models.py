@@ -1,5 +1,6 @@
 import datetime as dt
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickbook.operators import evaluation as ev
+from tickbook.operators import forest
 from tickbook.operators import indicators as ind
 from tickbook.operators import models as md
 from tickbook.operators.forest import Forest, fit_forest
@@ -36,6 +38,33 @@ def test_forest_learns_planted_signal_and_not_noise():
     assert 0.4 < _auc(g.predict_proba(x[2000:]), noise[2000:]) < 0.6
 
 
+def test_forest_grows_and_scores_in_little_memory():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 9))
+    y = (x[:, 0] + rng.normal(size=3000) > 0).astype(int)
+    tracemalloc.start()
+    f = fit_forest(x, y, n_trees=200)
+    grown = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    f.predict_proba(x)
+    scored = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert grown < 50 * 3000 * 200
+    assert scored < 35 * 3000 * 200
+
+
+def test_blocks_do_not_change_a_forest(monkeypatch):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 25))
+    y = (x[:, 2] > 0.3).astype(int)
+    whole = fit_forest(x, y, n_trees=15)
+    monkeypatch.setattr(forest, "_BLOCK_ROWS", 900)
+    monkeypatch.setattr(forest, "_SCORED_CELLS", 100)
+    parts = fit_forest(x, y, n_trees=15)
+    assert all(np.array_equal(getattr(whole, name), getattr(parts, name)) for name in ("feature", "split_bin", "left", "right", "value"))
+    assert np.array_equal(whole.predict_proba(x), parts.predict_proba(x))
+
+
 def test_saved_forest_scores_the_same():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(500, 25))
