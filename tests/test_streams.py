@@ -179,3 +179,26 @@ def test_settlement_does_not_depend_on_the_files_per_trigger(spark):
     assert {"accepted", "late"} <= {r.status for r in whole}
     assert _settle_in_two_runs(spark, 1) == whole
     assert _settle_in_two_runs(spark, 3) == whole
+
+
+class _State:
+    """One account's state between calls, as Spark hands it over."""
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_an_account_gets_its_orders_in_one_column():
+    # Made-up orders of one account with 100.0000 in cash and 5 shares of AAA.
+    def order(order_id, ts, side, symbol, quantity, received, held0=None):
+        return [str(order_id), "7", str(ts), side, symbol, quantity, "200000", "valid", str(received), held0, "1000000"]
+
+    state, settle = _State(), so._settle_state_fn(False)
+    first = [order(2, 20, "SELL", "AAA", "5", 21, "5"), order(1, 10, "BUY", "BBB", "6", 11)]
+    (out,) = settle((7,), iter([pd.DataFrame({"fields": first})]), state)
+    assert list(out.columns) == ["outcome"]
+    assert [(o[0], *o[7:]) for o in out["outcome"]] == [
+        ("1", "insufficient_cash", None, "100.0000"), ("2", "accepted", "-5", "200.0000")]
+    (out,) = settle((7,), iter([pd.DataFrame({"fields": [order(3, 15, "BUY", "BBB", "1", 30), order(4, 40, "BUY", "BBB", "10", 41)]})]), state)
+    assert [(o[0], *o[7:]) for o in out["outcome"]] == [("3", "late", None, "200.0000"), ("4", "accepted", "10", "0.0000")]
