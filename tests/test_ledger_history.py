@@ -1,5 +1,6 @@
 """Account books, realised gains and month-end values against direct evaluation."""
 
+import re
 from collections import defaultdict, deque, namedtuple
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -171,3 +172,33 @@ def test_jobs_read_a_rebuilt_ledger_with_large_totals(spark, tmp_path):
     assert [r.gain for r in ledger.realized_gains(spark, str(tmp_path), **options).collect()] == [-total]
     assert ledger.ledger_anomalies(spark, str(tmp_path), **options).first().free_trades == 1
     assert ledger.settled_history(spark, str(tmp_path)).agg({"gain": "max"}).first()[0] == -total
+
+
+def _small_ledger(spark):
+    """Two accounts, one of them without an accounts row, with trades over three months and one settled order."""
+    accounts = spark.createDataFrame([(1, Decimal(1000)), (3, Decimal(50))], "user_id bigint, opening_cash decimal(18,4)")
+    rows = [(i, 1 + i % 2, "AB"[i % 3 == 0], (-1) ** (i // 4) * (1 + i % 5), Decimal((-1) ** (i // 4) * (10 + i)),
+             f"2024-0{1 + i % 3}-11", f"1{i % 4}:00:00") for i in range(40)]
+    trades = spark.createDataFrame(
+        rows, "trade_id bigint, user_id bigint, symbol string, shares bigint, total decimal(18,4), trade_date string, trade_time string")
+    settled = spark.createDataFrame([(7, 1, datetime(2024, 5, 1, 9), "A", 2, Decimal(30), "accepted")],
+                                    "order_id bigint, user_id bigint, ts timestamp, symbol string, shares bigint, "
+                                    "total decimal(38,4), status string")
+    return accounts, trades, settled
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_settled_history_shuffles_entries_twice_and_busy_accounts_in_slices(spark):
+    accounts, trades, settled = _small_ledger(spark)
+    history = lg.settled_history(accounts, trades, settled)
+    # Besides the entries: three small ones for the offsets of busy accounts, two that count entries per account.
+    assert _plan(history).count("Exchange hashpartitioning") <= 7
+    rows = sorted(history.collect(), key=lambda r: (r.user_id, r.seq))
+    assert rows == sorted(lg.settled_history(accounts, trades, settled, busy_entries=1).collect(), key=lambda r: (r.user_id, r.seq))
+    assert len(rows) == 41 and {r.user_id for r in rows if r.cash_after is None} == {2}
+    last = [r for r in rows if r.user_id == 1][-1]
+    spent = sum(t.total for t in trades.filter("user_id = 1").collect()) + 30
+    assert (last.order_id, last.seq, last.cash_after) == (7, 21, 1000 - spent)
