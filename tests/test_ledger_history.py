@@ -202,3 +202,14 @@ def test_settled_history_shuffles_entries_twice_and_busy_accounts_in_slices(spar
     last = [r for r in rows if r.user_id == 1][-1]
     spent = sum(t.total for t in trades.filter("user_id = 1").collect()) + 30
     assert (last.order_id, last.seq, last.cash_after) == (7, 21, 1000 - spent)
+
+
+def test_months_carried_forward_are_not_shuffled(spark):
+    accounts, trades, _ = _small_ledger(spark)
+    quotes = spark.createDataFrame([(1, "A", datetime(2024, 1, 2), Decimal(5)), (2, "B", datetime(2024, 2, 2), Decimal(6))],
+                                   "quote_id bigint, symbol string, ts timestamp, price decimal(18,4)")
+    values = lg.account_value_history(accounts, trades, quotes)
+    assert not re.search(r"Exchange hashpartitioning\(user_id#\d+L?, month_end#", _plan(values))
+    rows = {(r.user_id, r.month_end.month): r for r in values.collect()}
+    assert len(rows) == 6 and rows[3, 1].account_value == 50
+    assert rows[1, 3].cash == 1000 - sum(t.total for t in trades.filter("user_id = 1").collect())
