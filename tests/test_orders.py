@@ -1,3 +1,4 @@
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same, duck
 from tickbook.operators import orders as o
 from tickbook.plans import orders
+from tickbook.sources.schemas import TRADES
 
 CASES = [
     ("price_orders", orders.price_orders, orders.PRICE_ORDERS_SQL, ["order_id"]),
@@ -183,3 +185,18 @@ def test_orders_find_the_same_quotes_in_the_index_of_their_days(spark, folder, t
         quotes = index.quotes_for(some)
         want, got = (sorted(o.price_orders(some, q).collect(), key=str) for q in (read_quotes(spark, root), quotes))
         assert got == want and quotes.count() < 0.6 * read_quotes(spark, root).count()
+
+
+def test_settlement_takes_more_tasks_for_more_orders_and_each_order_once(spark):
+    assert o.task_count(50_000_000, spark) >= 100 * o.task_count(1, spark) / spark.sparkContext.defaultParallelism
+    placed = [(i, 1, datetime(2024, 1, 2, i % 5), "BUY_ONE", None if i % 7 == 0 else "A", None) for i in range(20)]
+    orders_twice = spark.createDataFrame(placed * 2, "order_id bigint, user_id bigint, ts timestamp, side string, symbol string, "
+                                                     "shares_text string")
+    quotes = spark.createDataFrame([(1, "A", datetime(2024, 1, 1), Decimal(2))], "quote_id bigint, symbol string, ts timestamp, "
+                                                                                "price decimal(18,4)")
+    accounts = spark.createDataFrame([(1, Decimal(9))], "user_id bigint, opening_cash decimal(18,4)")
+    settled = o.settle_orders(o.validate_orders(o.price_orders(orders_twice, quotes, partitions=5)), accounts,
+                              spark.createDataFrame([], TRADES), partitions=7)
+    assert settled.rdd.getNumPartitions() == 7
+    assert sorted(r.order_id for r in settled.collect()) == list(range(20))
+    assert settled.filter("status = 'accepted'").count() == 4
