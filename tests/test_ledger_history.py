@@ -206,8 +206,10 @@ def test_settled_history_shuffles_entries_twice_and_busy_accounts_in_slices(spar
 
 def test_months_carried_forward_are_not_shuffled(spark):
     accounts, trades, _ = _small_ledger(spark)
-    quotes = spark.createDataFrame([(1, "A", datetime(2024, 1, 2), Decimal(5)), (2, "B", datetime(2024, 2, 2), Decimal(6))],
-                                   "quote_id bigint, symbol string, ts timestamp, price decimal(18,4)")
+    # A table whose size Spark knows, so that the few month-end prices are sent to the positions.
+    quotes = spark.sql("""SELECT CAST(quote_id AS bigint) AS quote_id, symbol, CAST(ts AS timestamp) AS ts,
+                                 CAST(price AS decimal(18,4)) AS price
+                          FROM VALUES (1, 'A', '2024-01-02', 5), (2, 'B', '2024-02-02', 6) AS q(quote_id, symbol, ts, price)""")
     values = lg.account_value_history(accounts, trades, quotes)
     assert not re.search(r"Exchange hashpartitioning\(user_id#\d+L?, month_end#", _plan(values))
     rows = {(r.user_id, r.month_end.month): r for r in values.collect()}
