@@ -39,8 +39,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts; every document stays."""
-    found = decontamination.find_passages(docs, table(spark, sf_dir, "benchmark"))
+    """Cut benchmark passages out of the texts; every document stays.
+
+    The passages are written before they are cut, so that a task never runs the Python workers of both steps at once.
+    """
+    found = stored(decontamination.find_passages(docs, table(spark, sf_dir, "benchmark")), "passages")
     return _with_text(docs, found, decontamination.without_passages("text", "matches.spans"))
 
 

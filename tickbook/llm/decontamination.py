@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -209,11 +210,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 @arrow_udf(T.StringType())
 def without_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without the given word spans; what stands between two removed words goes with them."""
-    cleaned = texts.to_pylist()
-    for row, cuts in enumerate(spans.to_pylist()):
-        if cuts:
-            data, offsets = text_bytes(texts[row:row + 1])
-            starts, ends, _ = split_words(data, offsets, WORD_BYTES)
-            edges = [0, *(edge for cut in cuts for edge in (starts[cut["first"]], ends[cut["last"] - 1])), len(data)]
-            cleaned[row] = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
-    return pa.array(cleaned, pa.string())
+    cut = pc.greater(pc.fill_null(pc.list_value_length(spans), 0), 0)
+    cleaned = []
+    for row in np.flatnonzero(cut.to_numpy(zero_copy_only=False)):
+        data, offsets = text_bytes(texts[row:row + 1])
+        starts, ends, _ = split_words(data, offsets, WORD_BYTES)
+        edges = [0, *(edge for span in spans[row].as_py() for edge in (starts[span["first"]], ends[span["last"] - 1])), len(data)]
+        cleaned.append(b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode())
+    return pc.replace_with_mask(texts.cast(pa.string()), cut, pa.array(cleaned, pa.string()))
