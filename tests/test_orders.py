@@ -1,6 +1,8 @@
+import sys
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,3 +202,25 @@ def test_settlement_takes_more_tasks_for_more_orders_and_each_order_once(spark):
     assert settled.rdd.getNumPartitions() == 7
     assert sorted(r.order_id for r in settled.collect()) == list(range(20))
     assert settled.filter("status = 'accepted'").count() == 4
+
+
+def test_walk_takes_few_calls_per_order():
+    """One busy account is walked in one task, so the calls that each of its orders costs decide how long that takes."""
+    n = 2000
+    orders = pd.DataFrame({
+        "user_id": 7, "kind": 2, "ts": pd.Timestamp("2024-01-02", tz="UTC") + pd.to_timedelta(range(n), unit="s"),
+        "order_id": range(n), "side": ["BUY", "SELL"] * (n // 2), "symbol": "SPY", "quantity": "2",
+        "price_units": "10000", "status": "valid", "amount": None})
+    start = pd.DataFrame({"user_id": [7], "kind": [0], "amount": ["30000"]})
+    batches = [orders.head(1).assign(user_id=8), pd.concat([start, orders])]
+    calls = []
+    before = sys.getprofile()
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event in ("call", "c_call") else None)
+    try:
+        _, settled = o._settle_partitions(False)(iter(batches))
+    finally:
+        sys.setprofile(before)
+    assert settled["status"].tolist() == ["accepted"] * n
+    assert settled["cash"].tolist() == ["1.0000", "3.0000"] * (n // 2)
+    assert settled["order_id"].tolist() == list(range(n))
+    assert len(calls) < 12 * n
