@@ -73,6 +73,24 @@ def test_saved_forest_scores_the_same():
     assert np.array_equal(Forest.from_bytes(f.to_bytes()).predict_proba(x), f.predict_proba(x))
 
 
+def test_scores_are_mean_leaf_values_found_in_little_memory():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 9))
+    f = fit_forest(x, (x[:, 1] + rng.normal(size=3000) > 0).astype(int), n_trees=100)
+    tracemalloc.start()
+    scores = f.predict_proba(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 100_000
+
+    def leaf(codes, node):
+        while f.feature[node] >= 0:
+            node = (f.left if codes[f.feature[node]] <= f.split_bin[node] else f.right)[node]
+        return f.value[node]
+    assert np.allclose(scores[:50], [np.mean([leaf(codes, root) for root in f.tree_roots]) for codes in f.bins(x[:50])])
+    assert f.predict_proba(x[:0]).shape == (0,)
+
+
 def _synthetic_features(spark, symbols=("AAA", "BBB"), n=400):
     # Made-up feature rows with a planted signal in close_ratio_2.
     rng = np.random.default_rng(11)
